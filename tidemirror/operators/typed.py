@@ -20,7 +20,8 @@ def for_spec(rows: DataFrame, spec: TableSpec) -> DataFrame:
                        & (F.col("table") == F.lit(spec.source_table)))
 
 
-def typed_rows(rows: DataFrame, spec: TableSpec, keep: list[str] | None = None) -> DataFrame:
+def typed_rows(rows: DataFrame, spec: TableSpec, keep: list[str] | None = None,
+               route: bool = True) -> DataFrame:
     """Convert the spec's row images into its typed columns.
 
     ``rows`` comes from :func:`explode_rows`.  ``reject_reason`` is
@@ -28,9 +29,10 @@ def typed_rows(rows: DataFrame, spec: TableSpec, keep: list[str] | None = None)
     ``bad_value`` when a present, non-null value doesn't convert, else null.
     A rejected row has NULL in every typed column.  Extra fields are ignored
     and absent or null values give NULL.  Columns in ``keep`` (besides the
-    row position and change type) are carried along.
+    row position and change type) are carried along.  With ``route=False``
+    the rows are taken as they are, without selecting the spec's source.
     """
-    mine = for_spec(rows, spec)
+    mine = for_spec(rows, spec) if route else rows
     converted, failed = {}, {}
     for name, typ in spec.columns:
         v = F.col("_row")[name]

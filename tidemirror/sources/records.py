@@ -35,17 +35,26 @@ def read_records(spark: SparkSession, folder: str, name: str = "change_records")
 
 
 def stream_records(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                   **options: str) -> DataFrame:
-    """Archived topic records as a stream of Parquet files.
+                   file_glob: str | None = None, **options: str) -> DataFrame:
+    """Archived topic records as a stream of Parquet files in folder ``path``.
 
     Files may arrive in any order; each is read once per checkpoint.
+    ``file_glob`` restricts the stream to matching file names.
     """
     reader = spark.readStream.schema(TRANSPORT_SCHEMA).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(path)
 
 
+def stream_table(spark: SparkSession, folder: str, name: str = "change_records",
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the records table ``name`` stored as ``name.parquet`` in ``folder``."""
+    return stream_records(spark, folder, max_files_per_trigger, file_glob=f"{name}.parquet")
+
+
 def parse_topics(topics: str) -> list[str]:
     """Split a comma-separated topic list.  Names are taken exactly."""
     if topics is None or topics == "":
