@@ -421,3 +421,222 @@ ORACLES.update({
     "publish_catalog_table": SCAN_MEMBER_TABLE,
     "secured_stream_source": READ_CHANGE_RECORDS,
 })
+
+_W = 'PARTITION BY id ORDER BY "offset", pos, "partition", topic'
+
+MODIFY_DATE_REGRESSIONS = _ALL + f"""
+SELECT id, count(*) AS changes,
+       count(*) FILTER (WHERE modify_date IS NOT NULL AND modify_date < prior) AS regressions
+FROM (SELECT *, max(modify_date) OVER ({_W} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+      FROM member_t WHERE reject_reason IS NULL)
+GROUP BY id HAVING count(*) FILTER (WHERE modify_date IS NOT NULL AND modify_date < prior) > 0"""
+
+CHANGED_COLUMNS_PER_UPDATE = _ALL + f"""
+SELECT topic, "partition", "offset", pos, id,
+       list_filter([CASE WHEN name IS DISTINCT FROM p_name THEN 'name' END,
+                    CASE WHEN create_date IS DISTINCT FROM p_create THEN 'create_date' END,
+                    CASE WHEN modify_date IS DISTINCT FROM p_modify THEN 'modify_date' END],
+                   lambda x: x IS NOT NULL) AS changed_columns
+FROM (SELECT *, row_number() OVER w AS rn, lag(name) OVER w AS p_name, lag(create_date) OVER w AS p_create,
+             lag(modify_date) OVER w AS p_modify
+      FROM member_t WHERE reject_reason IS NULL WINDOW w AS ({_W}))
+WHERE change_type = 'UPDATE' AND rn > 1"""
+
+SCD2_MEMBER_HISTORY = _ALL + f"""
+SELECT id, CAST(version_no AS INTEGER) AS version_no, name, create_date, modify_date,
+       "offset" AS from_offset, pos AS from_pos, to_offset, to_pos, to_offset IS NULL AS is_current
+FROM (SELECT *, lead("offset") OVER w AS to_offset, lead(pos) OVER w AS to_pos,
+             sum(CASE WHEN change_type <> 'DELETE' THEN 1 ELSE 0 END)
+               OVER ({_W} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS version_no
+      FROM member_t WHERE reject_reason IS NULL WINDOW w AS ({_W}))
+WHERE change_type <> 'DELETE'"""
+
+KEY_CHANGE_BURSTS = _ALL + """,
+r AS (SELECT id, "timestamp" AS ts, "offset", pos, "partition", topic FROM member_t WHERE reject_reason IS NULL),
+s AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w >= INTERVAL 10 MINUTES THEN 1 ELSE 0 END AS st
+      FROM r WINDOW w AS (PARTITION BY id ORDER BY ts, "offset", pos, "partition", topic)),
+g AS (SELECT *, sum(st) OVER (PARTITION BY id ORDER BY ts, "offset", pos, "partition", topic
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM s)
+SELECT id, min(ts) AS session_start, max(ts) + INTERVAL 10 MINUTES AS session_end, count(*) AS changes
+FROM g GROUP BY id, sid"""
+
+SCHEMA_DRIFT_REPORT = _ALL + r""",
+spec_cols AS (
+  SELECT target_name, source_database, source_table,
+         regexp_extract_all(schema_ddl, '(?:^|,)\s*([A-Za-z_][A-Za-z0-9_]*)\s+', 1) AS cols
+  FROM table_specs
+),
+r AS (SELECT c.target_name, list_distinct(json_keys(i.e)) AS fields, c.cols
+      FROM img i JOIN spec_cols c ON c.source_database = i."database" AND c.source_table = i."table"),
+extra AS (SELECT target_name, unnest(list_filter(fields, lambda f: NOT list_contains(cols, f))) AS field FROM r),
+missing AS (SELECT target_name, unnest(list_filter(cols, lambda c: NOT list_contains(fields, c))) AS field FROM r)
+SELECT target_name, field, 'extra' AS drift, count(*) AS "rows" FROM extra GROUP BY ALL
+UNION ALL
+SELECT target_name, field, 'missing' AS drift, count(*) AS "rows" FROM missing GROUP BY ALL"""
+
+NET_CHANGES_BETWEEN = STATE_AT_CHECKPOINT.replace("""
+SELECT id, name, create_date, modify_date FROM (
+  SELECT m.* FROM member_t m JOIN resume r""", """,
+a AS (SELECT id, name, create_date, modify_date FROM (
+  SELECT m.* FROM member_t m JOIN resume r""") + """)
+SELECT coalesce(b.id, a.id) AS id,
+       CASE WHEN a.id IS NULL THEN 'inserted' WHEN b.id IS NULL THEN 'deleted' ELSE 'updated' END AS change_kind,
+       b.name, b.create_date, b.modify_date
+FROM a FULL OUTER JOIN member_latest b ON a.id = b.id
+WHERE a.id IS NULL OR b.id IS NULL OR a.name IS DISTINCT FROM b.name
+   OR a.create_date IS DISTINCT FROM b.create_date OR a.modify_date IS DISTINCT FROM b.modify_date"""
+
+APPEND_CHANGE_HISTORY = _ALL + """
+SELECT topic, "partition", "offset", pos, change_type, change_type = 'DELETE' AS is_deleted,
+       id, name, create_date, modify_date
+FROM member_t WHERE reject_reason IS NULL"""
+
+STREAM_ORDER_ROWS_BY_TRANSACTION = _ALL + """
+SELECT topic, "partition", "offset", pos, id, member_id, status, amount FROM order_t
+WHERE reject_reason IS NULL AND n_rows >= 2"""
+
+CONSOLE_DEBUG_SINK = """
+SELECT topic, "partition", "offset", decode("value") AS payload FROM change_records"""
+
+CHANGE_RATE_WINDOWS_STREAM = _ALL + "," + _ACCEPTED_ALL + """,
+per_record AS (SELECT topic, "partition", "offset", count(*) AS n FROM acc GROUP BY ALL),
+d AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM change_records)
+SELECT d.topic, time_bucket(INTERVAL 10 MINUTES, d."timestamp") AS window_start,
+       time_bucket(INTERVAL 10 MINUTES, d."timestamp") + INTERVAL 10 MINUTES AS window_end,
+       count(*) AS records, CAST(sum(coalesce(p.n, 0)) AS BIGINT) AS accepted_rows
+FROM d LEFT JOIN per_record p USING (topic, "partition", "offset") GROUP BY 1, 2, 3"""
+
+BATCHED_REPLAY_MEMBER = _ALL + """,
+oc AS (SELECT * FROM offset_commits WHERE query_name = 'mirror_shop'),
+bn AS (SELECT batch_id, CAST(row_number() OVER (ORDER BY batch_id) - 1 AS INTEGER) AS batch_no
+       FROM (SELECT DISTINCT batch_id FROM oc)),
+nfinal AS (SELECT CAST(count(*) AS INTEGER) AS n FROM bn),
+tagged AS (
+  SELECT r.topic, r."partition", r."offset", coalesce(bn.batch_no, (SELECT n FROM nfinal)) AS batch_no
+  FROM (SELECT DISTINCT topic, "partition", "offset" FROM change_records
+        WHERE topic IN (SELECT topic FROM oc)) r
+  LEFT JOIN oc ON oc.topic = r.topic AND oc."partition" = r."partition"
+              AND r."offset" >= oc.start_offset AND r."offset" < oc.end_offset
+  LEFT JOIN bn ON bn.batch_id = oc.batch_id
+),
+allb AS (SELECT CAST(unnest(range((SELECT n FROM nfinal) + 1)) AS INTEGER) AS batch_no),
+reads AS (SELECT batch_no, count(*) AS records_read FROM tagged GROUP BY 1),
+mrows AS (SELECT m.*, t.batch_no FROM member_t m JOIN tagged t USING (topic, "partition", "offset")
+          WHERE m.reject_reason IS NULL),
+per_key AS (
+  SELECT b.batch_no, m.id, arg_max(m.change_type, ("offset", pos, "partition", topic)) AS ct
+  FROM allb b JOIN mrows m ON m.batch_no <= b.batch_no GROUP BY 1, 2
+),
+live AS (SELECT batch_no, count(*) FILTER (WHERE ct <> 'DELETE') AS live_rows FROM per_key GROUP BY 1)
+SELECT b.batch_no, coalesce(r.records_read, 0) AS records_read, coalesce(l.live_rows, 0) AS live_rows
+FROM allb b LEFT JOIN reads r USING (batch_no) LEFT JOIN live l USING (batch_no)"""
+
+STREAM_MIRROR_ALL_TABLES = _ALL + """,
+stats AS (
+  SELECT 'ods.member' AS target_name,
+         count(*) FILTER (WHERE reject_reason IS NULL) AS accepted_rows,
+         count(*) FILTER (WHERE reject_reason IS NOT NULL) AS rejected_rows,
+         (SELECT count(*) FROM member_latest) AS live_rows,
+         (SELECT count(*) FROM member_newest WHERE change_type = 'DELETE') AS deleted_keys
+  FROM member_t
+  UNION ALL
+  SELECT 'ods.order_head', count(*) FILTER (WHERE reject_reason IS NULL), count(*) FILTER (WHERE reject_reason IS NOT NULL),
+         (SELECT count(*) FROM order_latest),
+         (SELECT count(*) FROM (SELECT * FROM order_t WHERE reject_reason IS NULL
+            QUALIFY row_number() OVER (PARTITION BY id ORDER BY "offset" DESC, pos DESC, "partition" DESC, topic DESC) = 1)
+          WHERE change_type = 'DELETE')
+  FROM order_t
+  UNION ALL
+  SELECT 'ods.ledger_line', count(*) FILTER (WHERE reject_reason IS NULL), count(*) FILTER (WHERE reject_reason IS NOT NULL),
+         (SELECT count(*) FROM ledger_latest),
+         (SELECT count(*) FROM (SELECT * FROM ledger_t WHERE reject_reason IS NULL
+            QUALIFY row_number() OVER (PARTITION BY ledger_id, line_no ORDER BY "offset" DESC, pos DESC, "partition" DESC, topic DESC) = 1)
+          WHERE change_type = 'DELETE')
+  FROM ledger_t
+)
+SELECT s.target_name, coalesce(x.accepted_rows, 0) AS accepted_rows, coalesce(x.rejected_rows, 0) AS rejected_rows,
+       coalesce(x.live_rows, 0) AS live_rows, coalesce(x.deleted_keys, 0) AS deleted_keys
+FROM table_specs s LEFT JOIN stats x USING (target_name)"""
+
+
+def _archive_chain() -> str:
+    """The same message chain over payload_archive, with CTE names prefixed ``a_``."""
+    import re
+    chain = _MSG + "," + _TYPED
+    names = ["rec", "msg", "obj", "env", "envelope", "img", "member_t_conv", "member_t", "order_t_conv", "order_t",
+             "ledger_t_conv", "ledger_t"]
+    for n in sorted(names, key=len, reverse=True):
+        chain = re.sub(rf"(?<![A-Za-z_.\"]){n}(?= AS \(|\s|$|\))", f"a_{n}", chain)
+    return chain.replace("""  SELECT topic, "partition", "offset", "timestamp", "key", "value",
+         decode("value") AS payload
+  FROM change_records""", """  SELECT file_name AS topic, 0 AS "partition", line_no AS "offset", NULL::TIMESTAMPTZ AS "timestamp",
+         NULL::BLOB AS "key", NULL::BLOB AS "value", "value" AS payload
+  FROM payload_archive""")
+
+
+_BOTH = _ALL + "," + _archive_chain() + """,
+both_member AS (
+  SELECT id, name, create_date, modify_date, change_type, 0 AS src, topic AS f, "offset" AS l,
+         NULL::BIGINT AS o, pos, NULL::INTEGER AS p, NULL::VARCHAR AS t FROM a_member_t WHERE reject_reason IS NULL
+  UNION ALL
+  SELECT id, name, create_date, modify_date, change_type, 1, NULL, NULL, "offset", pos, "partition", topic
+  FROM member_t WHERE reject_reason IS NULL
+),
+both_newest AS (
+  SELECT * FROM both_member
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY src DESC, f DESC, l DESC, o DESC, pos DESC, p DESC, t DESC) = 1
+)"""
+
+BACKFILL_FROM_ARCHIVE_MEMBER = _BOTH + """
+SELECT * FROM base WHERE id NOT IN (SELECT id FROM both_newest)
+UNION ALL SELECT id, name, create_date, modify_date FROM both_newest WHERE change_type <> 'DELETE'"""
+
+MIRROR_ALL_FROM_ARCHIVE = _BOTH + """,
+both_order AS (
+  SELECT id, change_type, 0 AS src, topic AS f, "offset" AS l, NULL::BIGINT AS o, pos, NULL::INTEGER AS p,
+         NULL::VARCHAR AS t FROM a_order_t WHERE reject_reason IS NULL
+  UNION ALL SELECT id, change_type, 1, NULL, NULL, "offset", pos, "partition", topic FROM order_t WHERE reject_reason IS NULL
+),
+both_ledger AS (
+  SELECT ledger_id, line_no, change_type, 0 AS src, topic AS f, "offset" AS l, NULL::BIGINT AS o, pos,
+         NULL::INTEGER AS p, NULL::VARCHAR AS t FROM a_ledger_t WHERE reject_reason IS NULL
+  UNION ALL SELECT ledger_id, line_no, change_type, 1, NULL, NULL, "offset", pos, "partition", topic
+  FROM ledger_t WHERE reject_reason IS NULL
+),
+stats AS (
+  SELECT 'ods.member' AS target_name,
+         (SELECT count(*) FROM a_member_t WHERE reject_reason IS NULL) AS archive_rows,
+         (SELECT count(*) FROM member_t WHERE reject_reason IS NULL) AS record_rows,
+         (SELECT count(*) FROM both_newest WHERE change_type <> 'DELETE') AS live_rows
+  UNION ALL
+  SELECT 'ods.order_head', (SELECT count(*) FROM a_order_t WHERE reject_reason IS NULL),
+         (SELECT count(*) FROM order_t WHERE reject_reason IS NULL),
+         (SELECT count(*) FROM (SELECT * FROM both_order QUALIFY row_number() OVER (PARTITION BY id
+            ORDER BY src DESC, f DESC, l DESC, o DESC, pos DESC, p DESC, t DESC) = 1) WHERE change_type <> 'DELETE')
+  UNION ALL
+  SELECT 'ods.ledger_line', (SELECT count(*) FROM a_ledger_t WHERE reject_reason IS NULL),
+         (SELECT count(*) FROM ledger_t WHERE reject_reason IS NULL),
+         (SELECT count(*) FROM (SELECT * FROM both_ledger QUALIFY row_number() OVER (PARTITION BY ledger_id, line_no
+            ORDER BY src DESC, f DESC, l DESC, o DESC, pos DESC, p DESC, t DESC) = 1) WHERE change_type <> 'DELETE')
+)
+SELECT s.target_name, coalesce(x.archive_rows, 0) AS archive_rows, coalesce(x.record_rows, 0) AS record_rows,
+       coalesce(x.live_rows, 0) AS live_rows
+FROM table_specs s LEFT JOIN stats x USING (target_name)"""
+
+ORACLES.update({
+    "modify_date_regressions": MODIFY_DATE_REGRESSIONS,
+    "changed_columns_per_update": CHANGED_COLUMNS_PER_UPDATE,
+    "scd2_member_history": SCD2_MEMBER_HISTORY,
+    "key_change_bursts": KEY_CHANGE_BURSTS,
+    "schema_drift_report": SCHEMA_DRIFT_REPORT,
+    "net_changes_between": NET_CHANGES_BETWEEN,
+    "append_change_history": APPEND_CHANGE_HISTORY,
+    "repartition_by_key": APPEND_CHANGE_HISTORY,
+    "stream_order_rows_by_transaction": STREAM_ORDER_ROWS_BY_TRANSACTION,
+    "console_debug_sink": CONSOLE_DEBUG_SINK,
+    "change_rate_windows_stream": CHANGE_RATE_WINDOWS_STREAM,
+    "batched_replay_member": BATCHED_REPLAY_MEMBER,
+    "stream_mirror_all_tables": STREAM_MIRROR_ALL_TABLES,
+    "backfill_from_archive_member": BACKFILL_FROM_ARCHIVE_MEMBER,
+    "mirror_all_from_archive": MIRROR_ALL_FROM_ARCHIVE,
+})
