@@ -20,6 +20,22 @@ def for_spec(rows: DataFrame, spec: TableSpec) -> DataFrame:
                        & (F.col("table") == F.lit(spec.source_table)))
 
 
+def typed_columns(spec: TableSpec) -> tuple[dict, F.Column]:
+    """Converted value per column and the reject reason, as expressions on ``_row``."""
+    converted, failed = {}, {}
+    for name, typ in spec.columns:
+        v = F.col("_row")[name]
+        value = convert_value(v, typ)
+        converted[name] = value
+        failed[name] = (field_state(v) == "present") & value.isNull()
+    key_bad = reduce(lambda a, b: a | b,
+                     [F.col("_row")[k].isNull() | F.is_variant_null(F.col("_row")[k]) | failed[k]
+                      for k in spec.key_columns])
+    values = [failed[n] for n in spec.value_columns]
+    value_bad = reduce(lambda a, b: a | b, values) if values else F.lit(False)
+    return converted, F.when(key_bad, F.lit(BAD_KEY)).when(value_bad, F.lit(BAD_VALUE))
+
+
 def typed_rows(rows: DataFrame, spec: TableSpec, keep: list[str] | None = None,
                route: bool = True) -> DataFrame:
     """Convert the spec's row images into its typed columns.
@@ -33,18 +49,7 @@ def typed_rows(rows: DataFrame, spec: TableSpec, keep: list[str] | None = None,
     the rows are taken as they are, without selecting the spec's source.
     """
     mine = for_spec(rows, spec) if route else rows
-    converted, failed = {}, {}
-    for name, typ in spec.columns:
-        v = F.col("_row")[name]
-        value = convert_value(v, typ)
-        converted[name] = value
-        failed[name] = (field_state(v) == "present") & value.isNull()
-    key_bad = reduce(lambda a, b: a | b,
-                     [F.col("_row")[k].isNull() | F.is_variant_null(F.col("_row")[k]) | failed[k]
-                      for k in spec.key_columns])
-    values = [failed[n] for n in spec.value_columns]
-    value_bad = reduce(lambda a, b: a | b, values) if values else F.lit(False)
-    reason = F.when(key_bad, F.lit(BAD_KEY)).when(value_bad, F.lit(BAD_VALUE))
+    converted, reason = typed_columns(spec)
     extra = [c for c in (keep or []) if c not in ROW_POSITION + ["change_type"]]
     staged = evaluate_once(mine, ROW_POSITION + ["change_type"] + extra,
                            **{n: converted[n] for n in spec.column_names}, reject_reason=reason)
@@ -54,6 +59,45 @@ def typed_rows(rows: DataFrame, spec: TableSpec, keep: list[str] | None = None,
                          "reject_reason")
 
 
+def routed_rows(rows: DataFrame, specs: list[TableSpec], keep: list[str] | None = None,
+                shared: dict[str, str] | None = None, keep_unrouted: bool = False) -> DataFrame:
+    """Row images of every spec in one pass: target, reject reason and typed key.
+
+    Each row image is routed to the spec naming its source (rows of other
+    sources are dropped) and converted with that spec's rules only, by CASE
+    expressions over the specs, so the messages are parsed and exploded
+    once however many targets there are.  Adds ``target_name``,
+    ``reject_reason`` and ``key_text`` (null when rejected).  ``shared``
+    maps output names to a column every spec declares (such as
+    ``modify_date``), converted per spec and cast to the given type.
+    With ``keep_unrouted`` rows of other sources stay, with null target.
+    """
+    target = F.lit(None).cast("string")
+    for s in reversed(specs):
+        target = F.when((F.col("database") == s.source_database) & (F.col("table") == s.source_table),
+                        F.lit(s.target_name)).otherwise(target)
+    routed = rows.withColumn("target_name", target)
+    if not keep_unrouted:
+        routed = routed.filter(F.col("target_name").isNotNull())
+    reason, key = F.lit(None).cast("string"), F.lit(None).cast("string")
+    shared_cols = {name: F.lit(None).cast(typ) for name, typ in (shared or {}).items()}
+    for s in reversed(specs):
+        converted, r = typed_columns(s)
+        here = F.col("target_name") == F.lit(s.target_name)
+        reason = F.when(here, r).otherwise(reason)
+        k = F.concat_ws("|", *[converted[c].cast(spark_type(s.type_of(c))).cast("string") for c in s.key_columns])
+        key = F.when(here, k).otherwise(key)
+        for name, typ in (shared or {}).items():
+            if name in converted:
+                shared_cols[name] = F.when(here, converted[name].cast(typ)).otherwise(shared_cols[name])
+    extra = [c for c in (keep or []) if c not in ROW_POSITION + ["change_type", "target_name"]]
+    staged = evaluate_once(routed, ["target_name", *ROW_POSITION, "change_type", *extra],
+                           reject_reason=reason, _key=key, **shared_cols)
+    return staged.select("target_name", *ROW_POSITION, "change_type", *extra, "reject_reason",
+                         F.when(F.col("reject_reason").isNull(), F.col("_key")).alias("key_text"),
+                         *[F.when(F.col("reject_reason").isNull(), F.col(n)).alias(n) for n in (shared or {})])
+
+
 def accepted(typed: DataFrame) -> DataFrame:
     """Rows that converted, with the tombstone flag ``is_deleted``."""
     return (typed.filter(F.col("reject_reason").isNull()).drop("reject_reason")

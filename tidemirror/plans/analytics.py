@@ -59,16 +59,12 @@ def replication_delay_quantiles(spark: SparkSession, folder: str, accuracy: int
     ``percentile_approx`` keeps a mergeable sketch per group, so each target
     is summarised map-side; rank error is about 1/accuracy of n.
     """
-    parts = []
-    for s in c.specs(spark, folder):
-        if "modify_date" not in s.column_names:
-            continue
-        t = typed_rows(c.row_images(read_records(spark, folder)), s, keep=["timestamp"])
-        t = t.filter(F.col("reject_reason").isNull()).select(
-            F.lit(s.target_name).alias("target_name"), *POS, "timestamp",
-            F.col("modify_date").cast("string").alias("modify_date"))
-        parts.append(t)
-    t = c.dedupe_rows(reduce(DataFrame.unionByName, parts))
+    from tidemirror.operators.typed import routed_rows
+    specs = [s for s in c.specs(spark, folder) if "modify_date" in s.column_names]
+    t = routed_rows(c.row_images(read_records(spark, folder)), specs, keep=["timestamp"],
+                    shared={"modify_date": "string"})
+    t = c.dedupe_rows(t.filter(F.col("reject_reason").isNull())
+                      .select("target_name", *POS, "timestamp", "modify_date"))
     modified = F.try_to_timestamp(F.concat("modify_date", F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
     d = (t.withColumn("_m", modified).filter(F.col("_m").isNotNull())
          .withColumn("delay", ((F.unix_micros("timestamp") - F.unix_micros("_m")) / F.lit(1_000_000.0)).cast("double")))
@@ -151,37 +147,49 @@ def key_change_bursts(spark: SparkSession, folder: str, quiet_minutes: int = 10,
 
 
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Row-image fields the spec lacks ('extra') and spec columns images lack ('missing')."""
+    """Row-image fields the spec lacks ('extra') and spec columns images lack ('missing').
+
+    One pass: each row image is routed to its spec and compared with that
+    spec's column list.
+    """
     rows = c.row_images(read_records(spark, folder))
-    parts = []
-    for s in c.specs(spark, folder):
-        mine = rows.filter((F.col("database") == s.source_database) & (F.col("table") == s.source_table))
-        cols = F.array(*[F.lit(n) for n in s.column_names])
-        fields = F.map_keys("_row")
-        parts.append(mine.select(
-            F.lit(s.target_name).alias("target_name"), *POS,
-            F.array_except(fields, cols).alias("_extra"), F.array_except(cols, fields).alias("_missing")))
-    d = c.dedupe_rows(reduce(DataFrame.unionByName, parts))
-    extra = d.select("target_name", F.explode("_extra").alias("field"), F.lit("extra").alias("drift"))
-    missing = d.select("target_name", F.explode("_missing").alias("field"), F.lit("missing").alias("drift"))
-    return (extra.unionByName(missing).groupBy("target_name", "field", "drift")
+    target, cols = F.lit(None).cast("string"), F.lit(None).cast("array<string>")
+    for s in reversed(c.specs(spark, folder)):
+        mine = (F.col("database") == s.source_database) & (F.col("table") == s.source_table)
+        target = F.when(mine, F.lit(s.target_name)).otherwise(target)
+        cols = F.when(mine, F.array(*[F.lit(n) for n in s.column_names])).otherwise(cols)
+    fields = F.map_keys("_row")
+    d = c.dedupe_rows(rows.select(target.alias("target_name"), *POS, F.array_except(fields, cols).alias("_extra"),
+                                  F.array_except(cols, fields).alias("_missing"))
+                      .filter(F.col("target_name").isNotNull()))
+    drift = F.explode(F.array_union(
+        F.transform("_extra", lambda f: F.struct(f.alias("field"), F.lit("extra").alias("drift"))),
+        F.transform("_missing", lambda f: F.struct(f.alias("field"), F.lit("missing").alias("drift")))))
+    return (d.select("target_name", drift.alias("_d"))
+            .groupBy("target_name", F.col("_d")["field"].alias("field"), F.col("_d")["drift"].alias("drift"))
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rejected message and row image with its reason and payload text."""
-    records = read_records(spark, folder)
-    msgs = c.messages(records)
-    bad_msgs = msgs.filter(F.col("reject_reason").isNotNull()).select(
-        "topic", "partition", "offset", F.lit(None).cast("int").alias("pos"),
-        F.lit(None).cast("string").alias("target_name"), "reject_reason", "payload")
-    rows = c.row_images(records)
-    bad_rows = []
-    for s in c.specs(spark, folder):
-        t = typed_rows(rows, s, keep=["payload"]).filter(F.col("reject_reason").isNotNull())
-        bad_rows.append(t.select("topic", "partition", "offset", "pos", F.lit(s.target_name).alias("target_name"),
-                                 "reject_reason", "payload"))
-    return c.dedupe_rows(reduce(DataFrame.unionByName, [bad_msgs, *bad_rows]))
+    """Every rejected message and row image with its reason and payload text.
+
+    One pass: each message is parsed once; a rejected message gives one
+    row (no position, no target) and a valid one gives its row images,
+    converted by the rules of the spec that routes them.
+    """
+    from tidemirror.operators.typed import routed_rows
+    msgs = c.messages(read_records(spark, folder))
+    bad_msg = F.col("reject_reason").isNotNull()
+    rows = msgs.select("topic", "partition", "offset", "payload", F.col("type").alias("change_type"),
+                       F.when(~bad_msg, F.col("database")).alias("database"), "table",
+                       F.col("reject_reason").alias("_msg_reason"),
+                       F.posexplode_outer(F.when(~bad_msg, F.col("_elems"))).alias("pos", "_row"))
+    t = routed_rows(rows.withColumn("pos", F.col("pos").cast("int")), c.specs(spark, folder),
+                    keep=["payload", "_msg_reason"], keep_unrouted=True)
+    out = t.select("topic", "partition", "offset", "pos",
+                   F.when(F.col("_msg_reason").isNull(), F.col("target_name")).alias("target_name"),
+                   F.coalesce("_msg_reason", "reject_reason").alias("reject_reason"), "payload")
+    return c.dedupe_rows(out.filter(F.col("reject_reason").isNotNull()))
 
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemirror.operators.envelope import decode_payloads as _decode
-from tidemirror.operators.typed import key_text
 from tidemirror.plans import common as c
 from tidemirror.sources.records import apply_starting_offsets, kafka_options, read_records, subscribe
 
@@ -97,22 +96,14 @@ def route_by_table_spec(spark: SparkSession, folder: str) -> DataFrame:
 
 def all_typed(spark: SparkSession, folder: str, keep: list[str] | None = None,
               with_keys: bool = False) -> DataFrame:
-    """Typed rows of every spec in one frame: target_name, position, change_type, reject_reason.
+    """Row images of every spec: target_name, position, change_type, reject_reason (and key_text).
 
-    The messages are parsed once and exploded once; each spec then selects
-    its own rows.
+    One pass over the records: each message is parsed and exploded once
+    and each row image converted by its own spec's rules.
     """
-    rows = c.row_images(read_records(spark, folder))
-    parts = []
-    for s in c.specs(spark, folder):
-        from tidemirror.operators.typed import typed_rows
-        t = typed_rows(rows, s, keep)
-        cols = ["topic", "partition", "offset", "pos", "change_type", *(keep or []), "reject_reason"]
-        sel = [F.lit(s.target_name).alias("target_name"), *cols]
-        if with_keys:
-            sel.append(F.when(F.col("reject_reason").isNull(), key_text(s)).alias("key_text"))
-        parts.append(t.select(*sel))
-    return reduce(DataFrame.unionByName, parts)
+    from tidemirror.operators.typed import routed_rows
+    t = routed_rows(c.row_images(read_records(spark, folder)), c.specs(spark, folder), keep)
+    return t if with_keys else t.drop("key_text")
 
 
 def classify_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -212,28 +212,35 @@ def mirror_all_from_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Per spec: accepted rows from the archive and from the records, and final live rows.
 
     Each target starts empty and folds archive changes before topic
-    changes.  All targets' counts come from one union and one aggregate;
-    targets without changes report zeros.
+    changes.  Each source is parsed once for all targets: rows are routed
+    and keyed by their spec (the typed key as text), folded per (target,
+    key), and counted per target; targets without changes report zeros.
     """
-    records = read_records(spark, folder)
-    specs = c.specs(spark, folder)
-    parts = []
-    for s in specs:
-        keys, values = list(s.key_columns), s.value_columns
-        arch = archive_changes(spark, folder, s)
-        recs = c.changes(records, s)
-        tag = F.lit(s.target_name).alias("target_name")
-        parts.append(arch.select("_src_file", "_src_line", "pos").distinct()
-                     .select(tag, F.lit("archive").alias("kind")))
-        parts.append(recs.select("topic", "partition", "offset", "pos").distinct()
-                     .select(tag, F.lit("record").alias("kind")))
-        cols = [*keys, *values, "is_deleted", "_order"]
-        parts.append(latest_state(arch.select(*cols).unionByName(recs.select(*cols)), keys, values)
-                     .select(tag, F.lit("live").alias("kind")))
-    counts = reduce(DataFrame.unionByName, parts).groupBy("target_name").agg(
-        *[F.count(F.when(F.col("kind") == k, 1)).alias(f"{k}_rows") for k in ("archive", "record", "live")])
+    from tidemirror.operators.typed import routed_rows
     from tidemirror.spec import specs_dataframe
-    return (specs_dataframe(spark, specs).select("target_name").join(counts, "target_name", "left")
+    specs = c.specs(spark, folder)
+    arch_rows = explode_rows(archive_messages(spark, folder).withColumnRenamed("file_name", "_src_file")
+                             .withColumnRenamed("line_no", "_src_line"))
+    arch_rows = (arch_rows.withColumn("topic", F.lit(None).cast("string"))
+                 .withColumn("partition", F.lit(None).cast("int")).withColumn("offset", F.lit(None).cast("bigint")))
+    arch = (routed_rows(arch_rows, specs, keep=["_src_file", "_src_line"])
+            .filter(F.col("reject_reason").isNull())
+            .withColumn("_order", record_order(src=0, file_name="_src_file", line_no="_src_line", offset=None,
+                                               partition=None, topic=None))
+            .withColumn("_kind", F.lit("archive")))
+    recs = (routed_rows(c.row_images(read_records(spark, folder)), specs)
+            .filter(F.col("reject_reason").isNull())
+            .withColumn("_order", record_order()).withColumn("_kind", F.lit("record")))
+    cols = ["target_name", "key_text", "change_type", "_order", "_kind"]
+    both = arch.select(*cols).unionByName(recs.select(*cols))
+    # Accepted rows per source: distinct positions (copies of a record count once).
+    counted = both.dropDuplicates(["target_name", "_order"]).groupBy("target_name").agg(
+        *[F.count(F.when(F.col("_kind") == k, 1)).alias(f"{k}_rows") for k in ("archive", "record")])
+    live = (both.groupBy("target_name", "key_text")
+            .agg(F.max(F.struct("_order", (F.col("change_type") == "DELETE").alias("d")))["d"].alias("_deleted"))
+            .groupBy("target_name").agg(F.count(F.when(~F.col("_deleted"), 1)).alias("live_rows")))
+    return (specs_dataframe(spark, specs).select("target_name")
+            .join(counted, "target_name", "left").join(live, "target_name", "left")
             .select("target_name", *[F.coalesce(f"{k}_rows", F.lit(0)).cast("bigint").alias(f"{k}_rows")
                                      for k in ("archive", "record", "live")]))
 
