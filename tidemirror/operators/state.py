@@ -45,6 +45,9 @@ def apply_changes(base: DataFrame, changes: DataFrame, keys: list[str], values:
     and untouched keys keep their base row.  ``deletes=False`` ignores
     deletes entirely (upsert only, newest among non-deletes);
     ``upserts=False`` only removes keys whose newest change is a DELETE.
+
+    The newest changes meet the base in a single join on the key (the
+    newest side is already partitioned by key), so the log is folded once.
     """
     if not deletes:
         changes = changes.filter(~F.col("is_deleted"))
@@ -52,5 +55,9 @@ def apply_changes(base: DataFrame, changes: DataFrame, keys: list[str], values:
     if not upserts:
         gone = n.filter(F.col("is_deleted")).select(*keys)
         return base.join(gone, keys, "left_anti")
-    kept = base.join(n.select(*keys), keys, "left_anti")
-    return kept.select(*keys, *values).unionByName(n.filter(~F.col("is_deleted")).select(*keys, *values))
+    b = base.select(*keys, F.struct(*[F.col(v) for v in values]).alias("_base"))
+    c = n.select(*keys, F.struct(*[F.col(v) for v in values]).alias("_new"), "is_deleted")
+    j = b.join(c, keys, "full_outer")
+    row = F.when(F.col("is_deleted").isNull(), F.col("_base")).otherwise(F.col("_new"))
+    return (j.filter(F.col("is_deleted").isNull() | ~F.col("is_deleted"))
+            .select(*keys, *[row[v].alias(v) for v in values]))

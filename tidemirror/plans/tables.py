@@ -107,18 +107,29 @@ def state_at_checkpoint(spark: SparkSession, folder: str, query_name: str = "mir
 
 
 def net_changes_between(spark: SparkSession, folder: str, query_name: str = "mirror_shop") -> DataFrame:
-    """Ids inserted, deleted or updated between the checkpointed state and the final state."""
+    """Ids inserted, deleted or updated between the checkpointed state and the final state.
+
+    One fold: per id, the newest change overall and the newest change among
+    the records the stopped run had committed are found in the same
+    aggregate, then compared.
+    """
     spec = c.spec(spark, folder, c.MEMBER)
     values = spec.value_columns
-    a = state_at_checkpoint(spark, folder, query_name).select(
-        "id", F.struct(*values).alias("_a"))
-    b = latest_state_member(spark, folder).select("id", F.struct(*values).alias("_b"))
-    j = a.join(b, "id", "full_outer")
-    kind = (F.when(F.col("_a").isNull(), F.lit("inserted"))
-            .when(F.col("_b").isNull(), F.lit("deleted"))
-            .when(~F.col("_a").eqNullSafe(F.col("_b")), F.lit("updated")))
-    return (j.withColumn("change_kind", kind).filter(F.col("change_kind").isNotNull())
-            .select("id", "change_kind", *[F.col("_b")[v].alias(v) for v in values]))
+    rp = resume_points(spark, folder).filter((F.col("query_name") == query_name) & F.col("has_commit"))
+    limits = _small(rp.select("topic", "partition", "resume_offset"))
+    records = read_records(spark, folder).join(limits, ["topic", "partition"], "left")
+    ch = c.changes(records, spec, keep=["resume_offset"])
+    in_a = F.col("resume_offset").isNotNull() & (F.col("offset") < F.col("resume_offset"))
+    change = F.struct("_order", "is_deleted", F.struct(*values).alias("v"))
+    n = ch.groupBy("id").agg(F.max(change).alias("_b"), F.max(F.when(in_a, change)).alias("_a"))
+    a_live = F.col("_a").isNotNull() & ~F.col("_a")["is_deleted"]
+    b_live = ~F.col("_b")["is_deleted"]
+    kind = (F.when(~a_live & b_live, F.lit("inserted"))
+            .when(a_live & ~b_live, F.lit("deleted"))
+            .when(a_live & b_live & ~F.col("_a")["v"].eqNullSafe(F.col("_b")["v"]), F.lit("updated")))
+    live_b = F.when(b_live, F.col("_b")["v"])
+    return (n.withColumn("change_kind", kind).filter(F.col("change_kind").isNotNull())
+            .select("id", "change_kind", *[live_b[v].alias(v) for v in values]))
 
 
 def lookup_member_by_id(spark: SparkSession, folder: str,
