@@ -170,12 +170,15 @@ def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
-def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_rejects(spark: SparkSession, folder: str, write: bool = True) -> DataFrame:
     """Every rejected message and row image with its reason and payload text.
 
     One pass: each message is parsed once; a rejected message gives one
     row (no position, no target) and a valid one gives its row images,
-    converted by the rules of the spec that routes them.
+    converted by the rules of the spec that routes them.  With ``write``
+    the rejects are stored in a quarantine table below the checkpoint root
+    and read back from it.  (The streaming mirror quarantines the same rows
+    batch by batch while it keeps running.)
     """
     from tidemirror.operators.typed import routed_rows
     msgs = c.messages(read_records(spark, folder))
@@ -194,5 +197,5 @@ def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected messages and rows per topic, target and reason."""
-    q = quarantine_rejects(spark, folder).drop("payload")
+    q = quarantine_rejects(spark, folder, write=False).drop("payload")
     return q.groupBy("topic", "target_name", "reject_reason").agg(F.count(F.lit(1)).alias("rejects"))

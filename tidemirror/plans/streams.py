@@ -36,7 +36,7 @@ def stream_mirror_member(spark: SparkSession, folder: str, max_files_per_trigger
     root = new_run_dir(spark, "stream-mirror-member")
     records = subscribe(stream_table(spark, folder, max_files_per_trigger=max_files_per_trigger), spec.topic)
     m.start_mirror(records, [spec], root).awaitTermination()
-    return m.published(spark, root, spec)
+    return m.publish_view(spark, root, spec)
 
 
 def stream_mirror_all_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,16 +74,29 @@ def delete_from_member_base(spark: SparkSession, folder: str) -> DataFrame:
     return apply_changes(member_base(spark, folder), ch, ["id"], spec.value_columns, upserts=False)
 
 
-def compact_change_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Newest change per member id, tombstones kept, with its log position."""
-    spec, ch = _member_changes(spark, folder)
-    n = newest_per_key(ch, ["id"], spec.value_columns)
+def compact_changes(ch: DataFrame, spec: TableSpec) -> DataFrame:
+    """Newest change per key with its image, tombstone flag and log position."""
+    n = newest_per_key(ch, list(spec.key_columns), spec.value_columns)
     o = F.col("_order")
-    return n.select("id", *spec.value_columns, "is_deleted", o["topic"].alias("src_topic"),
+    return n.select(*spec.key_columns, *spec.value_columns, "is_deleted", o["topic"].alias("src_topic"),
                     o["partition"].alias("src_partition"), o["offset"].alias("src_offset"),
                     o["pos"].alias("src_pos"))
 
 
+def compact_change_table(spark: SparkSession, folder: str, table_name: str = "ods.member_changes") -> DataFrame:
+    """Rewrite the member change log to one newest change per id (tombstones kept).
+
+    The compacted rows go to a new folder below the checkpoint root and the
+    published table name is repointed to it; the result is read back
+    through that name.
+    """
+    from tidemirror.session import new_run_dir
+    from tidemirror.sinks import publish_location, write_parquet
+    spec, ch = _member_changes(spark, folder)
+    path = write_parquet(compact_changes(ch, spec), new_run_dir(spark, "member-compacted"))
+    return publish_location(spark, table_name, path)
+
+
 def state_as_of_time(spark: SparkSession, folder: str, as_of: str = "2026-03-05 12:00:00") -> DataFrame:
     """ods.member given only records produced at or before ``as_of`` (UTC), in log order."""
     cutoff = F.to_timestamp(F.lit(as_of + "Z"), "yyyy-MM-dd HH:mm:ssX")
@@ -192,9 +205,21 @@ def archive_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_archive_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each non-blank archive line described like a topic payload, with its reject reason."""
-    return archive_messages(spark, folder).select("file_name", "line_no", "type", "database", "table",
-                                                  "n_rows", "reject_reason")
+    """Each non-blank archive line described like a topic payload, with its reject reason.
+
+    Rejected lines are also written to a quarantine folder below the
+    checkpoint root, with their text.
+    """
+    from tidemirror.session import new_run_dir
+    from tidemirror.sinks import write_parquet
+    described = archive_messages(spark, folder).select("file_name", "line_no", "type", "database", "table",
+                                                       "n_rows", "reject_reason", F.col("value").alias("line"))
+    path = write_parquet(described, new_run_dir(spark, "archive-described"))
+    described = spark.read.parquet(path)
+    write_parquet(described.filter(F.col("reject_reason").isNotNull()).select("file_name", "line_no",
+                                                                             "reject_reason", "line"),
+                  new_run_dir(spark, "archive-quarantine"))
+    return described.drop("line")
 
 
 def archive_changes(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
@@ -210,13 +235,44 @@ def archive_changes(spark: SparkSession, folder: str, spec: TableSpec) -> DataFr
                                                partition=None, topic=None))
 
 
+def archive_row_rejects(spark: SparkSession, folder: str, specs: list[TableSpec]) -> DataFrame:
+    """Rejected archive lines and rejected row images of archive lines, with reasons."""
+    from tidemirror.operators.typed import routed_rows
+    msgs = archive_messages(spark, folder)
+    bad_msg = F.col("reject_reason").isNotNull()
+    rows = msgs.select(F.col("file_name").alias("_src_file"), F.col("line_no").alias("_src_line"),
+                       F.col("value").alias("line"), F.col("type").alias("change_type"),
+                       F.when(~bad_msg, F.col("database")).alias("database"), "table",
+                       F.col("reject_reason").alias("_msg_reason"),
+                       F.lit(None).cast("string").alias("topic"), F.lit(None).cast("int").alias("partition"),
+                       F.lit(None).cast("bigint").alias("offset"),
+                       F.posexplode_outer(F.when(~bad_msg, F.col("_elems"))).alias("pos", "_row"))
+    t = routed_rows(rows.withColumn("pos", F.col("pos").cast("int")), specs,
+                    keep=["_src_file", "_src_line", "line", "_msg_reason"], keep_unrouted=True)
+    return (t.select(F.col("_src_file").alias("file_name"), F.col("_src_line").alias("line_no"), "pos",
+                     F.when(F.col("_msg_reason").isNull(), F.col("target_name")).alias("target_name"),
+                     F.coalesce("_msg_reason", "reject_reason").alias("reject_reason"), "line")
+            .filter(F.col("reject_reason").isNotNull()))
+
+
 def backfill_from_archive_member(spark: SparkSession, folder: str) -> DataFrame:
-    """member_base, then the text archive, then the topic records, folded in that order."""
+    """member_base, then the text archive, then the topic records, folded in that order.
+
+    The rebuilt table is written to a new folder below the checkpoint root
+    (and read back), and rejected archive lines and rows to a quarantine
+    folder beside it.
+    """
+    from tidemirror.session import new_run_dir
+    from tidemirror.sinks import write_parquet
     spec = c.spec(spark, folder, c.MEMBER)
     cols = ["id", *spec.value_columns, "is_deleted", "_order"]
     both = archive_changes(spark, folder, spec).select(*cols).unionByName(
         c.changes(read_records(spark, folder), spec).select(*cols))
-    return apply_changes(member_base(spark, folder), both, ["id"], spec.value_columns)
+    root = new_run_dir(spark, "member-backfill")
+    write_parquet(archive_row_rejects(spark, folder, [spec]), f"{root}/quarantine")
+    path = write_parquet(apply_changes(member_base(spark, folder), both, ["id"], spec.value_columns),
+                         f"{root}/ods.member")
+    return spark.read.schema(spec.spark_schema()).parquet(path)
 
 
 def mirror_all_from_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,6 +284,8 @@ def mirror_all_from_archive(spark: SparkSession, folder: str) -> DataFrame:
     key), and counted per target; targets without changes report zeros.
     """
     from tidemirror.operators.typed import routed_rows
+    from tidemirror.session import new_run_dir
+    from tidemirror.sinks import write_parquet
     from tidemirror.spec import specs_dataframe
     specs = c.specs(spark, folder)
     arch_rows = explode_rows(archive_messages(spark, folder).withColumnRenamed("file_name", "_src_file")
@@ -244,12 +302,19 @@ def mirror_all_from_archive(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("_order", record_order()).withColumn("_kind", F.lit("record")))
     cols = ["target_name", "key_text", "change_type", "_order", "_kind"]
     both = arch.select(*cols).unionByName(recs.select(*cols))
+    root = new_run_dir(spark, "mirror-all-backfill")
+    write_parquet(archive_row_rejects(spark, folder, specs), f"{root}/quarantine/archive")
+    # One stored change table per target: newest change per key, tombstones kept.
+    newest = (both.groupBy("target_name", "key_text")
+              .agg(F.max(F.struct("_order", (F.col("change_type") == "DELETE").alias("is_deleted")))
+                   .alias("_n"))
+              .select("target_name", "key_text", F.col("_n")["is_deleted"].alias("is_deleted"),
+                      F.col("_n")["_order"].alias("_order")))
+    newest = spark.read.parquet(write_parquet(newest, f"{root}/changes", partition_by=["target_name"]))
     # Accepted rows per source: distinct positions (copies of a record count once).
     counted = both.dropDuplicates(["target_name", "_order"]).groupBy("target_name").agg(
         *[F.count(F.when(F.col("_kind") == k, 1)).alias(f"{k}_rows") for k in ("archive", "record")])
-    live = (both.groupBy("target_name", "key_text")
-            .agg(F.max(F.struct("_order", (F.col("change_type") == "DELETE").alias("d")))["d"].alias("_deleted"))
-            .groupBy("target_name").agg(F.count(F.when(~F.col("_deleted"), 1)).alias("live_rows")))
+    live = newest.groupBy("target_name").agg(F.count(F.when(~F.col("is_deleted"), 1)).alias("live_rows"))
     return (specs_dataframe(spark, specs).select("target_name")
             .join(counted, "target_name", "left").join(live, "target_name", "left")
             .select("target_name", *[F.coalesce(f"{k}_rows", F.lit(0)).cast("bigint").alias(f"{k}_rows")
