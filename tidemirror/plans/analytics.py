@@ -199,3 +199,31 @@ def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected messages and rows per topic, target and reason."""
     q = quarantine_rejects(spark, folder, write=False).drop("payload")
     return q.groupBy("topic", "target_name", "reject_reason").agg(F.count(F.lit(1)).alias("rejects"))
+
+
+def reject_rate_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic and producer hour: records, rejected messages, rejected rows and the reject share.
+
+    Watches source quality over time: ``reject_share`` is the share of
+    distinct non-blank records that were rejected whole or had at least one
+    rejected row.  One pass over the records; copies count once.
+    """
+    from tidemirror.operators.typed import routed_rows
+    msgs = c.messages(read_records(spark, folder))
+    bad_msg = F.col("reject_reason").isNotNull()
+    rows = msgs.select("topic", "partition", "offset", "timestamp", F.col("type").alias("change_type"),
+                       F.when(~bad_msg, F.col("database")).alias("database"), "table",
+                       F.col("reject_reason").alias("_msg_reason"),
+                       F.posexplode_outer(F.when(~bad_msg, F.col("_elems"))).alias("pos", "_row"))
+    t = routed_rows(rows.withColumn("pos", F.col("pos").cast("int")), c.specs(spark, folder),
+                    keep=["timestamp", "_msg_reason"], keep_unrouted=True)
+    per_record = (t.groupBy("topic", "partition", "offset")
+                  .agg(F.min("timestamp").alias("timestamp"),
+                       F.max(F.col("_msg_reason").isNotNull().cast("int")).alias("_bad_msg"),
+                       F.count_distinct(F.when(F.col("reject_reason").isNotNull() & F.col("_msg_reason").isNull(),
+                                               F.col("pos"))).alias("_bad_rows")))
+    return (per_record.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("records"), F.sum("_bad_msg").cast("bigint").alias("rejected_messages"),
+                 F.sum("_bad_rows").cast("bigint").alias("rejected_rows"),
+                 (F.sum(((F.col("_bad_msg") > 0) | (F.col("_bad_rows") > 0)).cast("int"))
+                  / F.count(F.lit(1))).cast("double").alias("reject_share")))

@@ -14,8 +14,15 @@ from tidemirror.spec import TableSpec, load_specs, spec_by_target
 MEMBER, ORDER_HEAD, LEDGER_LINE = "ods.member", "ods.order_head", "ods.ledger_line"
 
 
+_SPEC_CACHE: dict = {}
+
+
 def specs(spark: SparkSession, folder: str) -> list[TableSpec]:
-    return load_specs(read_table_specs(spark, folder))
+    """The folder's table specs, read once per application and folder."""
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _SPEC_CACHE:
+        _SPEC_CACHE[key] = load_specs(read_table_specs(spark, folder))
+    return _SPEC_CACHE[key]
 
 
 def spec(spark: SparkSession, folder: str, target: str) -> TableSpec:

@@ -17,8 +17,9 @@ def read_change_records(spark: SparkSession, folder: str, security: str = "PLAIN
     Security settings only change how a live source fetches records; they
     are validated the same way here and never change which rows result.
     """
-    kafka_options("archive", "ods.shop,ods.billing", "earliest", security)
-    return read_records(spark, folder)
+    opts = kafka_options("archive", "ods.shop,ods.billing", "earliest", security)
+    passed = {k: v for k, v in opts.items() if k.startswith("kafka.")}
+    return read_records(spark, folder, **passed)
 
 
 def decode_payloads(spark: SparkSession, folder: str) -> DataFrame:

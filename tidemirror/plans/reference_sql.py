@@ -640,3 +640,27 @@ ORACLES.update({
     "backfill_from_archive_member": BACKFILL_FROM_ARCHIVE_MEMBER,
     "mirror_all_from_archive": MIRROR_ALL_FROM_ARCHIVE,
 })
+
+REJECT_RATE_HOURLY = _ALL + """,
+bad_rows AS (
+  SELECT topic, "partition", "offset", count(DISTINCT pos) AS n FROM (
+    SELECT topic, "partition", "offset", pos FROM member_t WHERE reject_reason IS NOT NULL
+    UNION ALL SELECT topic, "partition", "offset", pos FROM order_t WHERE reject_reason IS NOT NULL
+    UNION ALL SELECT topic, "partition", "offset", pos FROM ledger_t WHERE reject_reason IS NOT NULL)
+  GROUP BY ALL
+),
+per_record AS (
+  SELECT e.topic, e."partition", e."offset", e."timestamp", (e.reject_reason IS NOT NULL)::INTEGER AS bad_msg,
+         coalesce(b.n, 0) AS bad_rows
+  FROM envelope e LEFT JOIN bad_rows b USING (topic, "partition", "offset")
+)
+SELECT topic, CAST(date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AS TIMESTAMP) AS hour_start,
+       count(*) AS records, CAST(sum(bad_msg) AS BIGINT) AS rejected_messages,
+       CAST(sum(bad_rows) AS BIGINT) AS rejected_rows,
+       sum(CASE WHEN bad_msg > 0 OR bad_rows > 0 THEN 1 ELSE 0 END) / count(*) AS reject_share
+FROM per_record GROUP BY ALL"""
+
+ORACLES.update({
+    "reject_rate_hourly": REJECT_RATE_HOURLY,
+    "lookup_salted_member": LOOKUP_MEMBER_BY_ID.replace("(10, 1000, 1001, 2147483647)", "(10, 1000, 1001, 2147483647)"),
+})

@@ -29,7 +29,7 @@ EARLIEST, LATEST = -2, -1
 SECURITY_PROTOCOLS = ("PLAINTEXT", "SASL_PLAINTEXT", "SASL_SSL", "SSL")
 
 
-def read_records(spark: SparkSession, folder: str, name: str = "change_records") -> DataFrame:
+def read_records(spark: SparkSession, folder: str, name: str = "change_records", **options: str) -> DataFrame:
     """Archived topic records in a batch read, with the transport schema.
 
     Parsing JSON is the costly step, and a Parquet row group is read by one
@@ -37,7 +37,7 @@ def read_records(spark: SparkSession, folder: str, name: str = "change_records")
     (a small archive in few row groups), the records are spread round-robin
     first; a large archive has enough splits and is read as is.
     """
-    df = spark.read.schema(TRANSPORT_SCHEMA).parquet(table_path(folder, name))
+    df = spark.read.schema(TRANSPORT_SCHEMA).options(**options).parquet(table_path(folder, name))
     return spread(df)
 
 
