@@ -48,23 +48,20 @@ def stream_mirror_all_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summarize_mirror(spark: SparkSession, root: str, specs) -> DataFrame:
+    """Per spec: accepted and rejected row positions, live rows and deleted keys of a mirror."""
     from functools import reduce
     from tidemirror.operators.state import newest_per_key
-    parts = []
+    from tidemirror.spec import specs_dataframe
+    parts = [m.stored_positions(spark, root).select(
+        "target_name", F.when(F.col("accepted"), "accepted").otherwise("rejected").alias("kind"))]
     for s in specs:
-        pos_path = f"{root}/positions/{m.target_dir(s.target_name)}"
-        positions = (spark.read.schema("topic string, partition int, offset bigint, pos int, accepted boolean, "
-                                       "batch_id bigint").parquet(pos_path)
-                     .dropDuplicates(["topic", "partition", "offset", "pos"]))
         ch = (m.stored_changes(spark, root, s).withColumnRenamed(m.DELETED_COL, "is_deleted")
               .withColumnRenamed(m.ORDER_COL, "_order"))
         newest = newest_per_key(ch, list(s.key_columns), s.value_columns)
-        tag = F.lit(s.target_name).alias("target_name")
-        parts.append(positions.select(tag, F.when(F.col("accepted"), "accepted").otherwise("rejected").alias("kind")))
-        parts.append(newest.select(tag, F.when(F.col("is_deleted"), "deleted").otherwise("live").alias("kind")))
+        parts.append(newest.select(F.lit(s.target_name).alias("target_name"),
+                                   F.when(F.col("is_deleted"), "deleted").otherwise("live").alias("kind")))
     counts = reduce(DataFrame.unionByName, parts).groupBy("target_name").agg(
         *[F.count(F.when(F.col("kind") == k, 1)).alias(k) for k in ("accepted", "rejected", "live", "deleted")])
-    from tidemirror.spec import specs_dataframe
     return (specs_dataframe(spark, specs).select("target_name").join(counts, "target_name", "left")
             .select("target_name",
                     *[F.coalesce(k, F.lit(0)).cast("bigint").alias(a) for k, a in (
