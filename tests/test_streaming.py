@@ -169,3 +169,23 @@ def test_console_sink_reports_every_row(spark, capsys):
     out = console_debug_sink(spark, d)
     assert out.count() == spark.read.parquet(f"{d}/change_records.parquet").count()
     assert "Batch: 0" in capsys.readouterr().out
+
+
+def test_compaction_and_new_runs_keep_results(spark, tmp_dir):
+    items = _log(seed=21)
+    first, second = items[: len(items) // 2], items[len(items) // 2:]
+    out = f"{tmp_dir}/out"
+    src1 = _stage(spark, first, f"{tmp_dir}/one")
+    m.start_mirror(stream_records(spark, src1, max_files_per_trigger=1), [MEMBER], out,
+                   checkpoint=f"{tmp_dir}/ck1").awaitTermination()
+    assert m.compact_mirror(spark, out, MEMBER) == 1
+    assert sorted(map(tuple, m.published(spark, out, MEMBER).collect())) == _expected(spark, first)
+    # A second run on its own checkpoint starts at batch 0 again without touching the first run's output.
+    src2 = _stage(spark, second, f"{tmp_dir}/two")
+    m.start_mirror(stream_records(spark, src2, max_files_per_trigger=1), [MEMBER], out,
+                   checkpoint=f"{tmp_dir}/ck2").awaitTermination()
+    assert sorted(map(tuple, m.published(spark, out, MEMBER).collect())) == _expected(spark, items)
+    assert m.compact_mirror(spark, out, MEMBER) == 2
+    assert sorted(map(tuple, m.published(spark, out, MEMBER).collect())) == _expected(spark, items)
+    assert m.current_changes(spark, out, MEMBER).count() == len({r[0] for r in _expected(spark, items)}) + \
+        m.current_changes(spark, out, MEMBER).filter(m.DELETED_COL).count()

@@ -55,7 +55,7 @@ def summarize_mirror(spark: SparkSession, root: str, specs) -> DataFrame:
     parts = [m.stored_positions(spark, root).select(
         "target_name", F.when(F.col("accepted"), "accepted").otherwise("rejected").alias("kind"))]
     for s in specs:
-        ch = (m.stored_changes(spark, root, s).withColumnRenamed(m.DELETED_COL, "is_deleted")
+        ch = (m.current_changes(spark, root, s).withColumnRenamed(m.DELETED_COL, "is_deleted")
               .withColumnRenamed(m.ORDER_COL, "_order"))
         newest = newest_per_key(ch, list(s.key_columns), s.value_columns)
         parts.append(newest.select(F.lit(s.target_name).alias("target_name"),

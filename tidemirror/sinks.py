@@ -14,6 +14,13 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return path
 
 
+def ensure_database(spark: SparkSession, db: str) -> None:
+    """Create database ``db`` if missing, stored below the shared checkpoint root."""
+    from tidemirror.session import checkpoint_root
+    if not spark.catalog.databaseExists(db):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{checkpoint_root(spark)}/warehouse/{db}.db'")
+
+
 def publish_location(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Point catalog table ``name`` (``db.table``) at the Parquet folder ``path``.
 
@@ -22,7 +29,7 @@ def publish_location(spark: SparkSession, name: str, path: str) -> DataFrame:
     """
     db = name.split(".")[0] if "." in name else None
     if db:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+        ensure_database(spark, db)
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {name}")
