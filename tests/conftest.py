@@ -22,7 +22,9 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     from tidemirror.session import build_session
-    s = build_session("local[4]", shuffle_partitions=4)
+    derby_home = tempfile.mkdtemp(prefix="tidemirror-derby-")
+    s = build_session("local[4]", shuffle_partitions=4,
+                      spark__driver__extraJavaOptions=f"-Dderby.system.home={derby_home}")
     s.sparkContext.setLogLevel("ERROR")
     if not s.sparkContext.getCheckpointDir():
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemirror-test-"))

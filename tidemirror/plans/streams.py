@@ -133,7 +133,8 @@ def run_mirror(spark: SparkSession, specs, root: str, available_now: bool = True
             source = source.filter(F.lit(False))
     else:
         source = (spark.readStream.format("kafka")
-                  .options(**kafka_options(brokers, topics, args["offsets"], args["security"])).load())
+                  .options(**kafka_options(brokers, topics, args["offsets"], args["security"],
+                                           min_partitions=spark.sparkContext.defaultParallelism)).load())
     return m.start_mirror(source, chosen, root, available_now=available_now)
 
 

@@ -104,13 +104,15 @@ def parse_starting_offsets(start: str):
 
 
 def kafka_options(brokers: str, topics: str, starting_offsets: str = "earliest",
-                  security: str = "PLAINTEXT", **extra: str) -> dict[str, str]:
+                  security: str = "PLAINTEXT", min_partitions: int | None = None, **extra: str) -> dict[str, str]:
     """Options for ``readStream.format('kafka')``.
 
     Security settings pass through as ``kafka.*`` options (for SASL, the
     JAAS login, ``kafka.sasl.kerberos.service.name`` and so on), so every
     executor's consumer gets them.  No consumer group is set: progress lives
-    in the query's checkpoint.
+    in the query's checkpoint.  ``min_partitions`` lets Spark split large
+    offset ranges of a few topic partitions over more tasks, so parsing is
+    spread without a shuffle.
     """
     if not brokers:
         raise ValueError("brokers must not be empty")
@@ -120,8 +122,11 @@ def kafka_options(brokers: str, topics: str, starting_offsets: str = "earliest",
         raise ValueError(f"security must be one of {SECURITY_PROTOCOLS}, not {security!r}")
     opts = {"kafka.bootstrap.servers": brokers, "subscribe": topics,
             "startingOffsets": starting_offsets, "kafka.security.protocol": security}
+    if min_partitions:
+        opts["minPartitions"] = str(int(min_partitions))
     for k, v in extra.items():
-        opts[k if k.startswith("kafka.") or k in ("failOnDataLoss", "maxOffsetsPerTrigger") else f"kafka.{k}"] = v
+        opts[k if k.startswith("kafka.") or k in ("failOnDataLoss", "maxOffsetsPerTrigger", "minOffsetsPerTrigger")
+             else f"kafka.{k}"] = v
     return opts
 
 
