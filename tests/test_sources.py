@@ -79,3 +79,15 @@ def test_text_roundtrip_keeps_payload_bytes(spark, tmp_dir):
     lines.write.option("lineSep", "\n").text(f"{tmp_dir}/t")
     back = sorted(r["value"] for r in spark.read.option("lineSep", "\n").text(f"{tmp_dir}/t").collect())
     assert back == sorted(['{"a":"x"}\r', '{"b":"é"}', '{"b":"é"}'])
+
+
+def test_text_archive_stream(spark, tmp_dir):
+    import os
+    os.makedirs(f"{tmp_dir}/in")
+    with open(f"{tmp_dir}/in/a.txt", "w", newline="") as fh:
+        fh.write('{"x":1}\r\n{"y":2}\n')
+    from tidemirror.sources.archive import stream_text_archive
+    q = (stream_text_archive(spark, f"{tmp_dir}/in").writeStream.format("memory").queryName("text_lines")
+         .option("checkpointLocation", f"{tmp_dir}/ck").trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert sorted(r["value"] for r in spark.table("text_lines").collect()) == ['{"x":1}\r', '{"y":2}']

@@ -246,11 +246,17 @@ def member_history_rows(batch: DataFrame, spec) -> DataFrame:
                                                    "is_deleted", *spec.column_names)
 
 
-def append_change_history(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append every accepted member change to a history table, each position once."""
+def append_change_history(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                          table_name: str = "ods.member_history") -> DataFrame:
+    """Append every accepted member change to a warehouse history table, each position once.
+
+    The history is a Parquet table partitioned by batch, registered in the
+    catalog as ``table_name`` and read back through that name.
+    """
+    from tidemirror.sinks import publish_location
     spec = c.spec(spark, folder, c.MEMBER)
     root = new_run_dir(spark, "change-history")
     sink = PositionalAppend(lambda b: member_history_rows(b, spec), f"{root}/history", HISTORY_SCHEMA)
     _run(stream_table(spark, folder, max_files_per_trigger=max_files_per_trigger).writeStream.foreachBatch(sink)
          .option("checkpointLocation", f"{root}/checkpoint"))
-    return sink.read(spark)
+    return publish_location(spark, table_name, f"{root}/history").select(*sink.read(spark).columns)

@@ -30,9 +30,18 @@ def publish_location(spark: SparkSession, name: str, path: str) -> DataFrame:
     db = name.split(".")[0] if "." in name else None
     if db:
         ensure_database(spark, db)
-    if spark.catalog.tableExists(name):
+    exists = spark.catalog.tableExists(name)
+    partitioned = exists and any(c.isPartition for c in spark.catalog.listColumns(name))
+    if exists and not partitioned:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-        spark.sql(f"REFRESH TABLE {name}")
     else:
+        # A partitioned table's partition list would still name the old
+        # folders, so it is registered afresh (an external table: no files
+        # are removed).
+        if exists:
+            spark.sql(f"DROP TABLE {name}")
         spark.catalog.createTable(name, path=path, source="parquet")
+        if any(c.isPartition for c in spark.catalog.listColumns(name)):
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    spark.sql(f"REFRESH TABLE {name}")
     return spark.table(name)
