@@ -13,7 +13,7 @@ from tidemirror.operators.state import apply_changes, latest_state
 from tidemirror.plans import common as c
 from tidemirror.spec import TableSpec
 
-SAMPLE_SPEC = TableSpec("test.test_hive", "test", "test_canal", "test_canal", ("id",),
+SAMPLE_SPEC = TableSpec("test.people", "test", "people", "test.people", ("id",),
                         (("id", "INT"), ("name", "STRING"), ("create_date", "STRING"), ("modify_date", "STRING")),
                         (("id", "ID"), ("name", "NAME"), ("create_date", "CREATE_DATE"), ("modify_date", "MODIFY_DATE")),
                         10)
@@ -31,12 +31,12 @@ def test_sample_messages_give_five_rows(spark):
     c0, c1 = "2019-11-06 14:00:00", "2019-11-06 15:00:00"
     lines = []
     for i, n in enumerate(["a1", "b2", "c3", "d4", "e5", "f6"], start=1):
-        lines.append(msg("INSERT", "test_canal", member(i, n, c0, c0), database="test"))
+        lines.append(msg("INSERT", "people", member(i, n, c0, c0), database="test"))
     lines.append("")
     for i, n in [(4, "4d"), (5, "5e"), (6, "6f")]:
-        lines.append(msg("UPDATE", "test_canal", member(i, n, c1, c0), database="test"))
+        lines.append(msg("UPDATE", "people", member(i, n, c1, c0), database="test"))
     lines.append("")
-    lines.append(msg("DELETE", "test_canal", member(6, "6f", c1, c0), database="test"))
+    lines.append(msg("DELETE", "people", member(6, "6f", c1, c0), database="test"))
     got = current(spark, [(p, n) for n, p in enumerate(lines, start=1)], SAMPLE_SPEC)
     assert got == {1: ("a1", c0, c0), 2: ("b2", c0, c0), 3: ("c3", c0, c0), 4: ("4d", c0, c1), 5: ("5e", c0, c1)}
 

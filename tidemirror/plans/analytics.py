@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemirror.functions.order import record_order
 from tidemirror.operators.ordered import neighbor, offset_bucket, prefix_count, prefix_max, time_bucket
-from tidemirror.operators.typed import accepted, typed_rows
+from tidemirror.operators.typed import accepted
 from tidemirror.plans import common as c
 from tidemirror.plans.messages import all_typed
 from tidemirror.sources.records import read_records

@@ -14,8 +14,7 @@ from pyspark.sql.utils import StreamingQueryException
 from tidemirror.operators.envelope import decode_payloads
 from tidemirror.plans import common as c
 from tidemirror.session import new_run_dir
-from tidemirror.sources.records import (kafka_options, parse_starting_offsets, stream_records, stream_table,
-                                        subscribe)
+from tidemirror.sources.records import kafka_options, stream_records, stream_table, subscribe
 from tidemirror.streaming import mirror as m
 from tidemirror.streaming.jobs import PositionalAppend, WindowCounter
 from tidemirror.streaming.sinks import (JdbcMergeSink, ROW_CHANGE_SCHEMA, RowChangeWriter, member_change_rows,
