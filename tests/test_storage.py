@@ -52,3 +52,14 @@ def test_catalog_names_resolve_regardless_of_case(spark):
     n = spark.read.parquet(f"{d}/member_base.parquet").count()
     assert spark.sql("SELECT ID, Name FROM ODS.MEMBER").count() == n
     assert spark.table("ods.member_current").columns == ["id", "name", "create_date", "modify_date"]
+
+
+def test_column_mapping_inverse_gives_rows_back(spark):
+    from tidemirror.plans import common as c
+    from tidemirror.plans.state import latest_state_member
+    d = data_dir("sf0.001")
+    stored = tables.column_mapping_rename(spark, d)
+    assert stored.columns == ["ID", "NAME", "CREATE_DATE", "MODIFY_DATE"]
+    back = tables.rename(stored, c.spec(spark, d, c.MEMBER).stored_to_exposed())
+    assert back.columns == ["id", "name", "create_date", "modify_date"]
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, latest_state_member(spark, d).collect()))

@@ -61,3 +61,27 @@ def apply_changes(base: DataFrame, changes: DataFrame, keys: list[str], values:
     row = F.when(F.col("is_deleted").isNull(), F.col("_base")).otherwise(F.col("_new"))
     return (j.filter(F.col("is_deleted").isNull() | ~F.col("is_deleted"))
             .select(*keys, *[row[v].alias(v) for v in values]))
+
+
+def fold_targets(routed: DataFrame, specs) -> DataFrame:
+    """Newest accepted change per (target, key) of several targets in one aggregate.
+
+    ``routed`` comes from ``routed_rows(..., images=True)`` with an
+    ``_order`` column.  The result has ``target_name``, ``key_text`` and
+    ``_n`` (``is_deleted`` and one typed image struct per spec); tombstones
+    are kept.  The log is read, parsed and shuffled once for all targets.
+    """
+    from tidemirror.functions.order import newest
+    acc = routed.filter(F.col("reject_reason").isNull())
+    payload = F.struct((F.col("change_type") == "DELETE").alias("is_deleted"),
+                       *[F.col(f"_image_{i}") for i in range(len(specs))])
+    return acc.groupBy("target_name", "key_text").agg(newest("_order", payload).alias("_n"))
+
+
+def target_rows(folded: DataFrame, specs, target: str, deleted: bool = False) -> DataFrame:
+    """One target's rows of :func:`fold_targets`: live rows, or the deleted keys' last images."""
+    i = [s.target_name for s in specs].index(target)
+    img = F.col("_n")[f"_image_{i}"]
+    cond = F.col("_n")["is_deleted"] if deleted else ~F.col("_n")["is_deleted"]
+    return (folded.filter((F.col("target_name") == target) & cond)
+            .select(*[img[c].alias(c) for c in specs[i].column_names]))

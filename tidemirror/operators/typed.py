@@ -60,7 +60,8 @@ def typed_rows(rows: DataFrame, spec: TableSpec, keep: list[str] | None = None,
 
 
 def routed_rows(rows: DataFrame, specs: list[TableSpec], keep: list[str] | None = None,
-                shared: dict[str, str] | None = None, keep_unrouted: bool = False) -> DataFrame:
+                shared: dict[str, str] | None = None, keep_unrouted: bool = False,
+                images: bool = False) -> DataFrame:
     """Row images of every spec in one pass: target, reject reason and typed key.
 
     Each row image is routed to the spec naming its source (rows of other
@@ -71,6 +72,8 @@ def routed_rows(rows: DataFrame, specs: list[TableSpec], keep: list[str] | None
     maps output names to a column every spec declares (such as
     ``modify_date``), converted per spec and cast to the given type.
     With ``keep_unrouted`` rows of other sources stay, with null target.
+    With ``images`` each spec also gets a struct column ``_image_<i>`` (``i``
+    its place in ``specs``) with its typed columns, null on other rows.
     """
     target = F.lit(None).cast("string")
     for s in reversed(specs):
@@ -81,7 +84,8 @@ def routed_rows(rows: DataFrame, specs: list[TableSpec], keep: list[str] | None
         routed = routed.filter(F.col("target_name").isNotNull())
     reason, key = F.lit(None).cast("string"), F.lit(None).cast("string")
     shared_cols = {name: F.lit(None).cast(typ) for name, typ in (shared or {}).items()}
-    for s in reversed(specs):
+    image_cols = {}
+    for i, s in reversed(list(enumerate(specs))):
         converted, r = typed_columns(s)
         here = F.col("target_name") == F.lit(s.target_name)
         reason = F.when(here, r).otherwise(reason)
@@ -90,12 +94,16 @@ def routed_rows(rows: DataFrame, specs: list[TableSpec], keep: list[str] | None
         for name, typ in (shared or {}).items():
             if name in converted:
                 shared_cols[name] = F.when(here, converted[name].cast(typ)).otherwise(shared_cols[name])
+        if images:
+            image_cols[f"_image_{i}"] = F.when(here, F.struct(*[converted[n].cast(spark_type(t)).alias(n)
+                                                               for n, t in s.columns]))
     extra = [c for c in (keep or []) if c not in ROW_POSITION + ["change_type", "target_name"]]
     staged = evaluate_once(routed, ["target_name", *ROW_POSITION, "change_type", *extra],
-                           reject_reason=reason, _key=key, **shared_cols)
+                           reject_reason=reason, _key=key, **shared_cols, **image_cols)
     return staged.select("target_name", *ROW_POSITION, "change_type", *extra, "reject_reason",
                          F.when(F.col("reject_reason").isNull(), F.col("_key")).alias("key_text"),
-                         *[F.when(F.col("reject_reason").isNull(), F.col(n)).alias(n) for n in (shared or {})])
+                         *[F.when(F.col("reject_reason").isNull(), F.col(n)).alias(n)
+                           for n in [*(shared or {}), *image_cols]])
 
 
 def accepted(typed: DataFrame) -> DataFrame:

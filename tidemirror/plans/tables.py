@@ -161,24 +161,44 @@ def lookup_member_by_id(spark: SparkSession, folder: str,
     return latest_state_member(spark, folder).filter(F.col("id").isin(sorted(wanted)))
 
 
+def _members_and_orders(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Replayed members and current orders, both folded from one pass over the records.
+
+    The fold (one row per target and key) is checkpointed to the shared
+    checkpoint folder, so both targets read it instead of parsing the log
+    again; it is far smaller than the log.
+    """
+    from tidemirror.operators.state import fold_targets, target_rows
+    from tidemirror.operators.typed import routed_rows
+    specs = [c.spec(spark, folder, c.MEMBER), c.spec(spark, folder, c.ORDER_HEAD)]
+    routed = (routed_rows(c.row_images(read_records(spark, folder)), specs, images=True)
+              .withColumn("_order", record_order()))
+    folded = fold_targets(routed, specs).checkpoint()
+    live = target_rows(folded, specs, c.MEMBER)
+    gone = target_rows(folded, specs, c.MEMBER, deleted=True).select("id")
+    base = member_base(spark, folder)
+    members = base.join(live.select("id").unionByName(gone), "id", "left_anti").unionByName(live)
+    return members, target_rows(folded, specs, c.ORDER_HEAD)
+
+
 def orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Current orders whose member is null or not a current member."""
-    orders = latest_state_of(spark, folder, c.ORDER_HEAD)
-    members = full_replay_member(spark, folder).select(F.col("id").alias("member_id"))
-    return orders.join(members, "member_id", "left_anti").select("id", "member_id", "status", "amount")
+    members, orders = _members_and_orders(spark, folder)
+    return (orders.join(members.select(F.col("id").alias("member_id")), "member_id", "left_anti")
+            .select("id", "member_id", "status", "amount"))
 
 
 def member_order_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per current member: number of current orders and their exact total amount.
 
     Orders are aggregated per member before the join, so the join is one
-    row per member on both sides whatever the skew of orders.
+    row per member on both sides whatever the skew of orders.  Members and
+    orders are folded from a single pass over the records.
     """
-    orders = (latest_state_of(spark, folder, c.ORDER_HEAD)
-              .groupBy(F.col("member_id").alias("id"))
-              .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_total")))
-    members = full_replay_member(spark, folder).select("id", "name")
-    return (members.join(orders, "id", "left")
+    members, orders = _members_and_orders(spark, folder)
+    per_member = (orders.groupBy(F.col("member_id").alias("id"))
+                  .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_total")))
+    return (members.select("id", "name").join(per_member, "id", "left")
             .select("id", "name", F.coalesce("_n", F.lit(0)).cast("bigint").alias("n_orders"),
                     F.coalesce("_total", F.lit(0)).cast("decimal(38,9)").alias("total_amount")))
 
