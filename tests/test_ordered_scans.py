@@ -73,3 +73,21 @@ def test_window_partitions_split_a_hot_group(spark):
     _, df = _data(spark)
     plan = prefix_max(df, ["g"], ["o"], offset_bucket("o", 16), "v", "pm")._jdf.queryExecution().executedPlan().toString()
     assert "_bucket" in plan
+
+
+def test_combined_scan_matches_separate_scans(spark):
+    from tidemirror.operators.ordered import ordered_scan
+    rows, df = _data(spark, seed=9)
+    both = ordered_scan(df, ["g"], ["o"], offset_bucket("o", 16), prev=("p", ["o"]), next=("n", ["o"]),
+                        max_before=[("v", "pm", False)], count_upto=[(F.col("flag"), "c")]).collect()
+    got = {(r["g"], r["o"]): (r["p"]["o"] if r["p"] else None, r["n"]["o"] if r["n"] else None, r["pm"], r["c"])
+           for r in both}
+    want = {}
+    for g, rs in _brute(rows).items():
+        best, n = None, 0
+        for i, r in enumerate(rs):
+            n += 1 if r[3] else 0
+            want[(g, r[1])] = (rs[i - 1][1] if i else None, rs[i + 1][1] if i + 1 < len(rs) else None, best, n)
+            if r[2] is not None:
+                best = r[2] if best is None else max(best, r[2])
+    assert got == want

@@ -32,35 +32,73 @@ def _ordering(order: list[str]) -> list[Column]:
     return [F.col(c) for c in order]
 
 
+def ordered_scan(df: DataFrame, group: list[str], order: list[str], bucket: Column, *,
+                 prev: tuple[str, list[str]] | None = None, next: tuple[str, list[str]] | None = None,
+                 max_before: list[tuple[str, str, bool]] | None = None,
+                 count_upto: list[tuple[Column, str]] | None = None) -> DataFrame:
+    """Several ordered scans of each group in one pass.
+
+    * ``prev=(out, values)`` / ``next=(out, values)``: struct ``out`` with the
+      previous / next row's ``values`` (null at the group's edge).
+    * ``max_before=[(value, out, inclusive)]``: max of ``value`` over the
+      group's earlier rows (and this row, if ``inclusive``).
+    * ``count_upto=[(flag, out)]``: number of rows up to this one where
+      ``flag`` is true.
+
+    All of them share one window over (group, bucket), one summary per
+    (group, bucket), one window over each group's summaries and one join.
+    """
+    b = "_bucket"
+    d = df.withColumn(b, bucket)
+    w = Window.partitionBy(*group, b).orderBy(*_ordering(order))
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    inner, aggs, across, finish = [], [], [], []
+    ws = Window.partitionBy(*group).orderBy(b)
+    ws_before = ws.rowsBetween(Window.unboundedPreceding, -1)
+    if prev:
+        out, values = prev
+        inner.append(F.lag(F.struct(*[F.col(v) for v in values])).over(w).alias(f"_in_{out}"))
+        aggs.append(F.max(F.struct(*_ordering(order), F.struct(*[F.col(v) for v in values]).alias("_v")))["_v"]
+                    .alias(f"_edge_{out}"))
+        across.append(F.lag(f"_edge_{out}").over(ws).alias(f"_across_{out}"))
+        finish.append(F.coalesce(f"_in_{out}", f"_across_{out}").alias(out))
+    if next:
+        out, values = next
+        inner.append(F.lead(F.struct(*[F.col(v) for v in values])).over(w).alias(f"_in_{out}"))
+        aggs.append(F.min(F.struct(*_ordering(order), F.struct(*[F.col(v) for v in values]).alias("_v")))["_v"]
+                    .alias(f"_edge_{out}"))
+        across.append(F.lead(f"_edge_{out}").over(ws).alias(f"_across_{out}"))
+        finish.append(F.coalesce(f"_in_{out}", f"_across_{out}").alias(out))
+    for value, out, inclusive in (max_before or []):
+        inner.append(F.max(value).over(upto if inclusive else before).alias(f"_in_{out}"))
+        aggs.append(F.max(value).alias(f"_edge_{out}"))
+        across.append(F.max(f"_edge_{out}").over(ws_before).alias(f"_across_{out}"))
+        finish.append(F.greatest(f"_in_{out}", f"_across_{out}").alias(out))
+    for flag, out in (count_upto or []):
+        one = F.when(flag, 1).otherwise(0)
+        inner.append(F.sum(one).over(upto).alias(f"_in_{out}"))
+        aggs.append(F.sum(one).alias(f"_edge_{out}"))
+        across.append(F.coalesce(F.sum(f"_edge_{out}").over(ws_before), F.lit(0)).alias(f"_across_{out}"))
+        finish.append((F.col(f"_in_{out}") + F.col(f"_across_{out}")).cast("bigint").alias(out))
+    d = d.select("*", *inner)
+    s = d.groupBy(*group, b).agg(*aggs)
+    s = s.select(*group, b, *across)
+    j = d.join(s, [*group, b], "left")
+    helper = [c for c in j.columns if c.startswith("_in_") or c.startswith("_across_")]
+    return j.select(*[c for c in j.columns if c not in helper and c != b], *finish)
+
+
 def prefix_max(df: DataFrame, group: list[str], order: list[str], bucket: Column, value: str,
                out: str, inclusive: bool = False) -> DataFrame:
     """Add ``out``: the max of ``value`` over the group's earlier rows (or up to this row)."""
-    b = "_bucket"
-    d = df.withColumn(b, bucket)
-    upper = Window.currentRow if inclusive else -1
-    w = Window.partitionBy(*group, b).orderBy(*_ordering(order)).rowsBetween(Window.unboundedPreceding, upper)
-    d = d.withColumn("_in_bucket", F.max(value).over(w))
-    s = d.groupBy(*group, b).agg(F.max(value).alias("_bmax"))
-    ws = Window.partitionBy(*group).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    s = s.withColumn("_before", F.max("_bmax").over(ws)).drop("_bmax")
-    return (d.join(s, [*group, b], "left")
-            .withColumn(out, F.greatest("_in_bucket", "_before"))
-            .drop("_in_bucket", "_before", b))
+    return ordered_scan(df, group, order, bucket, max_before=[(value, out, inclusive)])
 
 
 def prefix_count(df: DataFrame, group: list[str], order: list[str], bucket: Column, flag: Column,
                  out: str) -> DataFrame:
     """Add ``out``: how many of the group's rows up to this one have ``flag`` true."""
-    b = "_bucket"
-    d = df.withColumn(b, bucket).withColumn("_flag", F.when(flag, 1).otherwise(0))
-    w = Window.partitionBy(*group, b).orderBy(*_ordering(order)).rowsBetween(Window.unboundedPreceding, 0)
-    d = d.withColumn("_in_bucket", F.sum("_flag").over(w))
-    s = d.groupBy(*group, b).agg(F.sum("_flag").alias("_bsum"))
-    ws = Window.partitionBy(*group).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    s = s.withColumn("_before", F.coalesce(F.sum("_bsum").over(ws), F.lit(0))).drop("_bsum")
-    return (d.join(s, [*group, b], "left")
-            .withColumn(out, (F.col("_in_bucket") + F.col("_before")).cast("bigint"))
-            .drop("_in_bucket", "_before", "_flag", b))
+    return ordered_scan(df, group, order, bucket, count_upto=[(flag, out)])
 
 
 def neighbor(df: DataFrame, group: list[str], order: list[str], bucket: Column, values: list[str],
@@ -71,16 +109,5 @@ def neighbor(df: DataFrame, group: list[str], order: list[str], bucket: Column,
     """
     if direction not in ("prev", "next"):
         raise ValueError("direction must be 'prev' or 'next'")
-    b = "_bucket"
-    d = df.withColumn(b, bucket)
-    packed = F.struct(*[F.col(v) for v in values])
-    w = Window.partitionBy(*group, b).orderBy(*_ordering(order))
-    near = F.lag(packed).over(w) if direction == "prev" else F.lead(packed).over(w)
-    d = d.withColumn("_in_bucket", near)
-    edge = F.struct(*[F.col(c) for c in order], packed.alias("_v"))
-    s = d.groupBy(*group, b).agg((F.max(edge) if direction == "prev" else F.min(edge))["_v"].alias("_edge"))
-    ws = Window.partitionBy(*group).orderBy(b)
-    s = s.withColumn("_across", (F.lag if direction == "prev" else F.lead)("_edge").over(ws)).drop("_edge")
-    return (d.join(s, [*group, b], "left")
-            .withColumn(out, F.coalesce("_in_bucket", "_across"))
-            .drop("_in_bucket", "_across", b))
+    spec = {direction: (out, values)}
+    return ordered_scan(df, group, order, bucket, **spec)

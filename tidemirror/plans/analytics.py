@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemirror.functions.order import record_order
-from tidemirror.operators.ordered import neighbor, offset_bucket, prefix_count, prefix_max, time_bucket
+from tidemirror.operators.ordered import neighbor, offset_bucket, ordered_scan, prefix_max, time_bucket
 from tidemirror.operators.typed import accepted
 from tidemirror.plans import common as c
 from tidemirror.plans.messages import all_typed
@@ -112,8 +112,8 @@ def scd2_member_history(spark: SparkSession, folder: str, bucket_width: int = 1
     values = spec.value_columns
     bucket = offset_bucket("offset", bucket_width)
     m = member_rows(spark, folder).select("id", *ORDER, "is_deleted", *values)
-    m = neighbor(m, ["id"], ORDER, bucket, ["offset", "pos"], "_next", direction="next")
-    m = prefix_count(m, ["id"], ORDER, bucket, ~F.col("is_deleted"), "_versions")
+    m = ordered_scan(m, ["id"], ORDER, bucket, next=("_next", ["offset", "pos"]),
+                     count_upto=[(~F.col("is_deleted"), "_versions")])
     return (m.filter(~F.col("is_deleted"))
             .select("id", F.col("_versions").cast("int").alias("version_no"), *values,
                     F.col("offset").alias("from_offset"), F.col("pos").alias("from_pos"),
