@@ -41,3 +41,15 @@ def newest(order: str | Column, payload: Column) -> Column:
     """
     o = F.col(order) if isinstance(order, str) else order
     return F.max(F.struct(o.alias("o"), payload.alias("p")))["p"]
+
+
+def utc_hour(ts: str | Column) -> Column:
+    """The start of the UTC hour holding ``ts``, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_seconds(F.floor(F.unix_seconds(c) / F.lit(3600)) * F.lit(3600))
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of ``ts``, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / F.lit(86400)).cast("int"))

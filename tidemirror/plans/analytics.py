@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemirror.functions.order import record_order
+from tidemirror.functions.order import record_order, utc_date, utc_hour
 from tidemirror.operators.ordered import neighbor, offset_bucket, ordered_scan, prefix_max, time_bucket
 from tidemirror.operators.typed import accepted
 from tidemirror.plans import common as c
@@ -29,14 +29,14 @@ def _accepted_all(spark: SparkSession, folder: str, keep=None, with_keys=False)
 def change_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted change rows per target, hour (UTC) and change type."""
     t = _accepted_all(spark, folder, keep=["timestamp"])
-    return (t.groupBy("target_name", F.date_trunc("hour", "timestamp").alias("hour_start"), "change_type")
+    return (t.groupBy("target_name", utc_hour("timestamp").alias("hour_start"), "change_type")
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
 def distinct_keys_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct keys changed, and accepted rows, per target and UTC day."""
     t = _accepted_all(spark, folder, keep=["timestamp"], with_keys=True)
-    return (t.groupBy("target_name", F.to_date("timestamp").alias("day"))
+    return (t.groupBy("target_name", utc_date("timestamp").alias("day"))
             .agg(F.count_distinct("key_text").alias("keys"), F.count(F.lit(1)).alias("changes")))
 
 
@@ -47,7 +47,7 @@ def distinct_keys_per_day_approx(spark: SparkSession, folder: str, rsd: float =
     the whole job is one map-side-combined aggregate.
     """
     t = all_typed(spark, folder, keep=["timestamp"], with_keys=True).filter(F.col("reject_reason").isNull())
-    return (t.groupBy("target_name", F.to_date("timestamp").alias("day"))
+    return (t.groupBy("target_name", utc_date("timestamp").alias("day"))
             .agg(F.approx_count_distinct("key_text", rsd).alias("approx_keys")))
 
 
@@ -220,7 +220,7 @@ def reject_rate_hourly(spark: SparkSession, folder: str) -> DataFrame:
                        F.max(F.col("_msg_reason").isNotNull().cast("int")).alias("_bad_msg"),
                        F.count_distinct(F.when(F.col("reject_reason").isNotNull() & F.col("_msg_reason").isNull(),
                                                F.col("pos"))).alias("_bad_rows")))
-    return (per_record.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour_start"))
+    return (per_record.groupBy("topic", utc_hour("timestamp").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("records"), F.sum("_bad_msg").cast("bigint").alias("rejected_messages"),
                  F.sum("_bad_rows").cast("bigint").alias("rejected_rows"),
                  (F.sum(((F.col("_bad_msg") > 0) | (F.col("_bad_rows") > 0)).cast("int"))
