@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tests.builders import records
@@ -91,3 +93,26 @@ def test_text_archive_stream(spark, tmp_dir):
          .option("checkpointLocation", f"{tmp_dir}/ck").trigger(availableNow=True).start())
     q.awaitTermination()
     assert sorted(r["value"] for r in spark.table("text_lines").collect()) == ['{"x":1}\r', '{"y":2}']
+
+
+def test_command_line_mirrors_archived_records(spark, tmp_dir):
+    import glob
+    import shutil
+    from tests.builders import MEMBER, member, msg
+    from tidemirror.__main__ import main
+    from tidemirror.spec import specs_dataframe
+    from tidemirror.streaming.mirror import published
+    conf = f"{tmp_dir}/conf"
+    specs_dataframe(spark, [MEMBER]).write.parquet(f"{conf}/table_specs.parquet")
+    records(spark, [(msg("INSERT", "member", member(1, "a")), 0), (msg("UPDATE", "member", member(1, "b")), 1),
+                    (msg("INSERT", "member", member(2, "c")), 2)]).coalesce(1).write.parquet(f"{tmp_dir}/staged")
+    os.makedirs(f"{tmp_dir}/incoming")
+    for f in glob.glob(f"{tmp_dir}/staged/*.parquet"):
+        shutil.copy(f, f"{tmp_dir}/incoming/")
+    assert main(["--brokers", f"file:{tmp_dir}/incoming", "--topics", "ods.shop", "--offsets", "earliest",
+                 "--security", "PLAINTEXT", "--specs", conf, "--root", f"{tmp_dir}/out", "--available-now"]) == 0
+    assert sorted((r["id"], r["name"]) for r in published(spark, f"{tmp_dir}/out", MEMBER).collect()) == [
+        (1, "b"), (2, "c")]
+    with pytest.raises(SystemExit):
+        main(["--brokers", "x", "--topics", "t", "--offsets", "none", "--security", "PLAINTEXT",
+              "--specs", conf, "--root", tmp_dir])

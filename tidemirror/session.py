@@ -7,15 +7,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "tidemirror",
+def build_session(master: str | None = None, app_name: str = "tidemirror",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """Create or reuse a session with the settings the mirror relies on.
 
     Times are UTC throughout, adaptive execution re-plans joins and shuffle
     sizes at run time, and skewed joins are split.  Pass more settings as
-    keyword arguments with dots replaced by double underscores.
+    keyword arguments with dots replaced by double underscores.  Without
+    ``master`` the cluster manager given at submit time is used (local mode
+    when there is none).
     """
-    builder = (SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder
+    if master:
+        builder = builder.master(master)
+    builder = (builder.appName(app_name)
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
