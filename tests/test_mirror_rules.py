@@ -42,6 +42,7 @@ def test_sample_messages_give_five_rows(spark):
 
 
 def test_envelope_reject_reasons(spark):
+    # Made-up payloads for the test: blanks, junk bytes, truncated JSON and bad envelopes.
     items = [
         (None, 1), ("   \n", 2), ("", 3),
         ("\x00\x01 junk", 4), ('{"type":"INSERT","database":"shop","table":"member","data":[{"id":1', 5),
@@ -68,6 +69,7 @@ def test_envelope_reject_reasons(spark):
 
 
 def test_typed_member_conversions(spark):
+    # Made-up row images for the test, with keys and values that don't convert.
     items = [
         (msg("INSERT", "member", {"id": "7", "name": " Anné ", "create_date": None}), 1),
         (msg("INSERT", "member", {"id": 8, "name": 12, "extra": True, "modify_date": "m"}), 2),
@@ -89,6 +91,7 @@ def test_typed_member_conversions(spark):
 
 
 def test_exact_decimals_and_bad_values(spark):
+    # Made-up order images for the test.
     big = "12345678901234567890.123456789"
     items = [
         ('{"type":"INSERT","database":"shop","table":"order_head","data":[{"id":1,"amount":' + big + '}]}', 1),
