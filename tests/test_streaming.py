@@ -124,6 +124,7 @@ def test_row_writer_hooks_and_fold(spark, tmp_dir):
     written = spark.read.schema(ROW_CHANGE_SCHEMA).json(f"{out}/*.jsonl").withColumn("_order", record_order())
     assert sorted(map(tuple, latest_state(written, ["id"], MEMBER.value_columns).collect())) == _expected(spark, items)
     assert not [f for f in os.listdir(out) if f.endswith(".tmp")]
+    assert all(f.startswith("part-") for f in os.listdir(out))
 
 
 def test_row_writer_removes_its_partial_file_on_error(tmp_dir):

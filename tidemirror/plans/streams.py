@@ -180,7 +180,7 @@ def jdbc_mirror_member(spark: SparkSession, folder: str, url: str | None = None)
 def foreach_row_writer(spark: SparkSession, folder: str) -> DataFrame:
     """A per-row writer with open/process/close hooks keeps ods.member current; its table."""
     spec = c.spec(spark, folder, c.MEMBER)
-    root = new_run_dir(spark, "foreach-writer").replace("file:", "")
+    root = new_run_dir(spark, "foreach-writer")
     rows = member_change_rows(stream_table(spark, folder), spec)
     _run(rows.writeStream.foreach(RowChangeWriter(f"{root}/rows")).option("checkpointLocation", f"{root}/checkpoint"))
     from tidemirror.functions.order import record_order
