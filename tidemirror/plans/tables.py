@@ -82,17 +82,28 @@ def compact_changes(ch: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def compact_change_table(spark: SparkSession, folder: str, table_name: str = "ods.member_changes") -> DataFrame:
-    """Rewrite the member change log to one newest change per id (tombstones kept).
+    """Rewrite the stored member change table to one newest change per id, tombstones kept.
 
-    The compacted rows go to a new folder below the checkpoint root and the
-    published table name is repointed to it; the result is read back
-    through that name.
+    The records are applied by the mirror's batch writer, which stores each
+    batch's newest change per key; the stored table is then compacted into
+    a new version folder and the published name is repointed to it.  The
+    result is read back through that name with the log position of each
+    row's change.
     """
     from tidemirror.session import new_run_dir
-    from tidemirror.sinks import publish_location, write_parquet
-    spec, ch = _member_changes(spark, folder)
-    path = write_parquet(compact_changes(ch, spec), new_run_dir(spark, "member-compacted"))
-    return publish_location(spark, table_name, path)
+    from tidemirror.sinks import publish_location
+    from tidemirror.streaming import mirror as m
+    spec = c.spec(spark, folder, c.MEMBER)
+    root = new_run_dir(spark, "member-change-table")
+    m.MirrorBatchWriter([spec], root)(read_records(spark, folder), 0)
+    k = m.compact_mirror(spark, root, spec)
+    if k is None:
+        return compact_changes(spark.createDataFrame([], "id int"), spec).limit(0)
+    stored = publish_location(spark, table_name, m.compacted_rows_path(root, spec, k))
+    o = F.col(m.ORDER_COL)
+    return stored.select(*spec.column_names, F.col(m.DELETED_COL).alias("is_deleted"),
+                         o["topic"].alias("src_topic"), o["partition"].alias("src_partition"),
+                         o["offset"].alias("src_offset"), o["pos"].alias("src_pos"))
 
 
 def state_as_of_time(spark: SparkSession, folder: str, as_of: str = "2026-03-05 12:00:00") -> DataFrame:
