@@ -38,6 +38,23 @@ def stream_mirror_member(spark: SparkSession, folder: str, max_files_per_trigger
     return m.publish_view(spark, root, spec)
 
 
+def full_replay_member(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the whole ods.shop topic from the earliest offset into the existing ods.member table.
+
+    The existing rows (member_base, under exposed names) seed the mirror;
+    a new checkpoint discards earlier progress, so the stream starts from
+    the earliest record.  Newest change per id decides, a DELETE removes
+    even a base row, and ids no change touches keep their base row.
+    """
+    from tidemirror.plans.tables import member_base
+    spec = c.spec(spark, folder, c.MEMBER)
+    root = new_run_dir(spark, "full-replay-member")
+    m.seed_mirror(spark, root, spec, member_base(spark, folder))
+    records = subscribe(stream_table(spark, folder), spec.topic)
+    m.start_mirror(records, [spec], root, checkpoint=new_run_dir(spark, "full-replay-checkpoint")).awaitTermination()
+    return m.published(spark, root, spec)
+
+
 def stream_mirror_all_tables(spark: SparkSession, folder: str) -> DataFrame:
     """One stream over all topics feeding every spec; per target: accepted, rejected, live, deleted."""
     specs = c.specs(spark, folder)
