@@ -20,16 +20,32 @@ def for_spec(rows: DataFrame, spec: TableSpec) -> DataFrame:
                        & (F.col("table") == F.lit(spec.source_table)))
 
 
+def field_col(name: str) -> F.Column:
+    """The column holding field ``name`` of the row image after :func:`extract_fields`."""
+    return F.col(f"`_v_{name}`")
+
+
+def extract_fields(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Look each named field up in the row image once, into its own column.
+
+    Conversions refer to a field's value several times; reading it from a
+    column instead of searching the field map each time makes typing
+    several times faster.  ``_row`` is replaced by the field columns.
+    """
+    keep = [c for c in rows.columns if c != "_row"]
+    return evaluate_once(rows, keep, **{f"_v_{n}": F.col("_row")[n] for n in dict.fromkeys(names)})
+
+
 def typed_columns(spec: TableSpec) -> tuple[dict, F.Column]:
-    """Converted value per column and the reject reason, as expressions on ``_row``."""
+    """Converted value per column and the reject reason, over :func:`extract_fields` columns."""
     converted, failed = {}, {}
     for name, typ in spec.columns:
-        v = F.col("_row")[name]
+        v = field_col(name)
         value = convert_value(v, typ)
         converted[name] = value
         failed[name] = (field_state(v) == "present") & value.isNull()
     key_bad = reduce(lambda a, b: a | b,
-                     [F.col("_row")[k].isNull() | F.is_variant_null(F.col("_row")[k]) | failed[k]
+                     [field_col(k).isNull() | F.is_variant_null(field_col(k)) | failed[k]
                       for k in spec.key_columns])
     values = [failed[n] for n in spec.value_columns]
     value_bad = reduce(lambda a, b: a | b, values) if values else F.lit(False)
@@ -48,7 +64,7 @@ def typed_rows(rows: DataFrame, spec: TableSpec, keep: list[str] | None = None,
     row position and change type) are carried along.  With ``route=False``
     the rows are taken as they are, without selecting the spec's source.
     """
-    mine = for_spec(rows, spec) if route else rows
+    mine = extract_fields(for_spec(rows, spec) if route else rows, spec.column_names)
     converted, reason = typed_columns(spec)
     extra = [c for c in (keep or []) if c not in ROW_POSITION + ["change_type"]]
     staged = evaluate_once(mine, ROW_POSITION + ["change_type"] + extra,
@@ -82,6 +98,7 @@ def routed_rows(rows: DataFrame, specs: list[TableSpec], keep: list[str] | None
     routed = rows.withColumn("target_name", target)
     if not keep_unrouted:
         routed = routed.filter(F.col("target_name").isNotNull())
+    routed = extract_fields(routed, [n for s in specs for n in s.column_names])
     reason, key = F.lit(None).cast("string"), F.lit(None).cast("string")
     shared_cols = {name: F.lit(None).cast(typ) for name, typ in (shared or {}).items()}
     image_cols = {}
