@@ -5,6 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def read_or_empty(spark: SparkSession, schema: str, path: str) -> DataFrame:
+    """Parquet files under ``path`` with ``schema``, or no rows when nothing was written there yet."""
+    from pyspark.errors import AnalysisException
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` to a new folder ``path`` (overwriting only that folder)."""
     w = df.write.mode("overwrite")
