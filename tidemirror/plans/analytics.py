@@ -225,3 +225,21 @@ def reject_rate_hourly(spark: SparkSession, folder: str) -> DataFrame:
                  F.sum("_bad_rows").cast("bigint").alias("rejected_rows"),
                  (F.sum(((F.col("_bad_msg") > 0) | (F.col("_bad_rows") > 0)).cast("int"))
                   / F.count(F.lit(1))).cast("double").alias("reject_share")))
+
+
+def key_change_rate_topk(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Per target and UTC day, the ``k`` keys with the most accepted changes.
+
+    Finds hot rows before they skew keyed state.  Changes are counted per
+    (target, day, key) with a map-side-combined aggregate; the per-day
+    ranking is a window limited to ``k`` rows, which Spark also applies
+    before the shuffle, so no day's keys are gathered in one task.  Ties go
+    to the smaller key text.
+    """
+    from pyspark.sql import Window
+    t = _accepted_all(spark, folder, keep=["timestamp"], with_keys=True)
+    counts = (t.groupBy("target_name", utc_date("timestamp").alias("day"), "key_text")
+              .agg(F.count(F.lit(1)).alias("changes")))
+    w = Window.partitionBy("target_name", "day").orderBy(F.desc("changes"), F.asc("key_text"))
+    return (counts.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+            .select("target_name", "day", "rank", "key_text", "changes"))

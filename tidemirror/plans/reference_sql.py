@@ -664,3 +664,12 @@ ORACLES.update({
     "reject_rate_hourly": REJECT_RATE_HOURLY,
     "lookup_salted_member": LOOKUP_MEMBER_BY_ID.replace("(10, 1000, 1001, 2147483647)", "(10, 1000, 1001, 2147483647)"),
 })
+
+KEY_CHANGE_RATE_TOPK = _ALL + "," + _ACCEPTED_ALL + """,
+c AS (SELECT target_name, CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, key_text, count(*) AS changes
+      FROM acc GROUP BY ALL)
+SELECT target_name, day, CAST(rank AS INTEGER) AS rank, key_text, changes FROM (
+  SELECT *, row_number() OVER (PARTITION BY target_name, day ORDER BY changes DESC, key_text) AS rank FROM c)
+WHERE rank <= 10"""
+
+ORACLES["key_change_rate_topk"] = KEY_CHANGE_RATE_TOPK
