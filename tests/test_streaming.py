@@ -167,8 +167,11 @@ def test_console_sink_reports_every_row(spark, capsys):
     from tests.conftest import data_dir
     d = data_dir("sf0.001")
     out = console_debug_sink(spark, d)
-    assert out.count() == spark.read.parquet(f"{d}/change_records.parquet").count()
-    assert "Batch: 0" in capsys.readouterr().out
+    n = spark.read.parquet(f"{d}/change_records.parquet").count()
+    assert out.count() == n
+    printed = capsys.readouterr().out
+    assert "Batch: 0" in printed
+    assert printed.count("\n|ods.") == n          # one printed line per record
 
 
 def test_compaction_and_new_runs_keep_results(spark, tmp_dir):

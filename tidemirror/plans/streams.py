@@ -206,19 +206,22 @@ def foreach_row_writer(spark: SparkSession, folder: str) -> DataFrame:
     return latest_state(written, ["id"], spec.value_columns)
 
 
-def console_debug_sink(spark: SparkSession, folder: str, num_rows: int = 20) -> DataFrame:
+def console_debug_sink(spark: SparkSession, folder: str, num_rows: int | None = None) -> DataFrame:
     """Print every micro-batch of payload text; return the rows printed over the run.
 
-    Each batch is printed like the console sink (the first ``num_rows``
-    rows) and also kept in the run folder, so the whole run can be read
-    back.  Nothing is parsed or filtered.
+    Each batch is printed whole (or its first ``num_rows`` rows, like
+    Spark's console sink) and also kept in the run folder, so the whole run
+    can be read back.  Nothing is parsed or filtered.
     """
     root = new_run_dir(spark, "console")
 
     def show_and_keep(batch: DataFrame, batch_id: int) -> None:
-        text = decode_payloads(batch).select("topic", "partition", "offset", "payload")
-        print_batch(text, batch_id, num_rows)
-        text.write.mode("overwrite").parquet(f"{root}/printed/batch_id={batch_id}")
+        text = decode_payloads(batch).select("topic", "partition", "offset", "payload").persist()
+        try:
+            print_batch(text, batch_id, num_rows)
+            text.write.mode("overwrite").parquet(f"{root}/printed/batch_id={batch_id}")
+        finally:
+            text.unpersist()
     _run(stream_table(spark, folder).writeStream.foreachBatch(show_and_keep)
          .option("checkpointLocation", f"{root}/checkpoint"))
     return (spark.read.schema("topic string, partition int, offset bigint, payload string, batch_id bigint")
