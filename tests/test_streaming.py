@@ -192,3 +192,16 @@ def test_compaction_and_new_runs_keep_results(spark, tmp_dir):
     assert sorted(map(tuple, m.published(spark, out, MEMBER).collect())) == _expected(spark, items)
     assert m.current_changes(spark, out, MEMBER).count() == len({r[0] for r in _expected(spark, items)}) + \
         m.current_changes(spark, out, MEMBER).filter(m.DELETED_COL).count()
+
+
+def test_batches_with_nothing_valid_only_quarantine(spark, tmp_dir):
+    out = f"{tmp_dir}/out"
+    w = m.MirrorBatchWriter([MEMBER, ORDER], out, run="r")
+    # Made-up junk for the test: blank, null, broken JSON, a rejected row.
+    w(records(spark, [("", 0), (None, 1), ("{oops", 2), (msg("INSERT", "member", {"id": "x"}), 3)]), 0)
+    w(records(spark, []), 1)
+    assert m.published(spark, out, MEMBER).count() == 0
+    assert m.published(spark, out, ORDER).count() == 0
+    assert sorted(r["reject_reason"] for r in m.quarantine(spark, out).collect()) == ["bad_key", "malformed"]
+    w(records(spark, [(msg("INSERT", "member", member(1, "a")), 4)]), 2)
+    assert [r["name"] for r in m.published(spark, out, MEMBER).collect()] == ["a"]
