@@ -70,7 +70,7 @@ def test_text_archive_keeps_carriage_returns_and_line_numbers(spark, tmp_dir):
         fh.write('{"x":1}\r\n\n{"y":2}\n')
     with open(f"{tmp_dir}/b.txt", "w", newline="") as fh:
         fh.write("only line")
-    got = sorted((r["file_name"].rsplit("/", 1)[1], r["line_no"], r["value"]) for r in read_text_archive(spark, tmp_dir).collect())
+    got = sorted((r["file_name"], r["line_no"], r["value"]) for r in read_text_archive(spark, tmp_dir).collect())
     assert got == [("a.txt", 1, '{"x":1}\r'), ("a.txt", 2, ""), ("a.txt", 3, '{"y":2}'), ("b.txt", 1, "only line")]
 
 
@@ -116,3 +116,30 @@ def test_command_line_mirrors_archived_records(spark, tmp_dir):
     with pytest.raises(SystemExit):
         main(["--brokers", "x", "--topics", "t", "--offsets", "none", "--security", "PLAINTEXT",
               "--specs", conf, "--root", tmp_dir])
+
+
+def test_archive_jobs_read_real_text_files(spark, tmp_dir):
+    """The archive table's lines written as text files give the same job results."""
+    import shutil
+    from tests.conftest import data_dir
+    from tidemirror.plans import tables
+    src = data_dir("sf0.001")
+    for t in ("change_records", "table_specs", "member_base"):
+        shutil.copytree(f"{src}/{t}.parquet", f"{tmp_dir}/{t}.parquet") if os.path.isdir(f"{src}/{t}.parquet") \
+            else shutil.copy(f"{src}/{t}.parquet", f"{tmp_dir}/{t}.parquet")
+    lines = spark.read.parquet(f"{src}/payload_archive.parquet").orderBy("file_name", "line_no").collect()
+    files = {}
+    for r in lines:
+        files.setdefault(r["file_name"], {})[r["line_no"]] = r["value"]
+    for name, by_line in files.items():
+        target = f"{tmp_dir}/payload_archive/{name}"
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        # Lines keep their numbers; numbers missing from the table become blank lines, which are skipped.
+        text = [by_line.get(n, "") for n in range(1, max(by_line) + 1)]
+        with open(target, "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(text) + "\n")
+    from_text = sorted(map(tuple, tables.read_archive_messages(spark, tmp_dir).collect()))
+    from_table = sorted(map(tuple, tables.read_archive_messages(spark, src).collect()))
+    assert from_text == from_table
+    assert sorted(map(tuple, tables.backfill_from_archive_member(spark, tmp_dir).collect())) == \
+        sorted(map(tuple, tables.backfill_from_archive_member(spark, src).collect()))
