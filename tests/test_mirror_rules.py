@@ -207,3 +207,11 @@ def test_order_struct_sorts_archive_before_records(spark):
     assert top["src"] == 1
     low = df.filter("src = 0").select(F.max(o).alias("m")).collect()[0]["m"]
     assert (low["file_name"], low["line_no"]) == ("f2", 1)
+
+
+def test_number_and_text_ids_are_the_same_key(spark):
+    items = [(msg("INSERT", "member", {"id": 1, "name": "as number"}), 1),
+             (msg("UPDATE", "member", {"id": "1", "name": "as text"}), 2),
+             (msg("UPDATE", "member", {"id": " 2 ", "name": "padded"}), 3),
+             (msg("DELETE", "member", {"id": 2}), 4)]
+    assert current(spark, items) == {1: ("as text", None, None)}
