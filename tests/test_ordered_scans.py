@@ -91,3 +91,17 @@ def test_combined_scan_matches_separate_scans(spark):
             if r[2] is not None:
                 best = r[2] if best is None else max(best, r[2])
     assert got == want
+
+
+def test_offset_range_join_matches_brute_force(spark):
+    from tidemirror.plans.tables import in_offset_ranges
+    rnd = random.Random(5)
+    recs = [("t", p, o) for p in (0, 1) for o in rnd.sample(range(0, 200), 60)]
+    ranges = [("t", 0, 0, 17, 1), ("t", 0, 17, 90, 2), ("t", 1, 5, 6, 3), ("t", 1, 40, 160, 4)]
+    rdf = spark.createDataFrame(recs, "topic string, partition int, offset long")
+    gdf = spark.createDataFrame(ranges, "topic string, partition int, start_offset long, end_offset long, batch int")
+    got = {(r["partition"], r["offset"]): r["batch"] for r in in_offset_ranges(rdf, gdf, width=8).collect()}
+    want = {}
+    for _, p, o in recs:
+        want[(p, o)] = next((b for _, rp, s, e, b in ranges if rp == p and s <= o < e), None)
+    assert got == want and len(got) == len(recs)

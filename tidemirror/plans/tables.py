@@ -350,6 +350,27 @@ def mirror_all_from_archive(spark: SparkSession, folder: str) -> DataFrame:
                                      for k in ("archive", "record", "live")]))
 
 
+def in_offset_ranges(records: DataFrame, ranges: DataFrame, width: int = 1 << 20) -> DataFrame:
+    """Attach to each record the columns of the range holding its offset (null when none).
+
+    ``ranges`` has ``topic, partition, start_offset, end_offset`` (end
+    exclusive, ranges of one partition disjoint) plus payload columns.  Each
+    range is listed once per offset bucket of ``width`` it covers, so the
+    join matches on (topic, partition, bucket) and a topic partition's
+    records spread over many tasks instead of meeting in one.
+    """
+    payload = [c for c in ranges.columns if c not in ("topic", "partition", "start_offset", "end_offset")]
+    r = (ranges.withColumn("_b", F.explode(F.sequence(F.floor(F.col("start_offset") / width),
+                                                       F.floor((F.col("end_offset") - 1) / width))))
+         .select(F.col("topic").alias("_r_topic"), F.col("partition").alias("_r_partition"), F.col("_b").alias("_r_b"),
+                 "start_offset", "end_offset", *payload))
+    rec = records.withColumn("_b", F.floor(F.col("offset") / width))
+    cond = ((F.col("topic") == F.col("_r_topic")) & (F.col("partition") == F.col("_r_partition"))
+            & (F.col("_b") == F.col("_r_b"))
+            & (F.col("offset") >= F.col("start_offset")) & (F.col("offset") < F.col("end_offset")))
+    return rec.join(r, cond, "left").select(*records.columns, *payload)
+
+
 def batched_replay_member(spark: SparkSession, folder: str, query_name: str = "mirror_shop") -> DataFrame:
     """Replay member changes batch by batch as a stopped run recorded them, then the rest.
 
@@ -361,8 +382,6 @@ def batched_replay_member(spark: SparkSession, folder: str, query_name: str = "m
     """
     spec = c.spec(spark, folder, c.MEMBER)
     oc = read_offset_commits(spark, folder).filter(F.col("query_name") == query_name)
-    ranges = _small(oc.select(F.col("topic").alias("_r_topic"), F.col("partition").alias("_r_partition"),
-                              "batch_id", "start_offset", "end_offset"))
     topics = [r["topic"] for r in oc.select("topic").distinct().collect()]
     batch_ids = sorted(r["batch_id"] for r in oc.select("batch_id").distinct().collect())
     final_no = len(batch_ids)
@@ -370,9 +389,7 @@ def batched_replay_member(spark: SparkSession, folder: str, query_name: str = "m
     for i, b in enumerate(batch_ids):
         batch_no_of = F.when(F.col("batch_id") == b, F.lit(i)).otherwise(batch_no_of)
     records = read_records(spark, folder).filter(F.col("topic").isin(topics))
-    cond = ((F.col("topic") == F.col("_r_topic")) & (F.col("partition") == F.col("_r_partition"))
-            & (F.col("offset") >= F.col("start_offset")) & (F.col("offset") < F.col("end_offset")))
-    tagged = (records.join(ranges, cond, "left").select(*records.columns, "batch_id")
+    tagged = (in_offset_ranges(records, oc.select("topic", "partition", "batch_id", "start_offset", "end_offset"))
               .withColumn("batch_no", F.coalesce(batch_no_of, F.lit(final_no))))
     read_counts = (tagged.select("topic", "partition", "offset", "batch_no").distinct()
                    .groupBy("batch_no").agg(F.count(F.lit(1)).alias("records_read")))
