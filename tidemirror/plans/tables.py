@@ -16,14 +16,7 @@ from tidemirror.sources.records import read_records
 from tidemirror.sources.tables import read_member_base, read_offset_commits
 from tidemirror.spec import TableSpec
 
-# Most rows a small side may have before it is broadcast; beyond it, a shuffle join.
-BROADCAST_ROWS = 100_000
-
-
-def _small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking that it has at most ``limit`` rows."""
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+_small = c.small
 
 
 def member_base(spark: SparkSession, folder: str) -> DataFrame:
