@@ -105,3 +105,24 @@ def test_offset_range_join_matches_brute_force(spark):
     for _, p, o in recs:
         want[(p, o)] = next((b for _, rp, s, e, b in ranges if rp == p and s <= o < e), None)
     assert got == want and len(got) == len(recs)
+
+
+def test_two_level_summaries_match_brute_force(spark):
+    """Tiny buckets and fan-out force every level of summaries to do work."""
+    from tidemirror.operators.ordered import ordered_scan
+    rows, df = _data(spark, n=500, seed=13)
+    for levels in (1, 2, 3):
+        out = ordered_scan(df, ["g"], ["o"], offset_bucket("o", 2), prev=("p", ["o"]), next=("n", ["o"]),
+                           max_before=[("v", "pm", False)], count_upto=[(F.col("flag"), "c")],
+                           fanout=3, levels=levels).collect()
+        got = {(r["g"], r["o"]): (r["p"]["o"] if r["p"] else None, r["n"]["o"] if r["n"] else None,
+                                  r["pm"], r["c"]) for r in out}
+        want = {}
+        for g, rs in _brute(rows).items():
+            best, n = None, 0
+            for i, r in enumerate(rs):
+                n += 1 if r[3] else 0
+                want[(g, r[1])] = (rs[i - 1][1] if i else None, rs[i + 1][1] if i + 1 < len(rs) else None, best, n)
+                if r[2] is not None:
+                    best = r[2] if best is None else max(best, r[2])
+        assert got == want, levels
