@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, Window
 
 from tidemirror.functions.order import record_order, utc_date, utc_hour
 from tidemirror.operators.ordered import neighbor, offset_bucket, ordered_scan, prefix_max, time_bucket
-from tidemirror.operators.typed import accepted
+from tidemirror.operators.typed import accepted, routed_rows
 from tidemirror.plans import common as c
 from tidemirror.plans.messages import all_typed
 from tidemirror.sources.records import read_records
 
+
+
 ORDER = ["offset", "pos", "partition", "topic"]
 POS = ["topic", "partition", "offset", "pos"]
 
@@ -57,7 +59,6 @@ def replication_delay_quantiles(spark: SparkSession, folder: str, accuracy: int
     ``percentile_approx`` keeps a mergeable sketch per group, so each target
     is summarised map-side; rank error is about 1/accuracy of n.
     """
-    from tidemirror.operators.typed import routed_rows
     specs = [s for s in c.specs(spark, folder) if "modify_date" in s.column_names]
     t = routed_rows(c.row_images(read_records(spark, folder)), specs, keep=["timestamp"],
                     shared={"modify_date": "string"})
@@ -178,7 +179,6 @@ def quarantine_rejects(spark: SparkSession, folder: str, write: bool = True) ->
     and read back from it.  (The streaming mirror quarantines the same rows
     batch by batch while it keeps running.)
     """
-    from tidemirror.operators.typed import routed_rows
     msgs = c.messages(read_records(spark, folder))
     bad_msg = F.col("reject_reason").isNotNull()
     rows = msgs.select("topic", "partition", "offset", "payload", F.col("type").alias("change_type"),
@@ -206,7 +206,6 @@ def reject_rate_hourly(spark: SparkSession, folder: str) -> DataFrame:
     distinct non-blank records that were rejected whole or had at least one
     rejected row.  One pass over the records; copies count once.
     """
-    from tidemirror.operators.typed import routed_rows
     msgs = c.messages(read_records(spark, folder))
     bad_msg = F.col("reject_reason").isNotNull()
     rows = msgs.select("topic", "partition", "offset", "timestamp", F.col("type").alias("change_type"),
@@ -236,7 +235,6 @@ def key_change_rate_topk(spark: SparkSession, folder: str, k: int = 10) -> DataF
     before the shuffle, so no day's keys are gathered in one task.  Ties go
     to the smaller key text.
     """
-    from pyspark.sql import Window
     t = _accepted_all(spark, folder, keep=["timestamp"], with_keys=True)
     counts = (t.groupBy("target_name", utc_date("timestamp").alias("day"), "key_text")
               .agg(F.count(F.lit(1)).alias("changes")))

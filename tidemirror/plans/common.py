@@ -9,7 +9,7 @@ from tidemirror.operators.envelope import explode_rows, parse_messages, with_pay
 from tidemirror.operators.typed import ROW_POSITION, accepted, typed_rows
 from tidemirror.sources.records import read_records
 from tidemirror.sources.tables import read_table_specs
-from tidemirror.spec import TableSpec, load_specs, spec_by_target
+from tidemirror.spec import TableSpec, load_specs, spark_type, spec_by_target
 
 MEMBER, ORDER_HEAD, LEDGER_LINE = "ods.member", "ods.order_head", "ods.ledger_line"
 
@@ -60,7 +60,6 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
 
 def member_exposed(base: DataFrame, spec: TableSpec) -> DataFrame:
     """A stored table under the spec's exposed names and types, bound by name."""
-    from tidemirror.spec import spark_type
     to_exposed = spec.stored_to_exposed()
     lower = {c.lower(): c for c in base.columns}
     cols = []

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemirror.operators.envelope import decode_payloads as _decode
+from tidemirror.operators.envelope import decode_payloads as _decode, ddl_messages, with_payload
+from tidemirror.operators.typed import routed_rows
 from tidemirror.plans import common as c
 from tidemirror.sources.records import apply_starting_offsets, kafka_options, read_records, subscribe
 
 
+
+
 def read_change_records(spark: SparkSession, folder: str, security: str = "PLAINTEXT") -> DataFrame:
     """The archived topic records with the fixed transport schema, copies kept.
 
@@ -100,7 +103,6 @@ def all_typed(spark: SparkSession, folder: str, keep: list[str] | None = None,
     One pass over the records: each message is parsed and exploded once
     and each row image converted by its own spec's rules.
     """
-    from tidemirror.operators.typed import routed_rows
     t = routed_rows(c.row_images(read_records(spark, folder)), c.specs(spark, folder), keep)
     return t if with_keys else t.drop("key_text")
 
@@ -120,7 +122,6 @@ def extract_row_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def ddl_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """Schema-change (DDL) messages on the topics."""
-    from tidemirror.operators.envelope import ddl_messages, with_payload
     d = ddl_messages(with_payload(read_records(spark, folder)).select("topic", "partition", "offset", "payload"))
     return d.select("topic", "partition", "offset", "type", "database", "table", "sql").dropDuplicates(
         ["topic", "partition", "offset"])

@@ -8,20 +8,25 @@ In production the same writers run on a Kafka subscription until stopped.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.utils import StreamingQueryException
 
-from tidemirror.operators.envelope import decode_payloads
+from tidemirror.functions.order import record_order
+from tidemirror.operators.envelope import decode_payloads, explode_rows, parse_messages, with_payload
+from tidemirror.operators.state import latest_state, newest_per_key
+from tidemirror.operators.typed import accepted, typed_rows
 from tidemirror.plans import common as c
+from tidemirror.plans.tables import member_base
 from tidemirror.session import new_run_dir
-from tidemirror.sources.records import kafka_options, stream_records, stream_table, subscribe
+from tidemirror.sinks import publish_location
+from tidemirror.sources.records import TRANSPORT_SCHEMA, kafka_options, stream_records, stream_table, subscribe
+from tidemirror.spec import specs_dataframe
 from tidemirror.streaming import mirror as m
 from tidemirror.streaming.jobs import PositionalAppend, WindowCounter
 from tidemirror.streaming.sinks import (JdbcMergeSink, ROW_CHANGE_SCHEMA, RowChangeWriter, member_change_rows,
                                         print_batch)
-from tidemirror.operators.state import latest_state
-from tidemirror.operators.typed import accepted, typed_rows
-from tidemirror.operators.envelope import explode_rows, parse_messages, with_payload
 
 
 def _run(writer) -> None:
@@ -46,7 +51,6 @@ def full_replay_member(spark: SparkSession, folder: str) -> DataFrame:
     the earliest record.  Newest change per id decides, a DELETE removes
     even a base row, and ids no change touches keep their base row.
     """
-    from tidemirror.plans.tables import member_base
     spec = c.spec(spark, folder, c.MEMBER)
     root = new_run_dir(spark, "full-replay-member")
     m.seed_mirror(spark, root, spec, member_base(spark, folder))
@@ -65,9 +69,6 @@ def stream_mirror_all_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def summarize_mirror(spark: SparkSession, root: str, specs) -> DataFrame:
     """Per spec: accepted and rejected row positions, live rows and deleted keys of a mirror."""
-    from functools import reduce
-    from tidemirror.operators.state import newest_per_key
-    from tidemirror.spec import specs_dataframe
     parts = [m.stored_positions(spark, root).select(
         "target_name", F.when(F.col("accepted"), "accepted").otherwise("rejected").alias("kind"))]
     for s in specs:
@@ -175,7 +176,6 @@ def secured_stream_source(spark: SparkSession, folder: str, security: str = "SAS
     writer = (stream_table(spark, folder).writeStream.format("parquet")
               .option("path", f"{root}/out").option("checkpointLocation", f"{root}/checkpoint"))
     _run(writer)
-    from tidemirror.sources.records import TRANSPORT_SCHEMA
     return spark.read.schema(TRANSPORT_SCHEMA).parquet(f"{root}/out")
 
 
@@ -200,7 +200,6 @@ def foreach_row_writer(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_dir(spark, "foreach-writer")
     rows = member_change_rows(stream_table(spark, folder), spec)
     _run(rows.writeStream.foreach(RowChangeWriter(f"{root}/rows")).option("checkpointLocation", f"{root}/checkpoint"))
-    from tidemirror.functions.order import record_order
     written = (spark.read.schema(ROW_CHANGE_SCHEMA).json(f"{root}/rows/*.jsonl")
                .withColumn("_order", record_order()))
     return latest_state(written, ["id"], spec.value_columns)
@@ -272,7 +271,6 @@ def append_change_history(spark: SparkSession, folder: str, max_files_per_trigge
     The history is a Parquet table partitioned by batch, registered in the
     catalog as ``table_name`` and read back through that name.
     """
-    from tidemirror.sinks import publish_location
     spec = c.spec(spark, folder, c.MEMBER)
     root = new_run_dir(spark, "change-history")
     sink = PositionalAppend(lambda b: member_history_rows(b, spec), f"{root}/history", HISTORY_SCHEMA)

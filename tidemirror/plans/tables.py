@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, Window
 
 from tidemirror.functions.order import record_order
 from tidemirror.operators.envelope import parse_messages, explode_rows
-from tidemirror.operators.state import apply_changes, latest_state, newest_per_key
-from tidemirror.operators.typed import accepted, typed_rows
+from tidemirror.operators.state import apply_changes, latest_state, newest_per_key, fold_targets, target_rows
+from tidemirror.operators.typed import accepted, typed_rows, routed_rows
 from tidemirror.plans import common as c
 from tidemirror.plans.log import resume_points
 from tidemirror.plans.state import latest_state_member, latest_state_of
+from tidemirror.session import new_run_dir
+from tidemirror.sinks import publish_location, write_parquet
 from tidemirror.sources.archive import read_payload_archive
 from tidemirror.sources.records import read_records
-from tidemirror.sources.tables import read_member_base, read_offset_commits
-from tidemirror.spec import TableSpec
+from tidemirror.sources.tables import read_member_base, read_offset_commits, read_table_specs
+from tidemirror.spec import TableSpec, specs_dataframe
+from tidemirror.streaming import mirror as m
+
+
 
 _small = c.small
 
@@ -83,9 +88,6 @@ def compact_change_table(spark: SparkSession, folder: str, table_name: str = "od
     result is read back through that name with the log position of each
     row's change.
     """
-    from tidemirror.session import new_run_dir
-    from tidemirror.sinks import publish_location
-    from tidemirror.streaming import mirror as m
     spec = c.spec(spark, folder, c.MEMBER)
     root = new_run_dir(spark, "member-change-table")
     m.MirrorBatchWriter([spec], root)(read_records(spark, folder), 0)
@@ -172,8 +174,6 @@ def _members_and_orders(spark: SparkSession, folder: str) -> tuple[DataFrame, Da
     checkpoint folder, so both targets read it instead of parsing the log
     again; it is far smaller than the log.
     """
-    from tidemirror.operators.state import fold_targets, target_rows
-    from tidemirror.operators.typed import routed_rows
     specs = [c.spec(spark, folder, c.MEMBER), c.spec(spark, folder, c.ORDER_HEAD)]
     routed = (routed_rows(c.row_images(read_records(spark, folder)), specs, images=True)
               .withColumn("_order", record_order()))
@@ -232,8 +232,6 @@ def read_archive_messages(spark: SparkSession, folder: str) -> DataFrame:
     Rejected lines are also written to a quarantine folder below the
     checkpoint root, with their text.
     """
-    from tidemirror.session import new_run_dir
-    from tidemirror.sinks import write_parquet
     described = archive_messages(spark, folder).select("file_name", "line_no", "type", "database", "table",
                                                        "n_rows", "reject_reason", F.col("value").alias("line"))
     path = write_parquet(described, new_run_dir(spark, "archive-described"))
@@ -259,7 +257,6 @@ def archive_changes(spark: SparkSession, folder: str, spec: TableSpec) -> DataFr
 
 def archive_row_rejects(spark: SparkSession, folder: str, specs: list[TableSpec]) -> DataFrame:
     """Rejected archive lines and rejected row images of archive lines, with reasons."""
-    from tidemirror.operators.typed import routed_rows
     msgs = archive_messages(spark, folder)
     bad_msg = F.col("reject_reason").isNotNull()
     rows = msgs.select(F.col("file_name").alias("_src_file"), F.col("line_no").alias("_src_line"),
@@ -284,8 +281,6 @@ def backfill_from_archive_member(spark: SparkSession, folder: str) -> DataFrame:
     (and read back), and rejected archive lines and rows to a quarantine
     folder beside it.
     """
-    from tidemirror.session import new_run_dir
-    from tidemirror.sinks import write_parquet
     spec = c.spec(spark, folder, c.MEMBER)
     cols = ["id", *spec.value_columns, "is_deleted", "_order"]
     both = archive_changes(spark, folder, spec).select(*cols).unionByName(
@@ -305,10 +300,6 @@ def mirror_all_from_archive(spark: SparkSession, folder: str) -> DataFrame:
     and keyed by their spec (the typed key as text), folded per (target,
     key), and counted per target; targets without changes report zeros.
     """
-    from tidemirror.operators.typed import routed_rows
-    from tidemirror.session import new_run_dir
-    from tidemirror.sinks import write_parquet
-    from tidemirror.spec import specs_dataframe
     specs = c.specs(spark, folder)
     arch_rows = explode_rows(archive_messages(spark, folder).withColumnRenamed("file_name", "_src_file")
                              .withColumnRenamed("line_no", "_src_line"))
@@ -388,7 +379,6 @@ def batched_replay_member(spark: SparkSession, folder: str, query_name: str = "m
                    .groupBy("batch_no").agg(F.count(F.lit(1)).alias("records_read")))
     ch = c.changes(tagged.drop("batch_id"), spec, keep=["batch_no"])
     per_batch = ch.groupBy("id", "batch_no").agg(F.max(F.struct("_order", "is_deleted")).alias("_n"))
-    from pyspark.sql import Window
     w = Window.partitionBy("id").orderBy("batch_no")
     state = per_batch.withColumn("_state", F.max("_n").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     live = (~F.col("_state")["is_deleted"]).cast("int")
@@ -418,7 +408,6 @@ def validate_specs(specs_df: DataFrame) -> DataFrame:
     or whose stored names repeat ignoring case ('mapping_mismatch'), and a
     bucket count below one ('bad_buckets').
     """
-    from pyspark.sql import Window
     parts = F.split(F.coalesce(F.col("schema_ddl"), F.lit("")), r",(?![^()]*\))")
     d = (specs_df
          .withColumn("_dups", F.count(F.lit(1)).over(Window.partitionBy("source_database", "source_table")))
@@ -449,5 +438,4 @@ def validate_specs(specs_df: DataFrame) -> DataFrame:
 
 def table_spec_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the declared table specs before any stream starts."""
-    from tidemirror.sources.tables import read_table_specs
     return validate_specs(read_table_specs(spark, folder))
