@@ -14,9 +14,16 @@ os.environ["PYTHONPATH"] = os.pathsep.join(
 
 
 def data_dir(name: str) -> str:
-    """A folder of input tables below TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
+    """A folder of input tables below TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd).
+
+    The odd tables (nulls, repeated rows and keys) may be absent; tests on
+    them are then skipped.
+    """
     root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, name)
+    path = os.path.join(root, name)
+    if name == "odd" and not os.path.isdir(path):
+        pytest.skip(f"no odd tables in {root}")
+    return path
 
 
 @pytest.fixture(scope="session")
