@@ -188,7 +188,7 @@ EXTRACT_ROW_KEYS = _ALL + "," + _ACCEPTED_ALL + """
 SELECT target_name, topic, "partition", "offset", pos, key_text FROM acc"""
 
 CHANGE_COUNTS_HOURLY = _ALL + "," + _ACCEPTED_ALL + """
-SELECT target_name, CAST(date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AS TIMESTAMP) AS hour_start, change_type,
+SELECT target_name, time_bucket(INTERVAL 1 HOUR, "timestamp") AS hour_start, change_type,
        count(*) AS "rows"
 FROM acc GROUP BY ALL"""
 
@@ -654,7 +654,7 @@ per_record AS (
          coalesce(b.n, 0) AS bad_rows
   FROM envelope e LEFT JOIN bad_rows b USING (topic, "partition", "offset")
 )
-SELECT topic, CAST(date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AS TIMESTAMP) AS hour_start,
+SELECT topic, time_bucket(INTERVAL 1 HOUR, "timestamp") AS hour_start,
        count(*) AS records, CAST(sum(bad_msg) AS BIGINT) AS rejected_messages,
        CAST(sum(bad_rows) AS BIGINT) AS rejected_rows,
        sum(CASE WHEN bad_msg > 0 OR bad_rows > 0 THEN 1 ELSE 0 END) / count(*) AS reject_share
