@@ -11,12 +11,20 @@ import duckdb
 TABLES = ("change_records", "table_specs", "member_base", "payload_archive", "offset_commits")
 
 
-def duck(folder: str, sql: str):
+# DuckDB's name for each Spark result type (Spark timestamps are instants).
+DUCK_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "string": "VARCHAR", "timestamp": "TIMESTAMP WITH TIME ZONE",
+              "date": "DATE", "boolean": "BOOLEAN", "double": "DOUBLE", "binary": "BLOB",
+              "array<string>": "VARCHAR[]"}
+
+
+def duck(folder: str, sql: str, with_types: bool = False):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     rel = con.sql(sql)
+    if with_types:
+        return rel.columns, [str(t) for t in rel.types], rel.fetchall()
     return rel.columns, rel.fetchall()
 
 
@@ -46,10 +54,14 @@ def rows_of(values) -> Counter:
 
 def diff(spark_df, folder: str, sql: str, limit: int = 5) -> str:
     """Empty when the multisets agree, else a short description of the difference."""
-    cols, expected = duck(folder, sql)
+    cols, types, expected = duck(folder, sql, with_types=True)
     got_cols = spark_df.columns
     if [c.lower() for c in got_cols] != [c.lower() for c in cols]:
         return f"columns differ: {got_cols} vs {cols}"
+    got_types = [f.dataType.simpleString() for f in spark_df.schema.fields]
+    wrong = [(c, g, t) for c, g, t in zip(got_cols, got_types, types) if DUCK_TYPES.get(g, g.upper()) != t]
+    if wrong:
+        return f"column types differ: {wrong}"
     got = rows_of(tuple(r) for r in spark_df.collect())
     want = rows_of(expected)
     if got == want:
