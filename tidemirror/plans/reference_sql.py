@@ -673,3 +673,21 @@ SELECT target_name, day, CAST(rank AS INTEGER) AS rank, key_text, changes FROM (
 WHERE rank <= 10"""
 
 ORACLES["key_change_rate_topk"] = KEY_CHANGE_RATE_TOPK
+
+MIRROR_LAG_BY_PARTITION = "WITH " + _RESUME + """,
+per_partition AS (SELECT topic, "partition", max("offset") AS end_offset, max("timestamp") AS newest
+                  FROM change_records GROUP BY ALL),
+unread AS (
+  SELECT r.query_name, r.topic, r."partition", count(DISTINCT c."offset") AS records_behind,
+         arg_min(c."timestamp", c."offset") AS first_unread
+  FROM resume r JOIN change_records c
+    ON c.topic = r.topic AND c."partition" = r."partition" AND c."offset" >= r.resume_offset
+  GROUP BY ALL
+)
+SELECT r.query_name, r.topic, r."partition", r.resume_offset, p.end_offset,
+       coalesce(u.records_behind, 0) AS records_behind,
+       coalesce((epoch_us(p.newest) - epoch_us(u.first_unread)) / 1e6, 0.0) AS seconds_behind
+FROM resume r JOIN per_partition p USING (topic, "partition")
+LEFT JOIN unread u USING (query_name, topic, "partition")"""
+
+ORACLES["mirror_lag_by_partition"] = MIRROR_LAG_BY_PARTITION
