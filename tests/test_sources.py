@@ -143,3 +143,19 @@ def test_archive_jobs_read_real_text_files(spark, tmp_dir):
     assert from_text == from_table
     assert sorted(map(tuple, tables.backfill_from_archive_member(spark, tmp_dir).collect())) == \
         sorted(map(tuple, tables.backfill_from_archive_member(spark, src).collect()))
+
+
+def test_mirror_from_latest_reads_nothing_of_the_retained_log(spark, tmp_dir):
+    from tests.builders import MEMBER, member, msg
+    from tidemirror.plans.streams import run_mirror
+    from tidemirror.streaming.mirror import published
+    records(spark, [(msg("INSERT", "member", member(1, "a")), 0)]).coalesce(1).write.parquet(
+        f"{tmp_dir}/log/change_records.parquet")
+    q = run_mirror(spark, [MEMBER], f"{tmp_dir}/out", brokers=f"file:{tmp_dir}/log", topics="ods.shop",
+                   offsets="latest", security="PLAINTEXT")
+    q.awaitTermination()
+    assert published(spark, f"{tmp_dir}/out", MEMBER).count() == 0
+    q = run_mirror(spark, [MEMBER], f"{tmp_dir}/out2", brokers=f"file:{tmp_dir}/log", topics="ods.shop",
+                   offsets="earliest", security="PLAINTEXT")
+    q.awaitTermination()
+    assert published(spark, f"{tmp_dir}/out2", MEMBER).count() == 1

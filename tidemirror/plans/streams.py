@@ -145,7 +145,7 @@ def run_mirror(spark: SparkSession, specs, root: str, available_now: bool = True
     chosen = [s for s in specs if s.topic in topics.split(",")]
     brokers = args["brokers"]
     if brokers.startswith("file:"):
-        source = subscribe(stream_records(spark, brokers[len("file:"):], file_glob="change_records.parquet"), topics)
+        source = subscribe(stream_table(spark, brokers[len("file:"):]), topics)
         if args["offsets"] == "latest":
             source = source.filter(F.lit(False))
     else:

@@ -66,8 +66,12 @@ def stream_records(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 def stream_table(spark: SparkSession, folder: str, name: str = "change_records",
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the records table ``name`` stored as ``name.parquet`` in ``folder``."""
-    return stream_records(spark, folder, max_files_per_trigger, file_glob=f"{name}.parquet")
+    """Stream the records table ``name`` stored as ``name.parquet`` in ``folder``.
+
+    The table may be one Parquet file or a folder of them; a one-option glob
+    (``name.{parquet}``) lets the file source list either.
+    """
+    return stream_records(spark, f"{folder.rstrip('/')}/{name}.{{parquet}}", max_files_per_trigger)
 
 
 def parse_topics(topics: str) -> list[str]:
