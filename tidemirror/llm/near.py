@@ -89,7 +89,7 @@ def signatures(bags: list[np.ndarray], registers: int = BANDS * ROWS) -> np.ndar
     parts = []
     below, width, j = 0, 1, 0
     while (reach := count > below).any():
-        seed = _mix(item[reach] + GOLDEN * np.uint64(j + 1))
+        seed = _mix(item[reach] + np.uint64(int(GOLDEN) * (j + 1) % (1 << 64)))
         parts.append((seed, doc[reach], (count[reach] - below), np.full(reach.sum(), width)))
         below, width, j = below + width, below + width, j + 1
     state, doc, level, width = (np.concatenate(x) for x in zip(*parts, strict=True))
