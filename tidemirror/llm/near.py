@@ -14,10 +14,11 @@ candidates, and their full multisets are compared before they are linked.
 
 Groups of copies can be huge, so no step lists all pairs of a group.  Equal
 texts are reduced to one row first.  Within a band, each document is compared
-with two members chosen at random per band, and linked documents form a
-class.  Only where a band still holds several classes are the documents
-outside its largest class compared with the other classes, each with each, so
-that no link between classes is lost.
+with two members: the one that shares bands with most documents, as the
+original of many copies does, and one drawn at random.  Linked documents form
+a class.  Where a band still holds several classes, the documents outside its
+largest class are compared with all members of other classes that their sizes
+and unshared shingles allow, so that no link between classes is lost.
 
 Texts without words have no shingles and are never near duplicates of
 anything; texts of one to four words are one shingle.  Nulls count as empty
@@ -148,7 +149,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             same = pa.array([xxhash.xxh3_128_digest(b.tobytes()) if len(b) else None for b in bags], pa.binary())
             offsets = np.arange(0, BANDS * (len(bags) + 1), BANDS, dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
-                [ids, same, pa.ListArray.from_arrays(offsets, keys.reshape(-1))], ["id", "same", "bands"])
+                [ids, same, pa.ListArray.from_arrays(offsets, keys.reshape(-1)), pa.array(map(len, bags), pa.int32())],
+                ["id", "same", "bands", "size"])
 
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,6 +184,39 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
             .select("a", "b"))
 
 
+def _possible_pairs(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs across the classes of a band that could be similar enough.
+
+    ``members`` has a band's documents with their ``class`` and the band's
+    ``largest`` class.  A shingle that no other document here has cannot be
+    shared.  The number of the other shingles and the sizes of two documents
+    bound their similarity, and few documents of a large group outside its
+    class pass that bound.  Lengths are compared before documents, so the work
+    grows with the number of different lengths, not with that of pairs.
+    """
+    bags = texts.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(_bags, "id long, bag array<long>")
+    own = (bags.select("id", F.explode("bag").alias("shingle"))
+           .groupBy("shingle").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")).where("n = 1")
+           .groupBy("id").agg(F.count(F.lit(1)).alias("own")))
+    bounded = (members.join(own, "id", "left")
+               .withColumn("common", F.col("size") - F.coalesce("own", F.lit(0)))
+               .where(F.col("common") >= similarity * F.col("size")).drop("own").checkpoint())
+
+    def possible(size: str, common: str, other_size: str, other_common: str):
+        most = F.least(common, other_common)
+        return most >= similarity * (F.col(size) + F.col(other_size) - most)
+
+    strays = bounded.where("class <> largest").select(
+        "band", "key", F.col("id").alias("a"), F.col("class").alias("a_class"), F.col("size").alias("a_size"),
+        F.col("common").alias("a_common"))
+    lengths = bounded.groupBy("band", "key", "size").agg(F.max("common").alias("most"))
+    partners = (strays.join(lengths, ["band", "key"])
+                .where(possible("a_size", "a_common", "size", "most")).drop("most"))
+    return (partners.join(bounded, ["band", "key", "size"])
+            .where((F.col("class") != F.col("a_class")) & possible("a_size", "a_common", "size", "common"))
+            .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
+
+
 def connected_classes(links: DataFrame) -> DataFrame:
     """Smallest reachable id for each id in ``links`` (a, b): columns ``id``, ``class``.
 
@@ -211,36 +246,35 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     own.  Rows without an id are left out.
     """
     texts = docs.select(docs[id_col].cast("bigint").alias("id"), docs[text_col].alias("text")).where("id IS NOT NULL")
-    signed = (texts.mapInArrow(_sign, "id long, same binary, bands array<long>")
+    signed = (texts.mapInArrow(_sign, "id long, same binary, bands array<long>, size int")
               .checkpoint())
     unique = (signed.where("same IS NOT NULL").groupBy("same")
-              .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands")))
+              .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands"),
+                   F.first("size").alias("size")))
     unique = unique.checkpoint()
 
     # Candidates: members that share a band, compared with two of them chosen per band.
-    in_band = unique.select("id", F.posexplode("bands").alias("band", "key"))
-    order = F.struct(F.xxhash64("id", "band").alias("draw"), "id")
-    pivots = (in_band.groupBy("band", "key")
-              .agg(F.min(order)["id"].alias("one"), F.max(order)["id"].alias("two"))
-              .where("one <> two"))
-    shared = in_band.join(pivots, ["band", "key"]).select("id", "band", "key", "one", "two").checkpoint()
-    pairs = shared.select(F.col("id").alias("a"), F.explode(F.array("one", "two")).alias("b"))
+    in_band = unique.select("id", "size", F.posexplode("bands").alias("band", "key"))
+    sizes = in_band.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = (in_band.join(sizes, ["band", "key"])
+              .withColumn("weight", F.sum("n").over(Window.partitionBy("id"))).checkpoint())
+    pivots = shared.groupBy("band", "key").agg(
+        F.max(F.struct("weight", (-F.col("id")).alias("id")))["id"].alias("hub"),
+        F.min(F.struct(F.xxhash64("id", "band").alias("draw"), "id"))["id"].alias("other"))
+    pairs = (shared.join(pivots, ["band", "key"])
+             .select(F.col("id").alias("a"), F.explode(F.array(-F.col("hub"), "other")).alias("b")))
     links = _verified(pairs, texts, similarity).checkpoint()
     classes = connected_classes(links)
 
     # Bands that still hold several classes: compare across classes.
     placed = (shared.join(classes, "id", "left")
-              .select("id", "band", "key", F.coalesce("class", "id").alias("class")))
-    sizes = placed.groupBy("band", "key", "class").agg(F.count(F.lit(1)).alias("n"))
-    mixed = (sizes.groupBy("band", "key").agg(F.max(F.struct("n", "class"))["class"].alias("largest"),
-                                              F.count(F.lit(1)).alias("classes"))
+              .select("id", "band", "key", "size", F.coalesce("class", "id").alias("class")))
+    mixed = (placed.groupBy("band", "key", "class").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("band", "key").agg(F.max(F.struct("n", "class"))["class"].alias("largest"),
+                                         F.count(F.lit(1)).alias("classes"))
              .where("classes > 1").select("band", "key", "largest"))
-    mixed = placed.join(mixed, ["band", "key"])
-    strays = mixed.where("class <> largest").select("band", "key", F.col("id").alias("a"), F.col("class").alias("a_class"))
-    across = (strays.join(mixed, ["band", "key"]).where("class <> a_class")
-              .select("a", F.col("id").alias("b"), "a_class", "class"))
     tested = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    across = (across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    across = (_possible_pairs(placed.join(mixed, ["band", "key"]).checkpoint(), texts, similarity)
               .join(tested, ["a", "b"], "left_anti"))
     late = _verified(across, texts, similarity).checkpoint()
     if not late.isEmpty():
