@@ -106,6 +106,9 @@ def write_archives(pages: DataFrame, folder: str | None = None, id_col: str = "p
     rows = rows.withColumn("digest", F.sha1("payload"))
     copies = (rows.groupBy("digest").agg(F.max("id").alias("original"), F.count(F.lit(1)).alias("n"))
               .where("n > 1").select("digest", "original"))
+    # Written first, so that Spark knows its size and moves the payloads only if it is large.
+    copies.write.parquet(f"{folder}/repeated-payloads")
+    copies = pages.sparkSession.read.parquet(f"{folder}/repeated-payloads")
     stored = rows.join(copies, "digest", "left").select(
         "id", "url", "payload", F.when(F.col("id") != F.col("original"), F.col("original")).alias("refers_to"))
 
