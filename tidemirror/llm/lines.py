@@ -26,6 +26,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window, functions as F
 
+from tidemirror.session import new_run_dir
+
 UNIT = re.compile(r"[^\n.!?]+[.!?]*|[.!?]+")
 WORDS = re.compile(r"\w+")
 
@@ -67,6 +69,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     firsts = (units.groupBy("digest")
               .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count(F.lit(1)).alias("n"))
               .where("n > 1 AND first_id < last_id").select("digest", "first_id"))
+    # Written first, so that the join below sees two plain sides and can split a frequent digest.
+    shared = new_run_dir(docs.sparkSession, "repeated-units")
+    firsts.write.parquet(shared)
+    firsts = docs.sparkSession.read.parquet(shared)
     repeated = units.join(firsts, "digest").where("id > first_id")
     place = Window.partitionBy("id").orderBy("unit")
     return (repeated.withColumn("run", F.col("unit") - F.dense_rank().over(place))
