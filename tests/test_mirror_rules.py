@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import LEDGER, MEMBER, ORDER, member, msg, records
 from tidemirror.functions.order import record_order
+from tidemirror.operators.envelope import parse_messages, with_payload
 from tidemirror.operators.state import apply_changes, latest_state
 from tidemirror.plans import common as c
 from tidemirror.spec import TableSpec
@@ -215,3 +216,27 @@ def test_number_and_text_ids_are_the_same_key(spark):
              (msg("UPDATE", "member", {"id": " 2 ", "name": "padded"}), 3),
              (msg("DELETE", "member", {"id": 2}), 4)]
     assert current(spark, items) == {1: ("as text", None, None)}
+
+
+def test_payloads_with_more_than_one_object_are_malformed(spark):
+    one = msg("INSERT", "member", member(1, "a"))
+    payloads = [one, f" {one}\n", f"{one}{one}", f"{one} junk }}", f"{one}] {{}}", f"{one},{one}", "[1]", "{}"]
+    rows = parse_messages(with_payload(records(spark, [(p, i) for i, p in enumerate(payloads)]))).collect()
+    found = {r.offset: (r.reject_reason, r.type, r.database, r.table) for r in rows}
+    assert found[0] == found[1] == (None, "INSERT", "shop", "member")
+    assert all(found[i] == ("malformed", None, None, None) for i in range(2, 7))
+    assert found[7][0] == "missing_field"
+
+
+def test_amounts_are_exact_or_rejected(spark):
+    cases = {"12345678901234567890.123456789": "12345678901234567890.123456789", "-0.5": "-0.5", "7": "7",
+             "1.2345678901234567891e19": None, "1.0000000001": None}
+    payloads = []
+    for amount in cases:
+        for written in (amount, f'"{amount}"'):
+            payloads.append('{"type":"INSERT","database":"shop","table":"order_head","data":[{"id":1,"amount":%s}]}'
+                            % written)
+    rows = c.typed(records(spark, [(p, i) for i, p in enumerate(payloads)]), ORDER).orderBy("offset").collect()
+    expected = [v for v in cases.values() for _ in range(2)]
+    assert [(r.amount, r.reject_reason) for r in rows] == [
+        (Decimal(v), None) if v else (None, "bad_value") for v in expected]

@@ -6,10 +6,14 @@ import os
 
 import pytest
 
-from tests.builders import records
-from tidemirror.plans.streams import validate_mirror_args
+from tests.builders import MEMBER, member, msg, records
+from tidemirror.__main__ import main
+from tidemirror.plans import streams
+from tidemirror.plans.streams import run_mirror, validate_mirror_args
 from tidemirror.sources.archive import read_text_archive
 from tidemirror.sources.records import apply_starting_offsets, kafka_options, parse_starting_offsets, subscribe
+from tidemirror.spec import specs_dataframe
+from tidemirror.streaming.mirror import published
 
 
 def _log(spark):
@@ -98,7 +102,7 @@ def test_text_archive_stream(spark, tmp_dir):
 def test_command_line_mirrors_archived_records(spark, tmp_dir):
     import glob
     import shutil
-    from tests.builders import MEMBER, member, msg
+    from tests.builders import MEMBER, member, msg, records
     from tidemirror.__main__ import main
     from tidemirror.spec import specs_dataframe
     from tidemirror.streaming.mirror import published
@@ -145,17 +149,30 @@ def test_archive_jobs_read_real_text_files(spark, tmp_dir):
         sorted(map(tuple, tables.backfill_from_archive_member(spark, src).collect()))
 
 
-def test_mirror_from_latest_reads_nothing_of_the_retained_log(spark, tmp_dir):
-    from tests.builders import MEMBER, member, msg
-    from tidemirror.plans.streams import run_mirror
-    from tidemirror.streaming.mirror import published
-    records(spark, [(msg("INSERT", "member", member(1, "a")), 0)]).coalesce(1).write.parquet(
-        f"{tmp_dir}/log/change_records.parquet")
-    q = run_mirror(spark, [MEMBER], f"{tmp_dir}/out", brokers=f"file:{tmp_dir}/log", topics="ods.shop",
-                   offsets="latest", security="PLAINTEXT")
-    q.awaitTermination()
-    assert published(spark, f"{tmp_dir}/out", MEMBER).count() == 0
-    q = run_mirror(spark, [MEMBER], f"{tmp_dir}/out2", brokers=f"file:{tmp_dir}/log", topics="ods.shop",
-                   offsets="earliest", security="PLAINTEXT")
-    q.awaitTermination()
-    assert published(spark, f"{tmp_dir}/out2", MEMBER).count() == 1
+@pytest.mark.parametrize("launcher", ["function", "command line"])
+def test_mirror_from_latest_reads_what_comes_later(spark, tmp_dir, launcher):
+    log, out = f"{tmp_dir}/log", f"{tmp_dir}/out"
+    specs_dataframe(spark, [MEMBER]).write.parquet(f"{tmp_dir}/table_specs.parquet")
+
+    def launch():
+        if launcher == "function":
+            run_mirror(spark, [MEMBER], out, brokers=f"file:{log}", topics="ods.shop", offsets="latest",
+                       security="PLAINTEXT").awaitTermination()
+        else:
+            main(["--brokers", f"file:{log}", "--topics", "ods.shop", "--offsets", "latest", "--security", "PLAINTEXT",
+                  "--specs", tmp_dir, "--root", out, "--available-now"])
+        return [r.id for r in published(spark, out, MEMBER).collect()]
+
+    records(spark, [(msg("INSERT", "member", member(1, "a")), 0)]).write.parquet(log)
+    assert launch() == []
+    records(spark, [(msg("INSERT", "member", member(2, "b")), 1)]).write.mode("append").parquet(log)
+    assert launch() == [2]
+
+
+def test_launched_kafka_source_gets_all_options(monkeypatch, spark):
+    given = {}
+    monkeypatch.setattr(streams, "kafka_stream", lambda spark, *args, **options: given.update(options, args=args))
+    streams.open_source(spark, "unused", "broker:9092", "ods.shop", "earliest", "SASL_PLAINTEXT",
+                        {"maxOffsetsPerTrigger": "1000", "kafka.sasl.kerberos.service.name": "kafka"})
+    assert given["args"] == ("broker:9092", "ods.shop", "earliest", "SASL_PLAINTEXT")
+    assert given["maxOffsetsPerTrigger"] == "1000" and given["kafka.sasl.kerberos.service.name"] == "kafka"

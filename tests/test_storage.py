@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
+from pyspark.sql import functions as F
+
+from tests.builders import MEMBER, member, msg, records
 from tests.conftest import data_dir
 from tidemirror.plans import analytics, storage, tables
 from tidemirror.sinks import publish_location, write_parquet
+from tidemirror.streaming import mirror
 
 
 def _folder_of(df) -> str:
@@ -43,7 +48,8 @@ def test_backfill_writes_target_and_quarantine(spark):
 def test_quarantine_table_is_written(spark):
     d = data_dir("odd")
     q = analytics.quarantine_rejects(spark, d)
-    assert q.inputFiles() and q.count() == analytics.quarantine_rejects(spark, d, write=False).count()
+    assert all("/quarantine-" in f for f in q.inputFiles()) and q.inputFiles()
+    assert q.count() == analytics.quarantine_rejects(spark, d, write=False).count() > 0
 
 
 def test_catalog_names_resolve_regardless_of_case(spark):
@@ -63,3 +69,28 @@ def test_column_mapping_inverse_gives_rows_back(spark):
     back = tables.rename(stored, c.spec(spark, d, c.MEMBER).stored_to_exposed())
     assert back.columns == ["id", "name", "create_date", "modify_date"]
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, latest_state_member(spark, d).collect()))
+
+
+def test_backfill_of_all_targets_writes_their_rows(spark):
+    d = data_dir("sf0.001")
+    before = set(glob.glob(f"{spark.sparkContext.getCheckpointDir().replace('file:', '')}/mirror-all-backfill-*"))
+    counts = {r.target_name: r.live_rows for r in tables.mirror_all_from_archive(spark, d).collect()}
+    root, = set(glob.glob(f"{spark.sparkContext.getCheckpointDir().replace('file:', '')}/mirror-all-backfill-*")) - before
+    assert {t: spark.read.parquet(f"{root}/tables/{t}").count() for t in counts} == counts
+    assert spark.read.parquet(f"{root}/tables/ods.member").columns == ["id", "name", "create_date", "modify_date"]
+    assert spark.read.parquet(f"{root}/quarantine/records").count() > 0
+
+
+def test_reads_after_compaction_open_only_later_batches(spark, tmp_dir):
+    write = mirror.MirrorBatchWriter([MEMBER], tmp_dir)
+    for batch in range(3):
+        write(records(spark, [(msg("INSERT", "member", member(batch, "a")), batch)]), batch)
+    mirror.compact_mirror(spark, tmp_dir, MEMBER)
+    write(records(spark, [(msg("INSERT", "member", member(9, "b")), 9)]), 3)
+    rows = mirror.current_changes(spark, tmp_dir, MEMBER)
+    assert sorted(r.id for r in rows.collect()) == [0, 1, 2, 9]
+    batches = {part for f in rows.select(F.input_file_name().alias("f")).distinct().collect()
+               for part in f.f.split("/") if part.startswith("batch_id=")}
+    assert batches == {"batch_id=3"}
+    scans = rows._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in scans and "batch_id" in scans

@@ -26,27 +26,21 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--checkpoint", default=None, help="checkpoint folder (default <root>/checkpoint)")
     p.add_argument("--available-now", action="store_true", help="stop once the available input is processed")
     p.add_argument("--trigger", default=None, help="processing-time trigger, such as '1 minute'")
+    p.add_argument("--option", action="append", default=[], metavar="NAME=VALUE",
+                   help="a Kafka source option, such as maxOffsetsPerTrigger=1000000 or kafka.sasl.mechanism=GSSAPI")
     return p.parse_args(argv)
 
 
 def main(argv: list[str] | None = None) -> int:
     args = parse_args(sys.argv[1:] if argv is None else argv)
     from tidemirror.plans.common import specs
-    from tidemirror.plans.streams import validate_mirror_args
+    from tidemirror.plans.streams import run_mirror
     from tidemirror.session import build_session
-    from tidemirror.sources.records import kafka_options, stream_records, subscribe
-    from tidemirror.streaming.mirror import start_mirror
-    validate_mirror_args(brokers=args.brokers, topics=args.topics, offsets=args.offsets, security=args.security)
     spark = build_session()
-    chosen = [s for s in specs(spark, args.specs) if s.topic in args.topics.split(",")]
-    if args.brokers.startswith("file:"):
-        source = subscribe(stream_records(spark, args.brokers[len("file:"):]), args.topics)
-    else:
-        source = (spark.readStream.format("kafka")
-                  .options(**kafka_options(args.brokers, args.topics, args.offsets, args.security,
-                                           min_partitions=spark.sparkContext.defaultParallelism)).load())
-    query = start_mirror(source, chosen, args.root, checkpoint=args.checkpoint,
-                         available_now=args.available_now, processing_time=args.trigger)
+    query = run_mirror(spark, specs(spark, args.specs), args.root, available_now=args.available_now,
+                       checkpoint=args.checkpoint, processing_time=args.trigger,
+                       options=dict(option.split("=", 1) for option in args.option),
+                       brokers=args.brokers, topics=args.topics, offsets=args.offsets, security=args.security)
     query.awaitTermination()
     return 0
 

@@ -7,7 +7,9 @@ The conversion rules per target type are:
 * INT / BIGINT: a JSON integer, or a string of an optional sign and digits
   with outer white space ignored, inside the type's range.
 * DECIMAL(p,s): a JSON number, or a string of an optional sign, digits and an
-  optional point with at most ``s`` decimals, outer white space ignored.
+  optional point, with at most ``s`` decimals; white space around a string is
+  ignored.  Numbers with an exponent or more than 38 digits are only kept as
+  doubles by the parser, so they do not convert.
 * STRING: a JSON string as given (no trimming), or a JSON number's text.
 * BOOLEAN: a JSON boolean, or the strings true / false.
 * DOUBLE: a JSON number, or a numeric string.
@@ -63,8 +65,8 @@ def convert_value(v: Column, spec_type: str) -> Column:
     m = _DECIMAL.match(spec_type)
     if m:
         scale = int(m.group(2))
-        return (F.when(is_num, F.try_variant_get(v, "$", target))
-                .when(is_str & text.rlike(_decimal_text(scale)), trimmed.try_cast(target)))
+        written = F.when(is_str, trimmed).when(is_num & (vtype != F.lit("DOUBLE")), F.to_json(v))
+        return F.when(written.rlike(_decimal_text(scale)), written.try_cast(target))
     if spec_type == "STRING":
         return F.when(is_str, text).when(is_num, F.to_json(v))
     if spec_type == "BOOLEAN":

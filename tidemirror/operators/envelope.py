@@ -31,8 +31,24 @@ def decode_payloads(records: DataFrame) -> DataFrame:
                           decode_utf8("value").alias("payload"))
 
 
+# Follows the payload in an array, so that anything after its first JSON value shows.
+END = "end of payload"
+
+
 def _get(msg: Column, field: str, typ: str) -> Column:
-    return F.try_variant_get(msg, f"$['{field}']", typ)
+    return F.try_variant_get(msg, f"$[0]['{field}']", typ)
+
+
+def _parse(payload: Column) -> Column:
+    """The payload followed by an end mark, as one JSON array; null if that is no JSON."""
+    body = F.btrim(payload, F.lit(WHITESPACE))
+    return F.when(body.startswith("{") & body.endswith("}"),
+                  F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{END}"]'))))
+
+
+def _is_one_object(msg: Column) -> Column:
+    """True if exactly one JSON object stands before the end mark."""
+    return F.coalesce(F.try_variant_get(msg, "$[1]", "string") == END, F.lit(False))
 
 
 def parse_messages(df: DataFrame, payload: str = "payload") -> DataFrame:
@@ -46,14 +62,14 @@ def parse_messages(df: DataFrame, payload: str = "payload") -> DataFrame:
     JSON object, or ``data`` present but not an array of objects),
     ``missing_field`` (type, database or table absent or null),
     ``unknown_type`` (type not exactly INSERT, UPDATE or DELETE) and
-    ``no_data`` (data absent, null or empty).
+    ``no_data`` (data absent, null or empty).  ``type``, ``database`` and
+    ``table`` are null on malformed messages.
     """
     p = F.col(payload)
-    body = F.btrim(p, F.lit(WHITESPACE))
-    one_object = body.startswith("{") & body.endswith("}")
     base = df.filter(~is_blank(p))
     keep = base.columns
-    parsed = base.withColumn("_msg", F.when(one_object, F.try_parse_json(p)))
+    parsed = evaluate_once(base, keep, _msg=_parse(p)).withColumn(
+        "_msg", F.when(_is_one_object(F.col("_msg")), F.col("_msg")))
     msg = F.col("_msg")
     data = _get(msg, "data", "variant")
     elems = _get(msg, "data", "array<map<string,variant>>")
@@ -69,9 +85,11 @@ def parse_messages(df: DataFrame, payload: str = "payload") -> DataFrame:
               .when(typ.isNull() | db.isNull() | tb.isNull(), F.lit(MISSING_FIELD))
               .when(~typ.isin(*CHANGE_TYPES), F.lit(UNKNOWN_TYPE))
               .when(F.col("_data_absent") | (F.size(elems) == 0), F.lit(NO_DATA)))
-    return evaluate_once(staged, keep + ["_msg", "_elems", "type", "database", "table"],
-                         n_rows=F.when(elems.isNotNull(), F.size(elems)).cast("int"),
-                         reject_reason=reason)
+    checked = evaluate_once(staged, keep + ["_msg", "_elems", "type", "database", "table"],
+                            n_rows=F.when(elems.isNotNull(), F.size(elems)).cast("int"),
+                            reject_reason=reason)
+    well_formed = ~F.col("reject_reason").eqNullSafe(MALFORMED)
+    return checked.withColumns({name: F.when(well_formed, F.col(name)) for name in ("type", "database", "table")})
 
 
 def explode_rows(messages: DataFrame) -> DataFrame:
@@ -90,9 +108,8 @@ def explode_rows(messages: DataFrame) -> DataFrame:
 def ddl_messages(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Messages flagged ``isDdl: true`` with their type, database, table and sql."""
     p = F.col(payload)
-    body = F.btrim(p, F.lit(WHITESPACE))
-    msg = F.when(~is_blank(p) & body.startswith("{") & body.endswith("}"), F.try_parse_json(p))
-    flagged = df.withColumn("_msg", msg).filter(F.coalesce(_get(F.col("_msg"), "isDdl", "boolean")
+    parsed = evaluate_once(df, df.columns, _msg=F.when(~is_blank(p), _parse(p)))
+    flagged = parsed.filter(_is_one_object(F.col("_msg"))).filter(F.coalesce(_get(F.col("_msg"), "isDdl", "boolean")
                                                            & (F.schema_of_variant(_get(F.col("_msg"), "isDdl", "variant")) == "BOOLEAN"),
                                                            F.lit(False)))
     m = F.col("_msg")

@@ -9,10 +9,11 @@ from tidemirror.operators.ordered import neighbor, offset_bucket, ordered_scan,
 from tidemirror.operators.typed import accepted, routed_rows
 from tidemirror.plans import common as c
 from tidemirror.plans.messages import all_typed
+from tidemirror.session import new_run_dir
+from tidemirror.sinks import write_parquet
 from tidemirror.sources.records import read_records
 
 
-
 ORDER = ["offset", "pos", "partition", "topic"]
 POS = ["topic", "partition", "offset", "pos"]
 
@@ -190,7 +191,11 @@ def quarantine_rejects(spark: SparkSession, folder: str, write: bool = True) ->
     out = t.select("topic", "partition", "offset", "pos",
                    F.when(F.col("_msg_reason").isNull(), F.col("target_name")).alias("target_name"),
                    F.coalesce("_msg_reason", "reject_reason").alias("reject_reason"), "payload")
-    return c.dedupe_rows(out.filter(F.col("reject_reason").isNotNull()))
+    rejects = c.dedupe_rows(out.filter(F.col("reject_reason").isNotNull()))
+    if not write:
+        return rejects
+    path = write_parquet(rejects, f"{new_run_dir(spark, 'quarantine')}/rejects")
+    return spark.read.schema(rejects.schema).parquet(path)
 
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,17 +69,3 @@ def member_exposed(base: DataFrame, spec: TableSpec) -> DataFrame:
             raise ValueError(f"stored column {stored!r} not found")
         cols.append(F.col(f"`{src}`").try_cast(spark_type(spec.type_of(exposed))).alias(to_exposed[stored]))
     return base.select(*cols)
-
-
-# Most rows a small side may have before it is broadcast; beyond it, a shuffle join.
-BROADCAST_ROWS = 100_000
-
-
-def small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking that it has at most ``limit`` rows.
-
-    Beyond the limit the join stays a shuffle join, where adaptive execution
-    splits skewed partitions.
-    """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df

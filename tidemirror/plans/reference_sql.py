@@ -43,13 +43,16 @@ env AS (
   FROM obj
 ),
 envelope AS (
-  SELECT *,
+  SELECT * REPLACE (CASE WHEN reject_reason IS DISTINCT FROM 'malformed' THEN "type" END AS "type",
+                    CASE WHEN reject_reason IS DISTINCT FROM 'malformed' THEN "database" END AS "database",
+                    CASE WHEN reject_reason IS DISTINCT FROM 'malformed' THEN "table" END AS "table")
+  FROM (SELECT *,
     CASE WHEN NOT is_obj OR (data_type IS NOT NULL AND data_type <> 'NULL' AND NOT coalesce(all_objects, false)) THEN 'malformed'
          WHEN "type" IS NULL OR "database" IS NULL OR "table" IS NULL THEN 'missing_field'
          WHEN "type" NOT IN ('INSERT', 'UPDATE', 'DELETE') THEN 'unknown_type'
          WHEN data_type IS NULL OR data_type = 'NULL' OR n_rows = 0 THEN 'no_data'
     END AS reject_reason
-  FROM env
+  FROM env)
 ),
 img AS (
   SELECT topic, "partition", "offset", "timestamp", raw, payload, "type" AS change_type, "database", "table", n_rows,

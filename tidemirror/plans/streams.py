@@ -21,7 +21,8 @@ from tidemirror.plans import common as c
 from tidemirror.plans.tables import member_base
 from tidemirror.session import new_run_dir
 from tidemirror.sinks import publish_location
-from tidemirror.sources.records import TRANSPORT_SCHEMA, kafka_options, stream_records, stream_table, subscribe
+from tidemirror.sources.records import (TRANSPORT_SCHEMA, kafka_options, kafka_stream, parse_topics, stream_records,
+                                        stream_table, subscribe)
 from tidemirror.spec import specs_dataframe
 from tidemirror.streaming import mirror as m
 from tidemirror.streaming.jobs import PositionalAppend, WindowCounter
@@ -134,32 +135,55 @@ def validate_mirror_args(**kwargs) -> dict:
     return kwargs
 
 
-def run_mirror(spark: SparkSession, specs, root: str, available_now: bool = True, **args):
-    """Launch a mirror from keyword arguments; one checkpoint per mirror below ``root``.
+START_SCHEMA = "topic string, partition int, last_offset bigint"
+
+
+def open_source(spark: SparkSession, checkpoint: str, brokers: str, topics: str, offsets: str, security: str,
+                options: dict[str, str] | None = None) -> DataFrame:
+    """The stream of records that a launched mirror reads.
+
+    ``options`` go to the Kafka source, such as ``maxOffsetsPerTrigger`` or
+    ``kafka.*`` login settings.  Files of records have no broker to ask for
+    their end.  So a new mirror that starts at ``latest`` stores the last
+    offset of each partition beside its checkpoint, and every start with that
+    checkpoint reads only what came later.
+    """
+    if not brokers.startswith("file:"):
+        return kafka_stream(spark, brokers, topics, offsets, security,
+                            min_partitions=spark.sparkContext.defaultParallelism, **(options or {}))
+    path = brokers[len("file:"):]
+    records = subscribe(stream_records(spark, path), topics)
+    if offsets != "latest":
+        return records
+    start = f"{checkpoint.rstrip('/')}-start"
+    ends = (subscribe(spark.read.schema(TRANSPORT_SCHEMA).parquet(path), topics).groupBy("topic", "partition")
+            .agg(F.max("offset").alias("last_offset")))
+    ends.write.mode("ignore").parquet(start)
+    before = spark.read.schema(START_SCHEMA).parquet(start)
+    return (records.join(before, ["topic", "partition"], "left")
+            .filter(F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset")))
+            .select(*records.columns))
+
+
+def run_mirror(spark: SparkSession, specs, root: str, available_now: bool = True, checkpoint: str | None = None,
+               processing_time: str | None = None, options: dict[str, str] | None = None, **args):
+    """Launch a mirror from keyword arguments; one checkpoint per mirror, below ``root`` by default.
 
     The start offsets apply only to a new checkpoint; a restart continues
     from the checkpoint's offsets.
     """
     args = validate_mirror_args(**args)
-    topics = args["topics"]
-    chosen = [s for s in specs if s.topic in topics.split(",")]
-    brokers = args["brokers"]
-    if brokers.startswith("file:"):
-        source = subscribe(stream_table(spark, brokers[len("file:"):]), topics)
-        if args["offsets"] == "latest":
-            source = source.filter(F.lit(False))
-    else:
-        source = (spark.readStream.format("kafka")
-                  .options(**kafka_options(brokers, topics, args["offsets"], args["security"],
-                                           min_partitions=spark.sparkContext.defaultParallelism)).load())
-    return m.start_mirror(source, chosen, root, available_now=available_now)
+    chosen = [s for s in specs if s.topic in parse_topics(args["topics"])]
+    source = open_source(spark, checkpoint or f"{root}/checkpoint", options=options, **args)
+    return m.start_mirror(source, chosen, root, checkpoint=checkpoint, available_now=available_now,
+                          processing_time=processing_time)
 
 
 def mirror_entry_point(spark: SparkSession, folder: str) -> DataFrame:
     """Launch the mirror from arguments (archived records stand in for the broker); ods.member."""
     specs = c.specs(spark, folder)
     root = new_run_dir(spark, "mirror-main")
-    run_mirror(spark, specs, root, brokers=f"file:{folder}", topics="ods.shop", offsets="earliest",
+    run_mirror(spark, specs, root, brokers=f"file:{folder}/change_records.{{parquet}}", topics="ods.shop", offsets="earliest",
                security="PLAINTEXT").awaitTermination()
     return m.published(spark, root, c.spec(spark, folder, c.MEMBER))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, Window
 
 from tidemirror.functions.order import record_order
@@ -9,6 +11,7 @@ from tidemirror.operators.envelope import parse_messages, explode_rows
 from tidemirror.operators.state import apply_changes, latest_state, newest_per_key, fold_targets, target_rows
 from tidemirror.operators.typed import accepted, typed_rows, routed_rows
 from tidemirror.plans import common as c
+from tidemirror.plans.analytics import quarantine_rejects
 from tidemirror.plans.log import resume_points
 from tidemirror.plans.state import latest_state_member, latest_state_of
 from tidemirror.session import new_run_dir
@@ -21,7 +24,6 @@ from tidemirror.streaming import mirror as m
 
 
 
-_small = c.small
 
 
 def member_base(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +95,8 @@ def compact_change_table(spark: SparkSession, folder: str, table_name: str = "od
     m.MirrorBatchWriter([spec], root)(read_records(spark, folder), 0)
     k = m.compact_mirror(spark, root, spec)
     if k is None:
-        return compact_changes(spark.createDataFrame([], "id int"), spec).limit(0)
+        return spark.createDataFrame([], spec.spark_schema() + ", is_deleted boolean, src_topic string, "
+                                                               "src_partition int, src_offset bigint, src_pos int")
     stored = publish_location(spark, table_name, m.compacted_rows_path(root, spec, k))
     o = F.col(m.ORDER_COL)
     return stored.select(*spec.column_names, F.col(m.DELETED_COL).alias("is_deleted"),
@@ -112,7 +115,7 @@ def state_as_of_time(spark: SparkSession, folder: str, as_of: str = "2026-03-05
 def _checkpointed_records(spark: SparkSession, folder: str, query_name: str) -> DataFrame:
     """Records the stopped query had committed: below each partition's resume point."""
     rp = resume_points(spark, folder).filter((F.col("query_name") == query_name) & F.col("has_commit"))
-    limits = _small(rp.select("topic", "partition", "resume_offset"))
+    limits = rp.select("topic", "partition", "resume_offset")
     return (read_records(spark, folder).join(limits, ["topic", "partition"])
             .filter(F.col("offset") < F.col("resume_offset")).drop("resume_offset"))
 
@@ -133,7 +136,7 @@ def net_changes_between(spark: SparkSession, folder: str, query_name: str = "mir
     spec = c.spec(spark, folder, c.MEMBER)
     values = spec.value_columns
     rp = resume_points(spark, folder).filter((F.col("query_name") == query_name) & F.col("has_commit"))
-    limits = _small(rp.select("topic", "partition", "resume_offset"))
+    limits = rp.select("topic", "partition", "resume_offset")
     records = read_records(spark, folder).join(limits, ["topic", "partition"], "left")
     ch = c.changes(records, spec, keep=["resume_offset"])
     in_a = F.col("resume_offset").isNotNull() & (F.col("offset") < F.col("resume_offset"))
@@ -158,10 +161,9 @@ def lookup_member_by_id(spark: SparkSession, folder: str,
     """
     wanted = set()
     for i in ids:
-        try:
-            v = int(str(i).strip())
-        except ValueError:
+        if not re.fullmatch(r"[+-]?[0-9]+", str(i).strip(), re.ASCII):
             continue
+        v = int(str(i).strip())
         if -(1 << 31) <= v < (1 << 31):
             wanted.add(v)
     return latest_state_member(spark, folder).filter(F.col("id").isin(sorted(wanted)))
@@ -305,25 +307,30 @@ def mirror_all_from_archive(spark: SparkSession, folder: str) -> DataFrame:
                              .withColumnRenamed("line_no", "_src_line"))
     arch_rows = (arch_rows.withColumn("topic", F.lit(None).cast("string"))
                  .withColumn("partition", F.lit(None).cast("int")).withColumn("offset", F.lit(None).cast("bigint")))
-    arch = (routed_rows(arch_rows, specs, keep=["_src_file", "_src_line"])
+    arch = (routed_rows(arch_rows, specs, keep=["_src_file", "_src_line"], images=True)
             .filter(F.col("reject_reason").isNull())
             .withColumn("_order", record_order(src=0, file_name="_src_file", line_no="_src_line", offset=None,
                                                partition=None, topic=None))
             .withColumn("_kind", F.lit("archive")))
-    recs = (routed_rows(c.row_images(read_records(spark, folder)), specs)
+    recs = (routed_rows(c.row_images(read_records(spark, folder)), specs, images=True)
             .filter(F.col("reject_reason").isNull())
             .withColumn("_order", record_order()).withColumn("_kind", F.lit("record")))
-    cols = ["target_name", "key_text", "change_type", "_order", "_kind"]
+    images = [f"_image_{i}" for i in range(len(specs))]
+    cols = ["target_name", "key_text", "change_type", "_order", "_kind", *images]
     both = arch.select(*cols).unionByName(recs.select(*cols))
     root = new_run_dir(spark, "mirror-all-backfill")
     write_parquet(archive_row_rejects(spark, folder, specs), f"{root}/quarantine/archive")
-    # One stored change table per target: newest change per key, tombstones kept.
+    write_parquet(quarantine_rejects(spark, folder, write=False), f"{root}/quarantine/records")
+    # Newest change per target and key, tombstones kept; then one table of live rows per target.
     newest = (both.groupBy("target_name", "key_text")
-              .agg(F.max(F.struct("_order", (F.col("change_type") == "DELETE").alias("is_deleted")))
+              .agg(F.max(F.struct("_order", (F.col("change_type") == "DELETE").alias("is_deleted"), *images))
                    .alias("_n"))
-              .select("target_name", "key_text", F.col("_n")["is_deleted"].alias("is_deleted"),
-                      F.col("_n")["_order"].alias("_order")))
-    newest = spark.read.parquet(write_parquet(newest, f"{root}/changes", partition_by=["target_name"]))
+              .select("target_name", "key_text", "_n.is_deleted", "_n._order", *[f"_n.{i}" for i in images]))
+    newest = spark.read.schema(newest.schema).parquet(
+        write_parquet(newest, f"{root}/changes", partition_by=["target_name"]))
+    for image, s in zip(images, specs, strict=True):
+        write_parquet(newest.filter((F.col("target_name") == s.target_name) & ~F.col("is_deleted"))
+                      .select(f"{image}.*"), f"{root}/tables/{s.target_name}")
     # Accepted rows per source: distinct positions (copies of a record count once).
     counted = both.dropDuplicates(["target_name", "_order"]).groupBy("target_name").agg(
         *[F.count(F.when(F.col("_kind") == k, 1)).alias(f"{k}_rows") for k in ("archive", "record")])

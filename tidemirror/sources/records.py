@@ -32,21 +32,9 @@ SECURITY_PROTOCOLS = ("PLAINTEXT", "SASL_PLAINTEXT", "SASL_SSL", "SSL")
 def read_records(spark: SparkSession, folder: str, name: str = "change_records", **options: str) -> DataFrame:
     """Archived topic records in a batch read, with the transport schema.
 
-    Parsing JSON is the costly step, and a Parquet row group is read by one
-    task.  When the scan yields fewer partitions than the cluster has cores
-    (a small archive in few row groups), the records are spread round-robin
-    first; a large archive has enough splits and is read as is.
+    ``spark.sql.files.maxPartitionBytes`` sets how finely the scan is split.
     """
-    df = spark.read.schema(TRANSPORT_SCHEMA).options(**options).parquet(table_path(folder, name))
-    return spread(df)
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least ``min_partitions`` partitions if it has fewer."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return spark.read.schema(TRANSPORT_SCHEMA).options(**options).parquet(table_path(folder, name))
 
 
 def stream_records(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,

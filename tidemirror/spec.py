@@ -11,6 +11,7 @@ expressions; the change data itself never leaves the executors.
 from __future__ import annotations
 
 import re
+import warnings
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +22,6 @@ SPEC_TYPES = ("INT", "BIGINT", "STRING", "BOOLEAN", "DOUBLE", "DATE", "TIMESTAMP
 _DECIMAL = re.compile(r"^DECIMAL\((\d+),\s*(\d+)\)$")
 _TOP_LEVEL_COMMA = re.compile(r",(?![^()]*\))")
 
-# Most specs a session accepts; specs are collected to the driver.
-MAX_SPECS = 10_000
-
 
 def split_ddl(schema_ddl: str) -> list[tuple[str, str]]:
     """Split ``'id INT, amount DECIMAL(38,9)'`` into (name, TYPE) pairs."""
@@ -88,13 +86,21 @@ class TableSpec:
 
 
 def specs_from_rows(rows) -> list[TableSpec]:
+    """The usable specs; one that cannot be read is reported and skipped, so others still run."""
     specs = []
     for r in rows:
+        try:
+            columns = tuple(split_ddl(r["schema_ddl"]))
+            for _, typ in columns:
+                spark_type(typ)
+        except (KeyError, ValueError) as problem:
+            warnings.warn(f"table spec {r['target_name']!r} is skipped: {problem}", stacklevel=2)
+            continue
         specs.append(TableSpec(
             target_name=r["target_name"], source_database=r["source_database"],
             source_table=r["source_table"], topic=r["topic"],
             key_columns=tuple(r["key_columns"] or ()),
-            columns=tuple(split_ddl(r["schema_ddl"])),
+            columns=columns,
             mapping=tuple(parse_mapping(r["column_mapping"])),
             salt_buckets=int(r["salt_buckets"])))
     return specs
@@ -102,10 +108,7 @@ def specs_from_rows(rows) -> list[TableSpec]:
 
 def load_specs(spec_df: DataFrame) -> list[TableSpec]:
     """Read the spec table on the driver (it is small configuration)."""
-    rows = spec_df.limit(MAX_SPECS + 1).collect()
-    if len(rows) > MAX_SPECS:
-        raise ValueError(f"more than {MAX_SPECS} table specs")
-    return specs_from_rows(rows)
+    return specs_from_rows(spec_df.collect())
 
 
 def spec_by_target(specs: list[TableSpec], target_name: str) -> TableSpec:
