@@ -28,19 +28,26 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--trigger", default=None, help="processing-time trigger, such as '1 minute'")
     p.add_argument("--option", action="append", default=[], metavar="NAME=VALUE",
                    help="a Kafka source option, such as maxOffsetsPerTrigger=1000000 or kafka.sasl.mechanism=GSSAPI")
+    p.add_argument("--sql-url", default=None, help="JDBC URL of a database: keep SQL tables current instead of files")
+    p.add_argument("--sql-option", action="append", default=[], metavar="NAME=VALUE",
+                   help="a connection property, such as user=mirror")
     return p.parse_args(argv)
 
 
 def main(argv: list[str] | None = None) -> int:
     args = parse_args(sys.argv[1:] if argv is None else argv)
     from tidemirror.plans.common import specs
-    from tidemirror.plans.streams import run_mirror
+    from tidemirror.plans.streams import run_mirror, run_sql_mirror
     from tidemirror.session import build_session
     spark = build_session()
-    query = run_mirror(spark, specs(spark, args.specs), args.root, available_now=args.available_now,
-                       checkpoint=args.checkpoint, processing_time=args.trigger,
-                       options=dict(option.split("=", 1) for option in args.option),
-                       brokers=args.brokers, topics=args.topics, offsets=args.offsets, security=args.security)
+    common = dict(available_now=args.available_now, processing_time=args.trigger,
+                  options=dict(option.split("=", 1) for option in args.option),
+                  brokers=args.brokers, topics=args.topics, offsets=args.offsets, security=args.security)
+    if args.sql_url:
+        query = run_sql_mirror(spark, specs(spark, args.specs), args.sql_url, args.checkpoint or f"{args.root}/checkpoint",
+                               properties=dict(option.split("=", 1) for option in args.sql_option), **common)
+    else:
+        query = run_mirror(spark, specs(spark, args.specs), args.root, checkpoint=args.checkpoint, **common)
     query.awaitTermination()
     return 0
 

@@ -78,6 +78,15 @@ def fold_targets(routed: DataFrame, specs) -> DataFrame:
     return acc.groupBy("target_name", "key_text").agg(newest("_order", payload).alias("_n"))
 
 
+def routed_changes(routed: DataFrame, specs, i: int) -> DataFrame:
+    """Accepted changes of the ``i``-th spec from ``routed_rows(..., images=True)``."""
+    from tidemirror.functions.order import record_order
+    image = F.col(f"_image_{i}")
+    return (routed.filter((F.col("target_name") == specs[i].target_name) & F.col("reject_reason").isNull())
+            .select(*[image[c].alias(c) for c in specs[i].column_names],
+                    (F.col("change_type") == "DELETE").alias("is_deleted"), record_order().alias("_order")))
+
+
 def target_rows(folded: DataFrame, specs, target: str, deleted: bool = False) -> DataFrame:
     """One target's rows of :func:`fold_targets`: live rows, or the deleted keys' last images."""
     i = [s.target_name for s in specs].index(target)

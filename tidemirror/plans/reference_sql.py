@@ -694,3 +694,99 @@ FROM resume r JOIN per_partition p USING (topic, "partition")
 LEFT JOIN unread u USING (query_name, topic, "partition")"""
 
 ORACLES["mirror_lag_by_partition"] = MIRROR_LAG_BY_PARTITION
+
+ORDER_STATUS_DURATIONS = _ALL + f""",
+r AS (SELECT *, row_number() OVER ({_W}) AS n, lag(status) OVER ({_W}) AS prev_status,
+             lag(change_type) OVER ({_W}) AS prev_type
+      FROM order_t WHERE reject_reason IS NULL),
+turns AS (SELECT * FROM r WHERE change_type = 'DELETE' OR n = 1 OR prev_type = 'DELETE'
+                             OR status IS DISTINCT FROM prev_status),
+stays AS (SELECT *, epoch_us(lead("timestamp") OVER ({_W})) - epoch_us("timestamp") AS us FROM turns)
+SELECT status, count(*) AS stays, count(*) FILTER (WHERE us IS NULL) AS open_stays,
+       avg(us) / 1e6 AS mean_seconds, max(us) / 1e6 AS longest_seconds
+FROM stays WHERE change_type <> 'DELETE' GROUP BY status"""
+
+ORDER_CHANGE_FEED = _ALL + f""",
+r AS (SELECT *, CASE WHEN change_type <> 'DELETE' THEN {{'id': id, 'member_id': member_id, 'status': status,
+                  'amount': amount, 'note': note, 'create_date': create_date, 'modify_date': modify_date}} END AS after_row
+      FROM order_t WHERE reject_reason IS NULL),
+moves AS (SELECT topic, "partition", "offset", pos, after_row, lag(after_row) OVER ({_W}) AS before_row FROM r)
+SELECT topic, "partition", "offset", pos, sign, unnest(v) FROM (
+  SELECT *, -1 AS sign, before_row AS v FROM moves UNION ALL SELECT *, 1, after_row FROM moves)
+WHERE v IS NOT NULL AND before_row IS DISTINCT FROM after_row"""
+
+STREAM_ORDERS_WITH_MEMBER = _ALL + """
+SELECT o.id, o.member_id, m.id IS NOT NULL AS member_known, m.name AS member_name, o.status, o.amount, o.note,
+       o.create_date, o.modify_date
+FROM order_latest o LEFT JOIN replayed m ON m.id = o.member_id"""
+
+_AUDIT = _typed("audit_t", "shop", "audit_log", [("id", "BIGINT"), ("actor", "STRING"), ("action", "STRING"),
+                                                ("detail", "STRING"), ("created_at", "STRING")], ["id"])
+
+ONBOARD_AUDIT_LOG = (_ALL + "," + _AUDIT + "," + _archive_chain() + ","
+                     + _AUDIT.replace("audit_t", "a_audit_t").replace("FROM img", "FROM a_img") + """
+SELECT id, actor, action, detail, created_at FROM (
+  SELECT * FROM (SELECT *, 0 AS src FROM a_audit_t UNION ALL SELECT *, 1 FROM audit_t) WHERE reject_reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY src DESC, CASE WHEN src = 0 THEN topic END DESC,
+                             "offset" DESC, pos DESC, "partition" DESC, topic DESC) = 1)
+WHERE change_type <> 'DELETE'""")
+
+RESUME_WITH_ADDED_COLUMN = (_ALL + "," + _RESUME + ","
+                            + _typed("flag_t", "shop", "member", [*MEMBER_COLS, ("legacy_flag", "INT")], ["id"]) + """,
+both_specs AS (
+  SELECT t.*, r.topic IS NOT NULL AS old FROM (
+    SELECT *, NULL::INTEGER AS legacy_flag, true AS by_old FROM member_t
+    UNION ALL BY NAME SELECT *, false AS by_old FROM flag_t) t
+  LEFT JOIN resume r ON r.query_name = 'mirror_shop' AND r.topic = t.topic AND r."partition" = t."partition"
+                    AND t."offset" < r.resume_offset)
+SELECT id, name, create_date, modify_date, legacy_flag FROM (
+  SELECT * FROM both_specs WHERE old = by_old AND reject_reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY "offset" DESC, pos DESC, "partition" DESC, topic DESC) = 1)
+WHERE change_type <> 'DELETE'""")
+
+REPROCESS_QUARANTINED_LEDGER = (_ALL + r""",
+ungrouped AS (
+  SELECT * REPLACE (CASE WHEN json_type(e, '$.amount') = 'VARCHAR' AND regexp_full_match(
+                              json_extract_string(e, '$.amount'), '\s*[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[^,]*)?\s*')
+                         THEN json_merge_patch(e, json_object('amount', replace(json_extract_string(e, '$.amount'), ',', '')))
+                         ELSE e END AS e)
+  FROM img),""" + _typed("mended_t", "billing", "ledger_line", LEDGER_COLS, ["ledger_id", "line_no"])
+                                .replace("FROM img", "FROM ungrouped") + """
+SELECT ledger_id, line_no, account, amount, currency, memo, create_date, modify_date, repaired FROM (
+  SELECT n.*, o.reject_reason IS NOT NULL AS repaired
+  FROM mended_t n JOIN ledger_t o USING (topic, "partition", "offset", pos)
+  WHERE n.reject_reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY n.ledger_id, n.line_no
+                             ORDER BY "offset" DESC, pos DESC, "partition" DESC, topic DESC) = 1)
+WHERE change_type <> 'DELETE'""")
+
+LAUNCH_SQL_MIRROR = _ALL + """
+SELECT target_name, key_text, name, member_id, status, account, amount, currency, note, memo, create_date, modify_date
+FROM (
+  SELECT 'ods.member' AS target_name, CAST(id AS VARCHAR) AS key_text, * FROM member_latest
+  UNION ALL BY NAME SELECT 'ods.order_head' AS target_name, CAST(id AS VARCHAR) AS key_text, * FROM order_latest
+  UNION ALL BY NAME SELECT 'ods.ledger_line' AS target_name, ledger_id || '|' || line_no AS key_text, * FROM ledger_latest)"""
+
+
+def _profiled(target: str, rows: str, columns: list[str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{target}' AS target_name, '{c}' AS column_name, count(*) AS \"rows\", "
+        f"count(*) - count({c}) AS nulls, count(DISTINCT {c}) AS distinct_values FROM {rows}" for c in columns)
+
+
+PUBLISH_STREAMED_TABLES = _ALL + "\n" + " UNION ALL ".join([
+    _profiled("ods.member", "member_latest", [n for n, _ in MEMBER_COLS]),
+    _profiled("ods.order_head", "order_latest", [n for n, _ in ORDER_COLS]),
+    _profiled("ods.ledger_line", "ledger_latest", [n for n, _ in LEDGER_COLS]),
+    "SELECT 'ods.coupon', unnest(['code', 'member_id', 'value', 'expires']), 0, 0, 0"])
+
+ORACLES.update({
+    "order_status_durations": ORDER_STATUS_DURATIONS,
+    "order_change_feed": ORDER_CHANGE_FEED,
+    "stream_orders_with_member": STREAM_ORDERS_WITH_MEMBER,
+    "onboard_audit_log": ONBOARD_AUDIT_LOG,
+    "resume_with_added_column": RESUME_WITH_ADDED_COLUMN,
+    "reprocess_quarantined_ledger": REPROCESS_QUARANTINED_LEDGER,
+    "launch_sql_mirror": LAUNCH_SQL_MIRROR,
+    "publish_streamed_tables": PUBLISH_STREAMED_TABLES,
+})

@@ -16,18 +16,18 @@ from pyspark.sql.utils import StreamingQueryException
 from tidemirror.functions.order import record_order
 from tidemirror.operators.envelope import decode_payloads, explode_rows, parse_messages, with_payload
 from tidemirror.operators.state import latest_state, newest_per_key
-from tidemirror.operators.typed import accepted, typed_rows
+from tidemirror.operators.typed import accepted, key_text, typed_rows
 from tidemirror.plans import common as c
 from tidemirror.plans.tables import member_base
 from tidemirror.session import new_run_dir
-from tidemirror.sinks import publish_location
+from tidemirror.sinks import publish_location, write_parquet
 from tidemirror.sources.records import (TRANSPORT_SCHEMA, kafka_options, kafka_stream, parse_topics, stream_records,
                                         stream_table, subscribe)
 from tidemirror.spec import specs_dataframe
 from tidemirror.streaming import mirror as m
 from tidemirror.streaming.jobs import PositionalAppend, WindowCounter
-from tidemirror.streaming.sinks import (JdbcMergeSink, ROW_CHANGE_SCHEMA, RowChangeWriter, member_change_rows,
-                                        print_batch)
+from tidemirror.streaming.sinks import (JdbcMergeSink, ROW_CHANGE_SCHEMA, RowChangeWriter, SqlTablesSink,
+                                        member_change_rows, print_batch)
 
 
 def _run(writer) -> None:
@@ -139,20 +139,25 @@ START_SCHEMA = "topic string, partition int, last_offset bigint"
 
 
 def open_source(spark: SparkSession, checkpoint: str, brokers: str, topics: str, offsets: str, security: str,
-                options: dict[str, str] | None = None) -> DataFrame:
+                options: dict[str, str] | None = None, max_records: int | None = None) -> DataFrame:
     """The stream of records that a launched mirror reads.
 
     ``options`` go to the Kafka source, such as ``maxOffsetsPerTrigger`` or
-    ``kafka.*`` login settings.  Files of records have no broker to ask for
+    ``kafka.*`` login settings.  ``max_records`` bounds a batch.  A file of
+    records is never split, so with a bound each file is a batch.
+
+    Files of records have no broker to ask for
     their end.  So a new mirror that starts at ``latest`` stores the last
     offset of each partition beside its checkpoint, and every start with that
     checkpoint reads only what came later.
     """
     if not brokers.startswith("file:"):
+        if max_records:
+            options = {"maxOffsetsPerTrigger": str(max_records)} | (options or {})
         return kafka_stream(spark, brokers, topics, offsets, security,
                             min_partitions=spark.sparkContext.defaultParallelism, **(options or {}))
     path = brokers[len("file:"):]
-    records = subscribe(stream_records(spark, path), topics)
+    records = subscribe(stream_records(spark, path, 1 if max_records else None), topics)
     if offsets != "latest":
         return records
     start = f"{checkpoint.rstrip('/')}-start"
@@ -179,6 +184,95 @@ def run_mirror(spark: SparkSession, specs, root: str, available_now: bool = True
                           processing_time=processing_time)
 
 
+def run_sql_mirror(spark: SparkSession, specs, url: str, checkpoint: str, properties: dict[str, str] | None = None,
+                   options: dict[str, str] | None = None, max_records: int | None = None, available_now: bool = True,
+                   processing_time: str | None = None, **args):
+    """Launch a mirror that keeps SQL tables current, one per spec whose topic is subscribed.
+
+    ``url`` and ``properties`` are those of a JDBC connection; the other
+    arguments are those of :func:`run_mirror`.  Missing tables are created.
+    """
+    args = validate_mirror_args(**args)
+    chosen = [s for s in specs if s.topic in parse_topics(args["topics"])]
+    m.check_specs(spark, chosen)
+    sink = SqlTablesSink(chosen, url, properties)
+    sink.create_tables(spark)
+    source = open_source(spark, checkpoint, options=options, max_records=max_records, **args)
+    writer = source.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+SQL_ROW_COLUMNS = {"name": "string", "member_id": "int", "status": "string", "account": "string",
+                   "amount": "decimal(38,9)", "currency": "string", "note": "string", "memo": "string",
+                   "create_date": "string", "modify_date": "string"}
+
+
+def launch_sql_mirror(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
+    """Launch the mirror into SQL tables; the current rows of all of them, as read back.
+
+    Without ``url``, an embedded Derby database in the run folder is used.
+    """
+    specs = c.specs(spark, folder)
+    root = new_run_dir(spark, "sql-mirror")
+    url = url or f"jdbc:derby:{root.replace('file:', '')}/db;create=true"
+    run_sql_mirror(spark, specs, url, f"{root}/checkpoint", brokers=f"file:{folder}/change_records.{{parquet}}",
+                   topics="ods.shop,ods.billing", offsets="earliest", security="PLAINTEXT").awaitTermination()
+    return reduce(DataFrame.unionByName, [
+        sink.read(spark).select(F.lit(sink.spec.target_name).alias("target_name"), key_text(sink.spec).alias("key_text"),
+                                *[(F.col(n) if n in sink.spec.column_names else F.lit(None)).cast(t).alias(n)
+                                  for n, t in SQL_ROW_COLUMNS.items()])
+        for sink in SqlTablesSink(specs, url).sinks])
+
+
+def publish_targets(spark: SparkSession, root: str, specs) -> None:
+    """Publish each target's current rows under its own SQL name, which outlives the session.
+
+    A publication has a folder of its own, so readers of an earlier one are
+    not disturbed.  With a shared metastore, other applications see the names.
+    """
+    out = new_run_dir(spark, "published")
+    for s in specs:
+        publish_location(spark, f"{s.target_name}_rows", write_parquet(m.published(spark, root, s),
+                                                                       f"{out}/{m.target_dir(s.target_name)}"))
+        columns = ", ".join(f"`{n}`" for n in s.column_names)
+        spark.sql(f"CREATE OR REPLACE VIEW {s.target_name} AS SELECT {columns} FROM {s.target_name}_rows")
+
+
+def column_profile(spark: SparkSession, names: list[str]) -> DataFrame:
+    """Rows, nulls and distinct values of every column of the named tables.
+
+    Equal values are counted before they meet, so a value that fills a column
+    costs one row per task.
+    """
+    tables = {name: spark.table(name) for name in names}
+    cells = reduce(DataFrame.unionByName, [
+        t.select(F.lit(name).alias("target_name"), F.explode(F.array(*[
+            F.struct(F.lit(n).alias("column_name"), F.col(n).cast("string").alias("value")) for n in t.columns])).alias("_c"))
+        .select("target_name", "_c.*") for name, t in tables.items()])
+    counted = (cells.groupBy("target_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("target_name", "column_name")
+               .agg(F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
+                    F.count("value").alias("distinct_values")))
+    columns = spark.createDataFrame([(name, n) for name, t in tables.items() for n in t.columns],
+                                    "target_name string, column_name string")
+    return (columns.join(counted, ["target_name", "column_name"], "left")
+            .select("target_name", "column_name",
+                    *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in ("rows", "nulls", "distinct_values")]))
+
+
+def publish_streamed_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream every target into storage, publish it by name, and profile it from a later session."""
+    specs = c.specs(spark, folder)
+    root = new_run_dir(spark, "streamed-tables")
+    m.start_mirror(stream_table(spark, folder), specs, root).awaitTermination()
+    publish_targets(spark, root, specs)
+    return column_profile(spark.newSession(), [s.target_name for s in specs])
+
+
 def mirror_entry_point(spark: SparkSession, folder: str) -> DataFrame:
     """Launch the mirror from arguments (archived records stand in for the broker); ods.member."""
     specs = c.specs(spark, folder)

@@ -12,7 +12,7 @@ from tidemirror.operators.state import apply_changes, latest_state, newest_per_k
 from tidemirror.operators.typed import accepted, typed_rows, routed_rows
 from tidemirror.plans import common as c
 from tidemirror.plans.analytics import quarantine_rejects
-from tidemirror.plans.log import resume_points
+from tidemirror.plans.log import committed_ends
 from tidemirror.plans.state import latest_state_member, latest_state_of
 from tidemirror.session import new_run_dir
 from tidemirror.sinks import publish_location, write_parquet
@@ -114,8 +114,7 @@ def state_as_of_time(spark: SparkSession, folder: str, as_of: str = "2026-03-05
 
 def _checkpointed_records(spark: SparkSession, folder: str, query_name: str) -> DataFrame:
     """Records the stopped query had committed: below each partition's resume point."""
-    rp = resume_points(spark, folder).filter((F.col("query_name") == query_name) & F.col("has_commit"))
-    limits = rp.select("topic", "partition", "resume_offset")
+    limits = committed_ends(spark, folder).filter(F.col("query_name") == query_name).drop("query_name")
     return (read_records(spark, folder).join(limits, ["topic", "partition"])
             .filter(F.col("offset") < F.col("resume_offset")).drop("resume_offset"))
 
@@ -135,8 +134,7 @@ def net_changes_between(spark: SparkSession, folder: str, query_name: str = "mir
     """
     spec = c.spec(spark, folder, c.MEMBER)
     values = spec.value_columns
-    rp = resume_points(spark, folder).filter((F.col("query_name") == query_name) & F.col("has_commit"))
-    limits = rp.select("topic", "partition", "resume_offset")
+    limits = committed_ends(spark, folder).filter(F.col("query_name") == query_name).drop("query_name")
     records = read_records(spark, folder).join(limits, ["topic", "partition"], "left")
     ch = c.changes(records, spec, keep=["resume_offset"])
     in_a = F.col("resume_offset").isNotNull() & (F.col("offset") < F.col("resume_offset"))

@@ -43,12 +43,12 @@ def publish_location(spark: SparkSession, name: str, path: str) -> DataFrame:
         ensure_database(spark, db)
     exists = spark.catalog.tableExists(name)
     partitioned = exists and any(c.isPartition for c in spark.catalog.listColumns(name))
-    if exists and not partitioned:
+    if exists and not partitioned and spark.table(name).schema == spark.read.parquet(path).schema:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
     else:
         # A partitioned table's partition list would still name the old
-        # folders, so it is registered afresh (an external table: no files
-        # are removed).
+        # folders, and other files may have other columns, so the name is
+        # registered afresh (an external table: no files are removed).
         if exists:
             spark.sql(f"DROP TABLE {name}")
         spark.catalog.createTable(name, path=path, source="parquet")
