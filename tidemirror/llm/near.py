@@ -29,14 +29,17 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 32, 6
+BITMAP_WORDS = 16
 WORD = re.compile(r"\w+")
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -172,6 +175,25 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.ListArray.from_arrays(offsets, np.concatenate(sets))], ["id", "bag"])
 
 
+def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per document, a bitmap in which every shingle sets one bit."""
+    for batch in _bags(batches):
+        bags = batch.column("bag")
+        owner = np.repeat(np.arange(len(bags)), np.diff(bags.offsets.to_numpy()))
+        place = bags.flatten().to_numpy().view(np.uint64) % np.uint64(64 * BITMAP_WORDS)
+        bits = np.zeros((len(bags), BITMAP_WORDS), dtype=np.uint64)
+        np.bitwise_or.at(bits, (owner, (place >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (place & np.uint64(63)))
+        offsets = np.arange(0, BITMAP_WORDS * (len(bags) + 1), BITMAP_WORDS, dtype=np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), pa.ListArray.from_arrays(offsets, bits.reshape(-1).view(np.int64))], ["id", "bits"])
+
+
+def _bits_missing(bits: str, other: str) -> Column:
+    """How many bits of one bitmap the other lacks: at least as many shingles are not shared."""
+    return reduce(add, [F.bit_count(F.col(bits)[i].bitwiseAND(F.bitwise_not(F.col(other)[i])))
+                        for i in range(BITMAP_WORDS)])
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose multisets of shingles are similar enough."""
     pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -192,7 +214,9 @@ def _possible_pairs(members: DataFrame, texts: DataFrame, similarity: float) ->
     shared.  The number of the other shingles and the sizes of two documents
     bound their similarity, and few documents of a large group outside its
     class pass that bound.  Lengths are compared before documents, so the work
-    grows with the number of different lengths, not with that of pairs.
+    grows with the number of different lengths, not with that of pairs.  Last,
+    bitmaps of the shingles tell how many two documents at least do not share.
+    No bound excludes a pair that is similar enough.
     """
     bags = texts.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(_bags, "id long, bag array<long>")
     own = (bags.select("id", F.explode("bag").alias("shingle"))
@@ -201,19 +225,24 @@ def _possible_pairs(members: DataFrame, texts: DataFrame, similarity: float) ->
     bounded = (members.join(own, "id", "left")
                .withColumn("common", F.col("size") - F.coalesce("own", F.lit(0)))
                .where(F.col("common") >= similarity * F.col("size")).drop("own").checkpoint())
+    bitmaps = (texts.join(bounded.select("id").distinct(), "id", "left_semi")
+               .mapInArrow(_bitmaps, "id long, bits array<long>").dropDuplicates(["id"]))
+    bounded = bounded.join(bitmaps, "id").checkpoint()
 
-    def possible(size: str, common: str, other_size: str, other_common: str):
-        most = F.least(common, other_common)
+    def possible(size: str, common: str, other_size: str, other_common: str, *more: Column) -> Column:
+        most = F.least(common, other_common, *more)
         return most >= similarity * (F.col(size) + F.col(other_size) - most)
 
     strays = bounded.where("class <> largest").select(
         "band", "key", F.col("id").alias("a"), F.col("class").alias("a_class"), F.col("size").alias("a_size"),
-        F.col("common").alias("a_common"))
+        F.col("common").alias("a_common"), F.col("bits").alias("a_bits"))
     lengths = bounded.groupBy("band", "key", "size").agg(F.max("common").alias("most"))
     partners = (strays.join(lengths, ["band", "key"])
                 .where(possible("a_size", "a_common", "size", "most")).drop("most"))
+    shared = [F.col("a_size") - _bits_missing("a_bits", "bits"), F.col("size") - _bits_missing("bits", "a_bits")]
     return (partners.join(bounded, ["band", "key", "size"])
             .where((F.col("class") != F.col("a_class")) & possible("a_size", "a_common", "size", "common"))
+            .where(possible("a_size", "a_common", "size", "common", *shared))
             .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
 
 
