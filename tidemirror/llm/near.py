@@ -14,9 +14,8 @@ candidates, and their full multisets are compared before they are linked.
 
 Groups of copies can be huge, so no step lists all pairs of a group.  Equal
 texts are reduced to one row first.  Within a band, each document is compared
-with two members: the one that shares bands with most documents, as the
-original of many copies does, and one drawn at random.  Linked documents form
-a class.  Where a band still holds several classes, the documents outside its
+with one member: the one that shares bands with most documents, as the
+original of many copies does.  Linked documents form a class.  Where a band still holds several classes, the documents outside its
 largest class are compared with all members of other classes that their sizes
 and unshared shingles allow, so that no link between classes is lost.
 
@@ -282,16 +281,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                    F.first("size").alias("size")))
     unique = unique.checkpoint()
 
-    # Candidates: members that share a band, compared with two of them chosen per band.
+    # Candidates: members that share a band, compared with one of them chosen per band.
     in_band = unique.select("id", "size", F.posexplode("bands").alias("band", "key"))
     sizes = in_band.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = (in_band.join(sizes, ["band", "key"])
               .withColumn("weight", F.sum("n").over(Window.partitionBy("id"))).checkpoint())
-    pivots = shared.groupBy("band", "key").agg(
-        F.max(F.struct("weight", (-F.col("id")).alias("id")))["id"].alias("hub"),
-        F.min(F.struct(F.xxhash64("id", "band").alias("draw"), "id"))["id"].alias("other"))
-    pairs = (shared.join(pivots, ["band", "key"])
-             .select(F.col("id").alias("a"), F.explode(F.array(-F.col("hub"), "other")).alias("b")))
+    hubs = shared.groupBy("band", "key").agg((-F.max(F.struct("weight", (-F.col("id")).alias("id")))["id"]).alias("b"))
+    pairs = shared.join(hubs, ["band", "key"]).select(F.col("id").alias("a"), "b")
     links = _verified(pairs, texts, similarity).checkpoint()
     classes = connected_classes(links)
 
