@@ -33,6 +33,13 @@ def test_exact_groups_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(min(g)[1] for g in groups.values())
 
 
+def test_blanks_near_the_start_do_not_split_a_group(spark):
+    texts = [(1, "Title\nand a body of some length"), (2, "Title" + "\n" * 60 + "and a body of some length"),
+             (3, " " * 70 + "Title and a body of some length"), (4, "Title")]
+    found = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact.duplicate_groups(rows(spark, texts)).collect()}
+    assert found == {1: (3, 3, False), 2: (3, 3, False), 3: (3, 3, True), 4: (4, 1, True)}
+
+
 def test_empty_tables(spark):
     nothing = rows(spark, [])
     for result in (exact.duplicate_groups(nothing), exact.drop_duplicates_by_content(nothing),

@@ -35,14 +35,14 @@ def _sorted_runs(docs: DataFrame) -> DataFrame:
     run, and ``shard`` is null for all but the very frequent texts.
     """
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.withColumn("content_hash", F.xxhash64(normalised(F.col("text"))))
+    rows = (docs.withColumn("content_hash", F.xxhash64(normalised(F.col("text"))))
+            .withColumn("head", F.substring(normalised(F.col("text")), 1, 16)))
     share = docs.count() / ranges
     frequent = (rows.groupBy("content_hash").agg(F.count(F.lit(1)).alias("copies"))
                 .where(F.col("copies") > share).select("content_hash", F.lit(True).alias("frequent")))
     # At most one text per range exceeds the share, so this side is bounded.
     dealt = (rows.join(F.broadcast(frequent), "content_hash", "left")
              .withColumn("shard", F.when(F.col("frequent"), F.pmod(F.xxhash64("id", F.lit(7)), F.lit(ranges))))
-             .withColumn("head", F.substring(normalised(F.substring("text", 1, 64)), 1, 16))
              .drop("frequent")
              .repartitionByRange("head", "content_hash", "shard")
              .withColumn("content", normalised(F.col("text")))
