@@ -29,7 +29,7 @@ def distinct_by_shingles(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents of the mix, stored in the order of the mixed stream."""
+    """Store all documents in the order of the mixed stream, with what the mix does not take at its end."""
     return mixing.mixed_stream(docs)
 
 

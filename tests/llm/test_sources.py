@@ -38,6 +38,18 @@ def test_mix_follows_the_weights(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_stream_keeps_what_the_mix_does_not_take(spark):
+    sources = ["large"] * 1000 + ["b"] * 10 + ["c"] * 10
+    docs = spark.createDataFrame(list(enumerate(sources)), "doc_id long, source string")
+    mixed = {r.doc_id for r in mixing.mixed_stream(docs, only_mix=True).collect()}
+    assert 20 < len(mixed) < 40
+    for weights in (None, {"b": 1.0, "c": 1.0}):
+        stream = [r.doc_id for r in mixing.mixed_stream(docs, weights=weights).collect()]
+        assert sorted(stream) == list(range(1020))
+        assert {sources[i] for i in stream[40:]} == {"large"}
+    assert set([r.doc_id for r in mixing.mixed_stream(docs).collect()][:len(mixed)]) == mixed
+
+
 def test_captures_see_the_lists_of_their_day(spark):
     def day(d, h=0):
         return datetime(2025, 1, d, h)

@@ -144,11 +144,16 @@ def _join(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
     return left.join(renamed, same, "left").drop(*[f"{k}_key" for k in keys])
 
 
-def mixed_stream(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix with their own columns, sorted into the order of the stream.
+def mixed_stream(docs: DataFrame, only_mix: bool = False, id_col: str = "doc_id", **options) -> DataFrame:
+    """All documents with their own columns, sorted into the order of the stream.
 
-    Written to files, part after part holds the stream from its start.
-    ``options`` are those of ``mix_sources``.
+    Documents beyond the mix (those without ``in_mix``) follow at its end, and
+    are left out only with ``only_mix``.  Written to files, part after part
+    holds the stream from its start.  ``options`` are those of ``mix_sources``.
     """
-    mixed = mix_sources(docs, **options).where("in_mix")
-    return mixed.repartitionByRange("mix_order").sortWithinPartitions("mix_order").select(*docs.columns)
+    mixed = mix_sources(docs, id_col=id_col, **options)
+    if only_mix:
+        mixed = mixed.where("in_mix")
+    # Sources without a weight have no place in the stream; the hash spreads them over the last parts.
+    order = [F.desc("in_mix"), F.asc_nulls_last("mix_order"), F.xxhash64(id_col)]
+    return mixed.repartitionByRange(*order).sortWithinPartitions(*order).select(*docs.columns)
