@@ -100,3 +100,13 @@ def test_repeated_passages_keep_the_first_occurrence(spark):
     assert text[found[2].start:found[2].start + found[2].length] == passage
     left = {r.doc_id: r.text for r in lines.without_passages(docs, spans).collect()}
     assert left[2] == "Another start. \nAll rights reserved." and left[1] == texts[0][1] and left[4] is None
+
+
+def test_passages_repeated_within_one_document(spark):
+    passage = " ".join(f"Sentence number {k} has a few words more." for k in range(8))
+    texts = [(1, "Nothing in common."), (2, "\n".join(["Own start.", *[passage] * 50, "Own end."])), (3, passage)]
+    docs = rows(spark, texts)
+    spans = lines.repeated_passages(docs)
+    assert {(r.doc_id, r.first_id) for r in spans.collect()} == {(2, 2), (3, 2)}
+    left = {r.doc_id: r.text for r in lines.without_passages(docs, spans).collect()}
+    assert left == {1: texts[0][1], 2: f"Own start.\n{passage}\n\nOwn end.", 3: ""}

@@ -28,7 +28,7 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Spans of documents that repeat a passage of an earlier document."""
+    """Spans of documents that repeat a passage of an earlier document or of their own text."""
     return lines.repeated_passages(documents(spark, folder))
 
 

@@ -1,4 +1,4 @@
-"""Remove passages that repeat across documents, by hashing their lines.
+"""Remove passages that repeat earlier text, by hashing their lines.
 
 Lines are cut further at the ends of sentences, so that a passage is found
 even where it was pasted into a line.  Units are normalised (case and white
@@ -8,8 +8,8 @@ count as repeated, and repeated units that follow each other form a passage.
 Passages of fewer than ``least_words`` words are left alone, so common short
 lines stay where they are.
 
-A unit may occur in most documents.  The earliest occurrence is found by a
-partial aggregate, and occurrences are joined to it, which adaptive execution
+A unit may occur in most documents.  Each document marks its own repetitions,
+the first document with a unit is found by a partial aggregate, and occurrences are joined to it, which adaptive execution
 splits where a digest is frequent.
 
 Null and empty texts have no units.  Rows without an id are ignored.  Rows
@@ -43,12 +43,15 @@ def text_units(text: str) -> Iterator[tuple[int, int, int, int]]:
 
 
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["digest", "id", "unit", "start", "length", "words"]
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32()]
+    names = ["digest", "id", "unit", "start", "length", "words", "again"]
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.bool_()]
     for batch in batches:
         rows: list[tuple] = []
         for key, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-            rows += [(digest, key, i, *place) for i, (digest, *place) in enumerate(text_units(text))]
+            seen: set[int] = set()
+            for i, (digest, *place) in enumerate(text_units(text)):
+                rows.append((digest, key, i, *place, digest in seen))
+                seen.add(digest)
             if len(rows) > 100_000:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
                 rows = []
@@ -61,19 +64,21 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """The passages to remove: one row per span of a document that repeats earlier text.
 
     Columns: the id, ``start``, ``length``, ``words``, and ``first_id`` with
-    the smallest id of the documents that keep a part of the passage.
+    the smallest id of the documents that keep a part of the passage, which may
+    be the document itself.
     """
     texts = docs.select(docs[id_col].cast("bigint").alias("id"), docs[text_col].alias("text")).where(
         "id IS NOT NULL AND text IS NOT NULL")
-    units = texts.mapInArrow(_units, "digest long, id long, unit int, start int, length int, words int")
+    units = texts.mapInArrow(_units, "digest long, id long, unit int, start int, length int, words int, "
+                                     "again boolean")
     firsts = (units.groupBy("digest")
-              .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count(F.lit(1)).alias("n"))
-              .where("n > 1 AND first_id < last_id").select("digest", "first_id"))
+              .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.max("again").alias("again"))
+              .where("again OR first_id < last_id").select("digest", "first_id"))
     # Written first, so that the join below sees two plain sides and can split a frequent digest.
     shared = new_run_dir(docs.sparkSession, "repeated-units")
     firsts.write.parquet(shared)
     firsts = docs.sparkSession.read.parquet(shared)
-    repeated = units.join(firsts, "digest").where("id > first_id")
+    repeated = units.join(firsts, "digest").where("again OR id > first_id")
     place = Window.partitionBy("id").orderBy("unit")
     return (repeated.withColumn("run", F.col("unit") - F.dense_rank().over(place))
             .groupBy("id", "run")
