@@ -82,3 +82,27 @@ def test_fingerprints_tell_order_and_edits(spark):
     assert found["same"] == found["empty"] == found["one"] == found["repeats"] == 1
     assert found["other"] == found["half empty"] == 0
     assert 0 < found["edited"] < found["moved"] < 1
+
+
+def test_wrapped_licence_notices(spark):
+    as_is = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR\nIMPLIED.'
+    mit = ("MIT License\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software "
+           'and associated documentation files (the "Software"), to deal\nin the Software without restriction, subject to '
+           "the following conditions:\n\nThe above copyright notice and this permission notice shall be included in all\n"
+           "copies or substantial portions of the Software.\n\n" + as_is)
+    isc = ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby "
+           "granted, provided that the above\ncopyright notice and this permission notice appear in all copies.\n\n" + as_is)
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that "
+           "the following conditions are met:\n{0}Redistributions of source code must retain the above copyright\n   notice, "
+           "this list of conditions and the following disclaimer.\n{1}Redistributions in binary form must reproduce the above "
+           "copyright\n   notice in the documentation.\n\nTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"
+           '\n"AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.')
+    gpl = ("This program is free software{0} you can redistribute it and/or modify\nit under the terms of the GNU General "
+           "Public License as published by\nthe Free Software Foundation{1} either version {2} of the License, or\n(at your "
+           "option) any later version.")
+    cases = [(mit, "MIT"), (isc, "ISC"), (bsd.format("1. ", "2. "), "BSD-2-Clause"), (bsd.format("* ", "* "), "BSD-2-Clause"),
+             (gpl.format(";", ";", 2), "GPL-2.0"), (gpl.format(":", ",", 3), "GPL-3.0"),
+             ("Home\nReleased under the MIT License\nContact", "MIT"), ("Licensed under\nCC BY-NC 4.0", "CC-BY-NC")]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    found = {r.doc_id: r.licences for r in licences.scan_licences(docs).collect()}
+    assert found == {i: [name] for i, (_, name) in enumerate(cases)}

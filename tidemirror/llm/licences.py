@@ -1,6 +1,8 @@
 """Find the licences that a document states, sentence by sentence.
 
-A text is cut into sentences, which are normalised to lower-case words.
+A text is cut into sentences at blank lines and full stops, which are
+normalised to lower-case words.  A known sentence may be wrapped over lines.
+It begins and ends at the end of a line, a sentence, a colon or a semicolon.
 Known licence sentences have identifiers.  The identifiers found in a
 document, in order, are then matched against ordered rules: a licence is
 stated where all sentences of one of its rules follow each other, whatever
@@ -21,12 +23,13 @@ from pyspark.sql import Column, DataFrame, functions as F
 HINT = r"(?i)licen[sc]e|permission|redistribution|copyright|warranty|rights reserved|public domain|spdx"
 
 # Identifier and pattern of a whole normalised sentence.  Digits of versions are words of their own.
+# A space also stands for a line break, a dot does not.
 SENTENCES = {
     "mit-name": r"(this \w+ is )?(released|licensed|distributed) under (the )?(terms of )?(the )?mit licen[sc]e",
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software.*",
     "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies or.*",
-    "as-is": r"(the|this) software is provided (by .*)?as is .*",
-    "isc-grant": r"permission to use copy modify and or distribute this software for any purpose with or without fee.*",
+    "as-is": r"(the|this) software is provided (by [\s\S]*?)?as is .*",
+    "isc-grant": r"permission to use copy modify and (or )?distribute this software for any purpose with or without fee.*",
     "apache2-name": r"(this \w+ is )?(released|licensed|distributed) under (the )?(terms of )?(the )?apache licen[sc]e"
                     r"( version)? 2( 0)?( the license)?",
     "apache2-comply": r"you may not use this file except in compliance with the license",
@@ -35,21 +38,23 @@ SENTENCES = {
                  r"licen[sc]e( version| v)? ?2( 0)?",
     "gpl3-name": r"(this \w+ is )?(released|licensed|distributed) under (the )?(terms of )?(the )?gnu general public "
                  r"licen[sc]e( version| v)? ?3( 0)?",
-    "gpl2-grant": r"this program is free software you can redistribute it .* version 2 .*",
-    "gpl3-grant": r"this program is free software you can redistribute it .* version 3 .*",
+    "gpl2-grant": r"this program is free software you can redistribute it [\s\S]*? version 2( .*)?",
+    "gpl3-grant": r"this program is free software you can redistribute it [\s\S]*? version 3( .*)?",
     "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted.*",
     "bsd-source": r"redistributions of source code must retain the above copyright notice.*",
     "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice.*",
-    "bsd-endorse": r"neither the names? of .* may be used to endorse or promote products.*",
+    "bsd-endorse": r"neither the names? of [\s\S]*? may be used to endorse or promote products.*",
     "cc0": r".*(cc0|dedicated to the public domain).*",
     "cc-by-nc-nd": r".*(cc by nc nd|attribution noncommercial noderivatives|attribution noncommercial noderivs).*",
     "cc-by-nc-sa": r".*(cc by nc sa|attribution noncommercial sharealike).*",
     "cc-by-nc": r".*(cc by nc|attribution noncommercial).*",
     "cc-by-nd": r".*(cc by nd|attribution noderivatives|attribution noderivs).*",
     "cc-by-sa": r".*(cc by sa|attribution sharealike).*",
-    "cc-by": r".*(licensed|licence|license|under).*(cc by|creative commons attribution).*",
+    "cc-by": r".*(licensed|licence|license|under).*(\n.*)?(cc by|creative commons attribution)"
+             r"(?! (nc|nd|sa|noncommercial|noderiv|sharealike)).*",
     "reserved": r"(copyright .*)?all rights reserved",
 }
+PATTERNS = {name: pattern.replace(" ", r"\s") for name, pattern in SENTENCES.items()}
 
 # Licence and the sentences that state it, in order.  Longer rules of a family come first.
 RULES = (
@@ -76,20 +81,28 @@ RULES = (
 
 
 def normalised_sentences(text: Column) -> Column:
-    """Sentences that could be about licences, as lower-case words separated by single spaces."""
-    hinted = F.filter(F.split(text, r"\n|[.!?;:]+(?=\s|$)"), lambda s: s.rlike(HINT))
-    return F.transform(hinted, lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " ")))
+    """Sentences that could be about licences, as lower-case words separated by single spaces or line breaks."""
+    hinted = F.filter(F.split(text, r"\n[^\p{L}\p{N}\n]*+\n|[.!?]+(?=\s|$)"), lambda s: s.rlike(HINT))
+
+    def normal(sentence: Column) -> Column:
+        parts = F.regexp_replace(F.lower(sentence), r"[:;]+(?=\s|$)", "\n")
+        words = F.regexp_replace(parts, r"[^\p{L}\p{N}\n]+", " ")
+        return F.btrim(F.regexp_replace(words, r" ?\n[ \n]*", "\n"), F.lit(" \n"))
+
+    return F.transform(hinted, normal)
 
 
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known licence sentences of a text, in order."""
     def identify(sentence: Column) -> Column:
         known = F.lit(None).cast("string")
-        for name, pattern in reversed(SENTENCES.items()):
+        for name, pattern in reversed(PATTERNS.items()):
             known = F.when(sentence.rlike(f"^(?:{pattern})$"), name).otherwise(known)
         return known
 
-    return F.when(text.rlike(HINT), F.array_compact(F.transform(normalised_sentences(text), identify))).otherwise(
+    any_known = F.lit(f"(?m)^(?:{'|'.join(PATTERNS.values())})$")
+    found = F.flatten(F.transform(normalised_sentences(text), lambda s: F.regexp_extract_all(s, any_known, F.lit(0))))
+    return F.when(text.rlike(HINT), F.array_compact(F.transform(found, identify))).otherwise(
         F.array().cast("array<string>"))
 
 
