@@ -106,3 +106,16 @@ def test_wrapped_licence_notices(spark):
     docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
     found = {r.doc_id: r.licences for r in licences.scan_licences(docs).collect()}
     assert found == {i: [name] for i, (_, name) in enumerate(cases)}
+
+
+def test_licence_sentences_without_the_word_licence(spark):
+    cases = [("Released under CC0.", "cc0"), ("Dedicated to the public\ndomain.", "cc0"),
+             ("This text is under CC BY 4.0.", "cc-by"), ("CC BY-SA 4.0", "cc-by-sa"), ("CC BY-ND 4.0", "cc-by-nd"),
+             ("CC BY-NC 4.0", "cc-by-nc"), ("CC BY-NC-SA 4.0", "cc-by-nc-sa"), ("Attribution-NonCommercial-NoDerivs", "cc-by-nc-nd"),
+             ("This software is provided as is and without support.", "as-is"), ("All rights\nreserved.", "reserved"),
+             ("This program is free software: you can redistribute it under version 2 of the GPL.", "gpl2-grant"),
+             ("This program is free software: you can redistribute it under version 3 of the GPL.", "gpl3-grant"),
+             ("Neither the name of the group may be used to endorse or promote products.", "bsd-endorse")]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    found = {r.doc_id: r.sentence_ids for r in licences.scan_licences(docs).collect()}
+    assert found == {i: [name] for i, (_, name) in enumerate(cases)}

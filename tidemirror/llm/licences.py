@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 # Words without which no sentence below can occur.
-HINT = r"(?i)licen[sc]e|permission|redistribution|copyright|warranty|rights reserved|public domain|spdx"
+HINT = (r"(?i)licen[sc]e|permission|redistribution|copyright|software|endorse|rights\W+reserved|public\W+domain|"
+        r"attribution|cc0|cc\W+by")
 
 # Identifier and pattern of a whole normalised sentence.  Digits of versions are words of their own.
 # A space also stands for a line break, a dot does not.
