@@ -119,3 +119,14 @@ def test_licence_sentences_without_the_word_licence(spark):
     docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
     found = {r.doc_id: r.sentence_ids for r in licences.scan_licences(docs).collect()}
     assert found == {i: [name] for i, (_, name) in enumerate(cases)}
+
+
+def test_fingerprints_tell_order_in_short_texts(spark):
+    rows = []
+    for n in range(40):
+        words = [f"w{n}x{k}" for k in range(30)]
+        rows.append((" ".join(words), " ".join(words[15:] + words[:15])))
+    docs = spark.createDataFrame(rows, "one string, other string")
+    like = docs.select(F.avg(fingerprint.likeness(
+        fingerprint.component_hashes(F.col("one")), fingerprint.component_hashes(F.col("other"))))).first()[0]
+    assert 0.2 < like < 0.5

@@ -2,9 +2,10 @@
 
 A text is a sequence of words, and every word starts a k-mer: the word and
 the ones after it, fewer at the end of the text.  Repeated k-mers are numbered
-by occurrence, so they stay apart.  Hashes divide the k-mers among the
-components of the fingerprint.  Each component takes its few smallest k-mers,
-puts them back in the order of the text and hashes the tuple.  So two texts
+by occurrence, so they stay apart.  Their hashes lie on a circle, on which each
+component of the fingerprint has a point.  The component takes the few k-mers
+that follow its point, puts them back in the order of the text and hashes the
+tuple.  So short texts, too, have several k-mers in every component.  So two texts
 agree in a component only where they share these k-mers in the same order.
 
 Everything is an expression over one row's array of words: no row is expanded
@@ -60,30 +61,40 @@ def _pack(hashed: Column, place: Column) -> Column:
 
 
 def component_hashes(text: Column) -> Column:
-    """The fingerprint as an array with one hash per component, null where it has no k-mer."""
+    """The fingerprint as an array with one hash per component, all null for a text without words."""
     words = F.filter(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda w: w != "")
     packed = _let(words, lambda w: F.sort_array(F.transform(w, lambda x, i: _pack(
         F.xxhash64(x, *[F.get(w, i + k) for k in range(1, KMER_WORDS)]), i))))
-    # The top bits of the new hashes deal the sorted k-mers to components.
+    # The top bits of the new hashes say which component's point comes before a k-mer.
     def component(x: Column) -> Column:
         return F.shiftright(x, 65 - COMPONENTS.bit_length())
 
-    def smallest(sorted_: Column) -> Column:
+    half = COMPONENTS // 2
+
+    def following(sorted_: Column, i: Column) -> Column:
+        n = F.size(sorted_)
+        taken = F.transform(F.sequence(F.lit(0), F.least(F.lit(KMERS_PER_COMPONENT), n) - 1),
+                            lambda k: F.get(sorted_, F.pmod(i + k, n)))
+        in_order = F.array_sort(F.transform(taken, lambda x: F.struct(
+            x.bitwiseAND(F.lit(PLACES)), x.bitwiseAND(F.lit(~PLACES)).alias("hash"))))
+        return F.xxhash64(F.transform(in_order, lambda x: x["hash"]))
+
+    def spread(groups: Column) -> Column:
+        """Components without a k-mer of their own begin with the next one that has some."""
+        own = F.flatten(F.transform(groups, lambda g, j: F.array_repeat(
+            g["hash"], (g["at"] - F.when(j > 0, F.get(groups, j - 1)["at"]).otherwise(-half - 1)).cast("int"))))
+        return F.concat(own, F.array_repeat(
+            F.get(groups, F.lit(0))["hash"], (half - 1 - F.element_at(groups, -1)["at"]).cast("int")))
+
+    def components(sorted_: Column) -> Column:
         begins = F.array_compact(F.transform(sorted_, lambda x, i: F.when(
             (i == 0) | (component(x) != component(F.get(sorted_, i - 1))), i)))
-        return _let(begins, lambda b: F.map_from_arrays(
-            F.transform(b, lambda i: component(F.get(sorted_, i))),
-            F.transform(b, lambda i, j: F.xxhash64(F.transform(
-                F.array_sort(F.transform(
-                    F.slice(sorted_, i + 1, F.least(F.lit(KMERS_PER_COMPONENT),
-                                                    F.coalesce(F.get(b, j + 1), F.size(sorted_)) - i)),
-                    lambda x: F.struct(x.bitwiseAND(F.lit(PLACES)), x.bitwiseAND(F.lit(~PLACES)).alias("hash")))),
-                lambda x: x["hash"])))))
+        groups = F.transform(begins, lambda i: F.struct(
+            component(F.get(sorted_, i)).alias("at"), following(sorted_, i).alias("hash")))
+        return F.when(F.size(sorted_) == 0, F.array_repeat(F.lit(None).cast("bigint"), COMPONENTS)).otherwise(
+            _let(groups, spread))
 
-    half = COMPONENTS // 2
-    found = _let(F.sort_array(_numbered(packed)), smallest)
-    return _let(found, lambda m: F.transform(F.sequence(F.lit(-half), F.lit(half - 1)),
-                                             lambda c: F.try_element_at(m, c.cast("bigint"))))
+    return _let(F.sort_array(_numbered(packed)), components)
 
 
 def fingerprint_text(components: Column) -> Column:
