@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemirror.llm import bpe, exact, language, licences, lines, mixing, near, web_archive
+from tidemirror.llm import align, bpe, counts, exact, language, licences, lines, mixing, near, web_archive
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,3 +54,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit_language_model(docs.where(~unseen))
     return (language.predict_languages(docs.select("doc_id", "text"), model)
             .select("doc_id", unseen.alias("held_out"), "lang_pred", "score"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens of every document by the byte-level vocabulary."""
+    return counts.count_tokens(documents(spark, folder))
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    return align.alignment_summary(documents(spark, folder))

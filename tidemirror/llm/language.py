@@ -12,27 +12,28 @@ The model is fitted on a bounded sample of labelled documents: at most
 their id.  It keeps the ``keep`` most frequent entries of each kind and
 language, so its size is bounded too.
 
-Texts that are null or have no letter get ``und`` and a score of 0.  Without
-labelled documents every text gets ``und``.  Ties go to the language that
-comes first in the alphabet.
+Texts that are null or have no letter get ``und`` and a score of 0, and so
+does every text if there are no labelled documents.  All other texts get a
+language; where no part of any word is known, it is the one with the most
+words in the sample.  Ties go to the language that comes first in the
+alphabet.  Texts are read whole.  Added columns replace those of their name.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 UNKNOWN = "und"
 LONGEST = 6
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
 
 def word_grams(word: str, n: int) -> list[str]:
@@ -48,6 +49,8 @@ class LanguageModel:
         """``counts[kind][entry][language]`` with kind 0 for words, n for n-grams."""
         self.languages = sorted(languages)
         self.tables: list[dict[str, tuple[float, ...]]] = []
+        words = Counter({x: sum(found.get(x, 0) for found in counts.get(0, {}).values()) for x in self.languages})
+        self.usual = words.most_common(1)[0][0] if words else UNKNOWN
         for kind in range(LONGEST + 1):
             entries = counts.get(kind, {})
             totals = {language: 1 + sum(found.get(language, 0) for found in entries.values())
@@ -88,7 +91,7 @@ class Predictor:
         places = np.array([self.rows[w] for w in words])
         places = places[places >= 0]
         if not len(places):
-            return UNKNOWN, 0.0
+            return self.model.usual, 1 / len(self.model.languages)
         mean = self.rows.costs[places].mean(axis=0)
         best = int(mean.argmin())
         return self.model.languages[best], float(1 / np.exp(mean[best] - mean).sum())
@@ -121,10 +124,14 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
     rows = labelled.select(labelled[id_col].alias("id"), labelled[text_col].alias("text"),
                            labelled[language_col].alias("language"))
     rows = rows.where("language IS NOT NULL AND text IS NOT NULL").withColumn("draw", F.xxhash64("id"))
-    # Rank ids first, so that only the sampled texts are moved.
-    ranked = Window.partitionBy("language").orderBy("draw", "id")
-    chosen = (rows.select("language", "draw", "id").withColumn("place", F.row_number().over(ranked))
-              .where(F.col("place") <= sample_per_language).select("id", "language"))
+    # Rank ids first, so that only the sampled texts are moved.  A language is ranked in parts,
+    # whose best are ranked again, as most documents may have the same language.
+    chosen = rows.select("language", "draw", "id", F.pmod(F.crc32(F.col("id").cast("string").cast("binary")), F.lit(64))
+                         .alias("part"))
+    for group in (["language", "part"], ["language"]):
+        ranked = Window.partitionBy(*group).orderBy("draw", "id")
+        chosen = chosen.withColumn("place", F.row_number().over(ranked)).where(F.col("place") <= sample_per_language)
+    chosen = chosen.select("id", "language")
     sample = rows.select("id", "text", "language").join(F.broadcast(chosen), ["id", "language"], "left_semi")
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,19 +174,15 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("language string, score double")
-    def predict(texts):
-        return pd.DataFrame([_predictor(shared.value).predict(t) for t in texts], columns=["language", "score"])
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        # Costs of words are remembered for one task, so that idle workers hold none.
+        predictor = Predictor(shared.value)
+        for texts in batches:
+            yield pd.DataFrame([predictor.predict(t) for t in texts], columns=["language", "score"])
 
     kept = [docs[c] for c in docs.columns if c not in (language_out, score_out)]
-    return (docs.select(*kept, predict(docs[text_col]).alias("_predicted"))
-            .withColumn(language_out, F.col("_predicted.language"))
-            .withColumn(score_out, F.col("_predicted.score")).drop("_predicted"))
-
-
-@lru_cache(maxsize=1)
-def _predictor(model: LanguageModel) -> Predictor:
-    """Kept between the batches of a Python process; models compare by identity."""
-    return Predictor(model)
+    rows = docs.select(F.struct(*kept).alias("row"), predict(docs[text_col]).alias("predicted"))
+    return rows.select("row.*", F.col("predicted.language").alias(language_out), F.col("predicted.score").alias(score_out))
 
 
 def held_out(id_column: Column) -> Column:
@@ -188,9 +191,11 @@ def held_out(id_column: Column) -> Column:
 
 
 def drop_unidentified(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", language_col: str = "lang",
-                      least_score: float = 0.3) -> DataFrame:
+                      least_score: float = 0.0) -> DataFrame:
     """The documents with a recognised language; those without one go.
 
+    Only texts without any letter have none.  Callers who want to drop
+    uncertain ones as well can ask for a ``least_score``.
     The model learns from the documents' own labels.  Where there are none,
     nothing is dropped.
     """
