@@ -25,9 +25,9 @@ import json
 import os
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, functions as F, types as T
@@ -115,15 +115,9 @@ class TokenAligner:
         return a, b, *(s[last].astype(np.int32) for s in sizes)
 
 
-@lru_cache(maxsize=1)
-def aligner(folder: str) -> TokenAligner:
-    """Both tokenizers, once per Python process."""
-    return TokenAligner(folder)
-
-
 def _lists(rows: list[np.ndarray]) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, rows)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([NOTHING, *rows])))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(rows)))
 
 
 def align_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabularies: str | None = None,
@@ -138,7 +132,7 @@ def align_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     fields = docs.select(docs[id_col], docs[text_col].alias("text_to_align"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = aligner(folder)
+        both = TokenAligner(folder)  # for one task, so that idle workers hold no vocabularies
         for batch in batches:
             rows: list[tuple] = []
             held, first = 0, 0
@@ -154,33 +148,11 @@ def align_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return fields.mapInArrow(align, T.StructType([fields.schema[0], *(T.StructField(c, ids) for c in IDS)]))
 
 
-def _rows(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-    """The four arrays of each document in a batch of alignments."""
-    columns = [batch.column(c) for c in IDS]
-    values = [c.values.to_numpy() for c in columns]
-    ends = [c.offsets.to_numpy() for c in columns]
-    for k in range(len(batch)):
-        yield tuple(v[e[k]:e[k + 1]] for v, e in zip(values, ends, strict=True))
-
-
-def _links(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> np.ndarray:
-    """The linked pairs of a document, each as one number."""
+def linked_pairs(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> np.ndarray:
+    """The id pairs that are linked, each as one number with the id of A in its upper half."""
     return a[np.cumsum(a_sizes) - 1].astype(np.int64) << 32 | b[np.cumsum(b_sizes) - 1]
 
 
-def link_counts(aligned: DataFrame) -> DataFrame:
-    """How often each pair of ids is linked in the whole corpus: ``a_id``, ``b_id``, ``links``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs, times = np.unique(np.concatenate([_links(*row) for row in _rows(batch)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((pairs >> 32).astype(np.int32)), pa.array(pairs.astype(np.int32)), pa.array(times)],
-                ["a_id", "b_id", "links"])
-
-    counted = aligned.select(*IDS).mapInArrow(count, "a_id int, b_id int, links long")
-    return counted.groupBy("a_id", "b_id").agg(F.sum("links").alias("links"))
-
-
 class GroupWriter:
     """Writes groups as text: ids joined by commas, a bar between A and B, a semicolon between groups."""
 
@@ -202,6 +174,30 @@ class GroupWriter:
         return "".join(map(self.texts.__getitem__, order.tolist()))[:-1]
 
 
+def _aligned_documents(docs: DataFrame, id_col: str, text_col: str, folder: str) -> DataFrame:
+    """Counts and digest of each document's groups, and its different linked pairs with their numbers."""
+    fields = docs.select(docs[id_col], docs[text_col].alias("text_to_align"))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        both, writer = TokenAligner(folder), GroupWriter()
+        for batch in batches:
+            counts, digests, pairs, times = [], [], [], []
+            for text in batch.column(1):
+                groups = both.align(text.as_py())
+                found, number = np.unique(linked_pairs(*groups), return_counts=True)
+                pairs.append(found)
+                times.append(number.astype(np.int32))
+                counts.append((len(groups[0]), len(groups[1]), len(groups[2])))
+                digests.append(hashlib.sha256(writer.write(*groups).encode()).hexdigest() if len(found) else "")
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *(pa.array(c, pa.int64()) for c in zip(*counts, strict=True)), pa.array(digests),
+                 _lists(pairs), _lists(times)],
+                [id_col, "n_a", "n_b", "n_groups", "groups_sha256", "pairs", "times"])
+
+    return fields.mapInArrow(describe, f"`{id_col}` {fields.schema[0].dataType.simpleString()}, n_a long, n_b long, "
+                             "n_groups long, groups_sha256 string, pairs array<long>, times array<int>")
+
+
 def alignment_summary(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       vocabularies: str | None = None) -> DataFrame:
     """Align every document and weigh its links by how common they are in the corpus.
@@ -211,34 +207,26 @@ def alignment_summary(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ``count_sum`` (the links' corpus counts added up) and ``groups_sha256``
     (digest of the groups as text, empty without tokens).
 
-    Alignments are written once to the shared checkpoint folder and read
-    twice, as encoding costs more than reading.
+    Each document's linked pairs are written once to the shared checkpoint
+    folder and read twice, as encoding costs more than reading.
     """
     stored = new_run_dir(docs.sparkSession, "alignments")
-    align_texts(docs, id_col, text_col, vocabularies).write.parquet(stored)
+    _aligned_documents(docs, id_col, text_col, vocabularies or os.environ["TOKENIZER_DIR"]).write.parquet(stored)
     aligned = docs.sparkSession.read.parquet(stored)
-    counts = link_counts(aligned).toPandas()
-    keys = counts["a_id"].to_numpy(np.int64) << 32 | counts["b_id"].to_numpy(np.int64)
-    best = (counts["links"] == counts.groupby("b_id")["links"].transform("max")).to_numpy()
-    order = np.argsort(keys)
-    shared = docs.sparkSession.sparkContext.broadcast((keys[order], counts["links"].to_numpy()[order], best[order]))
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, links, best = shared.value
-        writer = GroupWriter()
-        for batch in batches:
-            rows = []
-            for a, b, a_sizes, b_sizes in _rows(batch):
-                if len(a):
-                    found = np.searchsorted(keys, _links(a, b, a_sizes, b_sizes))
-                    digest = hashlib.sha256(writer.write(a, b, a_sizes, b_sizes).encode()).hexdigest()
-                    rows.append((len(a), len(b), len(a_sizes), len(found), int(best[found].sum()),
-                                 int(links[found].sum()), digest))
-                else:
-                    rows.append((0, 0, 0, 0, 0, 0, ""))
-            columns = [pa.array(c, pa.string() if k == 6 else pa.int64()) for k, c in enumerate(zip(*rows, strict=True))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], [id_col, *names])
-
-    names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
-    kinds = [T.StructField(n, T.StringType() if n == "groups_sha256" else T.LongType()) for n in names]
-    return aligned.mapInArrow(summarise, T.StructType([aligned.schema[0], *kinds]))
+    counts = (aligned.select(F.inline(F.arrays_zip("pairs", "times"))).groupBy("pairs").agg(F.sum("times").alias("links"))
+              .orderBy("pairs").toPandas())
+    best = counts["links"] == counts.groupby(counts["pairs"] & 0xFFFFFFFF)["links"].transform("max")
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (counts["pairs"].to_numpy(), counts["links"].to_numpy(), best.to_numpy()))
+
+    @F.pandas_udf("n_links long, n_best long, count_sum long")
+    def weigh(pairs: pd.Series, times: pd.Series) -> pd.DataFrame:
+        known, links, best = shared.value
+        rows = []
+        for found, number in zip(pairs, times, strict=True):
+            at = np.searchsorted(known, found)
+            rows.append((number.sum(), number[best[at]].sum(), number @ links[at]))
+        return pd.DataFrame(rows, columns=["n_links", "n_best", "count_sum"])
+
+    return aligned.select(id_col, "n_a", "n_b", "n_groups", weigh("pairs", "times").alias("weights"), "groups_sha256").select(
+        id_col, "n_a", "n_b", "n_groups", "weights.*", "groups_sha256")
