@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from tests.builders import LEDGER, msg, records
+from tidemirror.plans.common import typed
 from tidemirror.plans.evolution import repair_amounts, still_quarantined
 from tidemirror.streaming import mirror as m
 
@@ -22,3 +25,30 @@ def test_repaired_amounts_respect_newer_changes_and_leave_quarantine(spark, tmp_
         rows = {r.line_no: float(r.amount) for r in m.published(spark, tmp_dir, LEDGER).collect()}
         assert rows == {1: 1250.0, 3: 7.0}
         assert [r.pos for r in still_quarantined(spark, tmp_dir, LEDGER).collect()] == [1]
+
+
+def test_repairs_survive_compactions(spark, tmp_dir):
+    def insert(number, amount, offset):
+        return records(spark, [(msg("INSERT", "ledger_line", line(number, amount), database="billing"), offset, "ods.billing")])
+
+    write = m.MirrorBatchWriter([LEDGER], tmp_dir)
+    write(insert(1, "1,250.00", 1), 0)
+    repair_amounts(spark, tmp_dir, LEDGER)
+    m.compact_mirror(spark, tmp_dir, LEDGER)
+    write(insert(2, "7,777.00", 2), 1)
+    repair_amounts(spark, tmp_dir, LEDGER)
+    rows = {r.line_no: float(r.amount) for r in m.published(spark, tmp_dir, LEDGER).collect()}
+    assert rows == {1: 1250.0, 2: 7777.0}
+    assert still_quarantined(spark, tmp_dir, LEDGER).count() == 0
+
+
+def test_amounts_with_exponents(spark):
+    # The last three lose digits as doubles, have too many decimals, and are too large.
+    written = ["1e3", "1.5E2", "-2.5e-3", "1e-9", "1.2345678901234567e3", "1e-10", "1e40"]
+    payloads = [(f'{{"type":"INSERT","database":"billing","table":"ledger_line",'
+                 f'"data":[{{"ledger_id":1,"line_no":{k},"amount":{amount}}}]}}', k, "ods.billing")
+                for k, amount in enumerate(written)]
+    rows = typed(records(spark, payloads), LEDGER).orderBy("offset").collect()
+    exact = [Decimal(1000), Decimal(150), Decimal("-0.0025"), Decimal("1e-9")]
+    assert [r.amount for r in rows] == exact + [None] * 3
+    assert [r.reject_reason for r in rows] == [None] * 4 + ["bad_value"] * 3

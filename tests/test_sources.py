@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import MEMBER, member, msg, records
 from tidemirror.__main__ import main
@@ -51,9 +53,11 @@ def test_starting_offsets(spark):
 
 def test_kafka_options_pass_security_through():
     opts = kafka_options("h:9092", "a,b", "earliest", "SASL_PLAINTEXT",
-                         **{"sasl.kerberos.service.name": "kafka", "kafka.sasl.mechanism": "GSSAPI"})
+                         **{"kafka.sasl.kerberos.service.name": "kafka", "kafka.sasl.mechanism": "GSSAPI",
+                            "minPartitions": "64", "maxTriggerDelay": "5m", "groupIdPrefix": "m"})
     assert opts["kafka.security.protocol"] == "SASL_PLAINTEXT"
     assert opts["kafka.sasl.kerberos.service.name"] == "kafka" and opts["kafka.sasl.mechanism"] == "GSSAPI"
+    assert (opts["minPartitions"], opts["maxTriggerDelay"], opts["groupIdPrefix"]) == ("64", "5m", "m")
     assert "group.id" not in " ".join(opts)
     with pytest.raises(ValueError):
         kafka_options("h:9092", "a", "none", "PLAINTEXT")
@@ -78,6 +82,26 @@ def test_text_archive_keeps_carriage_returns_and_line_numbers(spark, tmp_dir):
     assert got == [("a.txt", 1, '{"x":1}\r'), ("a.txt", 2, ""), ("a.txt", 3, '{"y":2}'), ("b.txt", 1, "only line")]
 
 
+def test_large_text_files_are_numbered_across_tasks(spark, tmp_dir):
+    pick = random.Random(5)
+    expected = []
+    for name in ("a.txt", "b/c.txt", "d.txt"):
+        lines = ["x" * pick.choice([0, 3, 40, 2500]) + str(k) for k in range(pick.randrange(300, 900))]
+        os.makedirs(os.path.dirname(f"{tmp_dir}/{name}"), exist_ok=True)
+        with open(f"{tmp_dir}/{name}", "w", newline="") as fh:
+            fh.write("\n".join(lines) + "\n")
+        expected += [(name, number, line) for number, line in enumerate(lines, 1)]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        lines = read_text_archive(spark, tmp_dir)
+        tasks = lines.groupBy("file_name", F.spark_partition_id()).count().groupBy("file_name").count().collect()
+        assert len(tasks) == 3 and all(r["count"] > 5 for r in tasks)
+        assert sorted(map(tuple, lines.collect())) == sorted(expected)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_text_roundtrip_keeps_payload_bytes(spark, tmp_dir):
     from tidemirror.functions.payload import decode_utf8, is_blank
     df = records(spark, [('{"a":"x"}\r', 1), ("  ", 2), (None, 3), ('{"b":"é"}', 4), ('{"b":"é"}', 4)])

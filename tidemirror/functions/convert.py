@@ -8,8 +8,9 @@ The conversion rules per target type are:
   with outer white space ignored, inside the type's range.
 * DECIMAL(p,s): a JSON number, or a string of an optional sign, digits and an
   optional point, with at most ``s`` decimals; white space around a string is
-  ignored.  Numbers with an exponent or more than 38 digits are only kept as
-  doubles by the parser, so they do not convert.
+  ignored.  The parser keeps numbers with an exponent or more than 38 digits
+  as doubles.  They convert if they have at most 15 significant digits, which
+  a double holds exactly.
 * STRING: a JSON string as given (no trimming), or a JSON number's text.
 * BOOLEAN: a JSON boolean, or the strings true / false.
 * DOUBLE: a JSON number, or a numeric string.
@@ -46,6 +47,14 @@ def _decimal_text(scale: int) -> str:
     return f"^{_WS}[+-]?[0-9]+{frac}{_WS}$"
 
 
+def _exact_decimal(number: Column, target: str) -> Column:
+    """A double as a decimal, if neither has lost a digit of what was written; else NULL."""
+    text = number.cast("string")
+    digits = F.btrim(F.regexp_replace(text, "[Ee].*|[.-]", ""), F.lit("0"))
+    value = text.try_cast(target)
+    return F.when((F.length(digits) <= 15) & (value.cast("double") == number), value)
+
+
 def convert_value(v: Column, spec_type: str) -> Column:
     """Convert a VARIANT value to ``spec_type``; NULL when it doesn't convert.
 
@@ -66,7 +75,8 @@ def convert_value(v: Column, spec_type: str) -> Column:
     if m:
         scale = int(m.group(2))
         written = F.when(is_str, trimmed).when(is_num & (vtype != F.lit("DOUBLE")), F.to_json(v))
-        return F.when(written.rlike(_decimal_text(scale)), written.try_cast(target))
+        return (F.when(vtype == F.lit("DOUBLE"), _exact_decimal(F.try_variant_get(v, "$", "double"), target))
+                .when(written.rlike(_decimal_text(scale)), written.try_cast(target)))
     if spec_type == "STRING":
         return F.when(is_str, text).when(is_num, F.to_json(v))
     if spec_type == "BOOLEAN":

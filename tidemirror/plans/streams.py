@@ -21,7 +21,7 @@ from tidemirror.plans import common as c
 from tidemirror.plans.tables import member_base
 from tidemirror.session import new_run_dir
 from tidemirror.sinks import publish_location, write_parquet
-from tidemirror.sources.records import (TRANSPORT_SCHEMA, kafka_options, kafka_stream, parse_topics, stream_records,
+from tidemirror.sources.records import (TRANSPORT_SCHEMA, kafka_stream, parse_topics, stream_records,
                                         stream_table, subscribe)
 from tidemirror.spec import specs_dataframe
 from tidemirror.streaming import mirror as m
@@ -282,16 +282,18 @@ def mirror_entry_point(spark: SparkSession, folder: str) -> DataFrame:
     return m.published(spark, root, c.spec(spark, folder, c.MEMBER))
 
 
-def secured_stream_source(spark: SparkSession, folder: str, security: str = "SASL_PLAINTEXT") -> DataFrame:
-    """Records read through a source configured for SASL; the same rows as a plain read.
+def secured_stream_source(spark: SparkSession, folder: str, brokers: str | None = None,
+                          security: str = "SASL_PLAINTEXT") -> DataFrame:
+    """Store the records of a broker that requires a Kerberos login; the same rows as a plain read.
 
-    The Kerberos settings travel as ``kafka.*`` source options so every
-    executor's consumer logs in.  Archived records stand in for the broker.
+    The login settings are ``kafka.*`` source options, so every executor's
+    consumer logs in.  Without ``brokers`` the archived records are read.
     """
-    kafka_options("broker:9092", "ods.shop,ods.billing", "earliest", security,
-                  **{"sasl.kerberos.service.name": "kafka", "sasl.mechanism": "GSSAPI"})
     root = new_run_dir(spark, "secured-source")
-    writer = (stream_table(spark, folder).writeStream.format("parquet")
+    login = {"kafka.sasl.kerberos.service.name": "kafka", "kafka.sasl.mechanism": "GSSAPI"}
+    records = open_source(spark, f"{root}/checkpoint", brokers or f"file:{folder}/change_records.{{parquet}}",
+                          "ods.shop,ods.billing", "earliest", security, login)
+    writer = (records.writeStream.format("parquet")
               .option("path", f"{root}/out").option("checkpointLocation", f"{root}/checkpoint"))
     _run(writer)
     return spark.read.schema(TRANSPORT_SCHEMA).parquet(f"{root}/out")

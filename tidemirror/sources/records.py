@@ -104,7 +104,8 @@ def kafka_options(brokers: str, topics: str, starting_offsets: str = "earliest",
     executor's consumer gets them.  No consumer group is set: progress lives
     in the query's checkpoint.  ``min_partitions`` lets Spark split large
     offset ranges of a few topic partitions over more tasks, so parsing is
-    spread without a shuffle.
+    spread without a shuffle.  Further options keep their names, such as
+    ``maxOffsetsPerTrigger``; those for the broker's clients begin with ``kafka.``.
     """
     if not brokers:
         raise ValueError("brokers must not be empty")
@@ -116,10 +117,7 @@ def kafka_options(brokers: str, topics: str, starting_offsets: str = "earliest",
             "startingOffsets": starting_offsets, "kafka.security.protocol": security}
     if min_partitions:
         opts["minPartitions"] = str(int(min_partitions))
-    for k, v in extra.items():
-        opts[k if k.startswith("kafka.") or k in ("failOnDataLoss", "maxOffsetsPerTrigger", "minOffsetsPerTrigger")
-             else f"kafka.{k}"] = v
-    return opts
+    return opts | extra
 
 
 def kafka_stream(spark: SparkSession, brokers: str, topics: str, starting_offsets: str = "earliest",
