@@ -25,6 +25,7 @@ from tidemirror.sources.records import (TRANSPORT_SCHEMA, kafka_stream, parse_to
                                         stream_table, subscribe)
 from tidemirror.spec import specs_dataframe
 from tidemirror.streaming import mirror as m
+from tidemirror.streaming.updates import UpdateLog, start_updates
 from tidemirror.streaming.jobs import PositionalAppend, WindowCounter
 from tidemirror.streaming.sinks import (JdbcMergeSink, ROW_CHANGE_SCHEMA, RowChangeWriter, SqlTablesSink,
                                         member_change_rows, print_batch)
@@ -397,3 +398,17 @@ def append_change_history(spark: SparkSession, folder: str, max_files_per_trigge
     _run(stream_table(spark, folder, max_files_per_trigger=max_files_per_trigger).writeStream.foreachBatch(sink)
          .option("checkpointLocation", f"{root}/checkpoint"))
     return publish_location(spark, table_name, f"{root}/history").select(*sink.read(spark).columns)
+
+
+def stream_member_updates(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Follow the member table through the rows that each batch changes; its current rows.
+
+    A subscriber that keeps the last update of each key has the table.
+    """
+    spec = c.spec(spark, folder, c.MEMBER)
+    root = new_run_dir(spark, "member-updates")
+    log = UpdateLog(spec, f"{root}/updates")
+    source = subscribe(stream_table(spark, folder, max_files_per_trigger=max_files_per_trigger), spec.topic)
+    start_updates(source, spec, f"{root}/checkpoint", log).awaitTermination()
+    last = log.read(spark).groupBy(*spec.key_columns).agg(F.max_by(F.struct("*"), "batch_id").alias("row"))
+    return last.filter("NOT row.is_deleted").select(*[F.col("row")[n].alias(n) for n in spec.column_names])
