@@ -36,6 +36,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tidemirror.session import released_shuffles
+
 SHINGLE_WORDS = 5
 BANDS, ROWS = 32, 6
 BITMAP_WORDS = 16
@@ -273,6 +275,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     very same shingles.  Documents with no near duplicate are classes of their
     own.  Rows without an id are left out.
     """
+    with released_shuffles(docs.sparkSession):
+        return _near_duplicates(docs, id_col, text_col, similarity)
+
+
+def _near_duplicates(docs: DataFrame, id_col: str, text_col: str, similarity: float) -> DataFrame:
     texts = docs.select(docs[id_col].cast("bigint").alias("id"), docs[text_col].alias("text")).where("id IS NOT NULL")
     signed = (texts.mapInArrow(_sign, "id long, same binary, bands array<long>, size int")
               .checkpoint())
