@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -130,3 +131,37 @@ def test_fingerprints_tell_order_in_short_texts(spark):
     like = docs.select(F.avg(fingerprint.likeness(
         fingerprint.component_hashes(F.col("one")), fingerprint.component_hashes(F.col("other"))))).first()[0]
     assert 0.2 < like < 0.5
+
+
+def test_common_licence_notices(spark):
+    free = "This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} General Public\n"
+    free += "License as published by the Free Software Foundation; either version {2} of the License, or any later version."
+    cases = [("This project is licensed under the MIT License - see the LICENSE file for details.", ["MIT"]),
+             ("SPDX-License-Identifier: MIT", ["MIT"]), ("// SPDX-License-Identifier: GPL-2.0-only\nint x;", ["GPL-2.0"]),
+             ("Distributed under the BSD 3-Clause License.", ["BSD-3-Clause"]), ("All code is under GPLv3.", ["GPL-3.0"]),
+             (free.format("library", "Lesser", "2.1"), ["LGPL-2.1"]), (free.format("program", "Affero", "3"), ["AGPL-3.0"]),
+             ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"]),
+             ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+             ("The text was dedicated to the public domain debate by its author in court", []),
+             ("Read the paper under CC BY conditions of war", []), ("They met under the MIT dome.", [])]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    found = {r.doc_id: r.licences for r in licences.scan_licences(docs).collect()}
+    assert found == {i: names for i, (_, names) in enumerate(cases)}
+    assert licences.scan_licences(docs.limit(0)).count() == 0
+
+
+def test_licence_scans_take_linear_time(spark):
+    for words in ("under license ", "this program is free software you can redistribute it ", "attribution cc by "):
+        docs = spark.createDataFrame([(1, words * (1_000_000 // len(words)))], "doc_id long, text string")
+        start = time.monotonic()
+        assert licences.scan_licences(docs).first().licences == []
+        assert time.monotonic() - start < 20
+
+
+def test_every_text_with_letters_gets_a_learned_language(spark):
+    rows = [(1, "the cat and the dog and the cow", "en"), (2, "le chat et le chien", "fr"), (3, "\u4e2d\u6587", None),
+            (4, "\u00b2 \u00bd 7", "en"), (5, "the " * 300_000, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("_predicted", F.lit(1))
+    found = language.predict_languages(docs, language.fit_language_model(docs))
+    assert found.columns == ["doc_id", "text", "lang", "_predicted", "lang_pred", "score"]
+    assert {r.doc_id: r.lang_pred for r in found.collect()} == {1: "en", 2: "fr", 3: "en", 4: "und", 5: "en"}

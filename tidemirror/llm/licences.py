@@ -3,6 +3,9 @@
 A text is cut into sentences at blank lines and full stops, which are
 normalised to lower-case words.  A known sentence may be wrapped over lines.
 It begins and ends at the end of a line, a sentence, a colon or a semicolon.
+Sentences that only name a licence vary too much for that; they are known by
+the words that state it, such as "under the MIT License".  No pattern looks
+farther than a few hundred characters, so the time grows with the text alone.
 Known licence sentences have identifiers.  The identifiers found in a
 document, in order, are then matched against ordered rules: a licence is
 stated where all sentences of one of its rules follow each other, whatever
@@ -21,41 +24,58 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 # Words without which no sentence below can occur.
 HINT = (r"(?i)licen[sc]e|permission|redistribution|copyright|software|endorse|rights\W+reserved|public\W+domain|"
-        r"attribution|cc0|cc\W+by")
+        r"attribution|cc0|cc\W+by|gpl|spdx|unencumbered")
 
 # Identifier and pattern of a whole normalised sentence.  Digits of versions are words of their own.
 # A space also stands for a line break, a dot does not.
 SENTENCES = {
-    "mit-name": r"(this \w+ is )?(released|licensed|distributed) under (the )?(terms of )?(the )?mit licen[sc]e",
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software.*",
     "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies or.*",
-    "as-is": r"(the|this) software is provided (by [\s\S]*?)?as is .*",
+    "as-is": r"(the|this) software is provided (by [\s\S]{0,200}?)?as is .*",
     "isc-grant": r"permission to use copy modify and (or )?distribute this software for any purpose with or without fee.*",
-    "apache2-name": r"(this \w+ is )?(released|licensed|distributed) under (the )?(terms of )?(the )?apache licen[sc]e"
-                    r"( version)? 2( 0)?( the license)?",
     "apache2-comply": r"you may not use this file except in compliance with the license",
     "apache2-copy": r"you may obtain a copy of the license at.*",
-    "gpl2-name": r"(this \w+ is )?(released|licensed|distributed) under (the )?(terms of )?(the )?gnu general public "
-                 r"licen[sc]e( version| v)? ?2( 0)?",
-    "gpl3-name": r"(this \w+ is )?(released|licensed|distributed) under (the )?(terms of )?(the )?gnu general public "
-                 r"licen[sc]e( version| v)? ?3( 0)?",
-    "gpl2-grant": r"this program is free software you can redistribute it [\s\S]*? version 2( .*)?",
-    "gpl3-grant": r"this program is free software you can redistribute it [\s\S]*? version 3( .*)?",
+    "agpl3-grant": r"this (program|software) is free software you can redistribute it [\s\S]{0,200}?affero [\s\S]{0,200}? version 3( .*)?",
+    "lgpl2-grant": r"this (program|library|software) is free software you can redistribute it [\s\S]{0,200}?(lesser|library) general "
+                   r"[\s\S]{0,200}? version 2( .*)?",
+    "lgpl3-grant": r"this (program|library|software) is free software you can redistribute it [\s\S]{0,200}?lesser general "
+                   r"[\s\S]{0,200}? version 3( .*)?",
+    "gpl2-grant": r"this program is free software you can redistribute it [\s\S]{0,300}? version 2( .*)?",
+    "gpl3-grant": r"this program is free software you can redistribute it [\s\S]{0,300}? version 3( .*)?",
+    "mpl2-grant": r"this source code form is subject to the terms of the mozilla public license( v)?( 2.*)?",
+    "unlicense-grant": r"this is free and unencumbered software released into the public domain",
     "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted.*",
     "bsd-source": r"redistributions of source code must retain the above copyright notice.*",
     "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice.*",
-    "bsd-endorse": r"neither the names? of [\s\S]*? may be used to endorse or promote products.*",
-    "cc0": r".*(cc0|dedicated to the public domain).*",
-    "cc-by-nc-nd": r".*(cc by nc nd|attribution noncommercial noderivatives|attribution noncommercial noderivs).*",
-    "cc-by-nc-sa": r".*(cc by nc sa|attribution noncommercial sharealike).*",
-    "cc-by-nc": r".*(cc by nc|attribution noncommercial).*",
-    "cc-by-nd": r".*(cc by nd|attribution noderivatives|attribution noderivs).*",
-    "cc-by-sa": r".*(cc by sa|attribution sharealike).*",
-    "cc-by": r".*(licensed|licence|license|under).*(\n.*)?(cc by|creative commons attribution)"
-             r"(?! (nc|nd|sa|noncommercial|noderiv|sharealike)).*",
+    "bsd-endorse": r"neither the names? of [\s\S]{0,200}? may be used to endorse or promote products.*",
     "reserved": r"(copyright .*)?all rights reserved",
 }
-PATTERNS = {name: pattern.replace(" ", r"\s") for name, pattern in SENTENCES.items()}
+UNDER = r"(under (the |an? )?(terms of (the )?)?|spdx license identifier )"
+VERSION = r"( version)? ?v? ?"
+# Identifier and pattern of the words that name a licence within a sentence.
+NAMES = {
+    "mit-name": rf"{UNDER}mit( licen[sc]e|$)",
+    "apache2-name": rf"{UNDER}apache( software)?( licen[sc]e)?{VERSION}2( 0)?( the license)?",
+    "agpl3-name": rf"{UNDER}(gnu )?(agpl|affero general public licen[sc]e){VERSION}3",
+    "lgpl2-name": rf"{UNDER}(gnu )?(lgpl|lesser general public licen[sc]e){VERSION}2",
+    "lgpl3-name": rf"{UNDER}(gnu )?(lgpl|lesser general public licen[sc]e){VERSION}3",
+    "gpl2-name": rf"{UNDER}(gnu )?(gpl|general public licen[sc]e){VERSION}2",
+    "gpl3-name": rf"{UNDER}(gnu )?(gpl|general public licen[sc]e){VERSION}3",
+    "mpl2-name": rf"{UNDER}(mpl|mozilla public licen[sc]e){VERSION}2",
+    "bsd3-name": rf"{UNDER}bsd 3 clause",
+    "bsd2-name": rf"{UNDER}bsd 2 clause",
+    "isc-name": rf"{UNDER}isc( licen[sc]e|$)",
+    "unlicense-name": rf"{UNDER}unlicense",
+    "cc0": r"(cc0|dedicated to the public domain(?=$| (by|under|using|with|worldwide)\b))",
+    "cc-by-nc-nd": r"(cc by nc nd|attribution noncommercial (noderivatives|noderivs))",
+    "cc-by-nc-sa": r"(cc by nc sa|attribution noncommercial sharealike)",
+    "cc-by-nc": r"(cc by nc|attribution noncommercial)",
+    "cc-by-nd": r"(cc by nd|attribution (noderivatives|noderivs))",
+    "cc-by-sa": r"(cc by sa|attribution sharealike)",
+    "cc-by": rf"({UNDER}|licen[sc]ed? (is )?)(cc by|creative commons attribution)"
+             r"(?=$| (\d|licen[sc]e|international|unported|see|unless|except|and)\b)",
+}
+PATTERNS = {name: pattern.replace(" ", r"\s") for name, pattern in (SENTENCES | NAMES).items()}
 
 # Licence and the sentences that state it, in order.  Longer rules of a family come first.
 RULES = (
@@ -64,6 +84,19 @@ RULES = (
     ("ISC", ("isc-grant", "as-is")),
     ("Apache-2.0", ("apache2-name", "apache2-comply", "apache2-copy")),
     ("Apache-2.0", ("apache2-name",)),
+    ("AGPL-3.0", ("agpl3-grant",)),
+    ("AGPL-3.0", ("agpl3-name",)),
+    ("LGPL-2.1", ("lgpl2-grant",)),
+    ("LGPL-2.1", ("lgpl2-name",)),
+    ("LGPL-3.0", ("lgpl3-grant",)),
+    ("LGPL-3.0", ("lgpl3-name",)),
+    ("MPL-2.0", ("mpl2-grant",)),
+    ("MPL-2.0", ("mpl2-name",)),
+    ("Unlicense", ("unlicense-grant",)),
+    ("Unlicense", ("unlicense-name",)),
+    ("ISC", ("isc-name",)),
+    ("BSD-3-Clause", ("bsd3-name",)),
+    ("BSD-2-Clause", ("bsd2-name",)),
     ("GPL-2.0", ("gpl2-grant",)),
     ("GPL-2.0", ("gpl2-name",)),
     ("GPL-3.0", ("gpl3-grant",)),
@@ -98,10 +131,11 @@ def sentence_ids(text: Column) -> Column:
     def identify(sentence: Column) -> Column:
         known = F.lit(None).cast("string")
         for name, pattern in reversed(PATTERNS.items()):
-            known = F.when(sentence.rlike(f"^(?:{pattern})$"), name).otherwise(known)
+            known = F.when(sentence.rlike(rf"\A(?:{pattern})\z"), name).otherwise(known)
         return known
 
-    any_known = F.lit(f"(?m)^(?:{'|'.join(PATTERNS.values())})$")
+    whole, part = ("|".join(PATTERNS[name] for name in known) for known in (SENTENCES, NAMES))
+    any_known = F.lit(rf"(?m)^(?:{whole})$|\b(?:{part})\b")
     found = F.flatten(F.transform(normalised_sentences(text), lambda s: F.regexp_extract_all(s, any_known, F.lit(0))))
     return F.when(text.rlike(HINT), F.array_compact(F.transform(found, identify))).otherwise(
         F.array().cast("array<string>"))
