@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.builders import MEMBER, ORDER, member, msg, records
 from tidemirror.operators.layout import write_interleaved
-from tidemirror.plans.orders import order_facts_with_member
+from tidemirror.plans.orders import order_facts_with_member, order_report, order_report_updates
 from tidemirror.sources.records import stream_records
 from tidemirror.spec import specs_dataframe
+from tidemirror.streaming.mirror import start_mirror
 from tidemirror.streaming.updates import UpdateLog, start_updates
 
 
@@ -54,6 +55,24 @@ def test_facts_show_members_as_they_stood(spark, tmp_dir):
                      (5, 0): (True, "late clock"), (7, 0): (False, None), (8, 0): (False, None)}
 
 
+def test_order_report_follows_replays(spark, tmp_dir):
+    def add(payload, offset):
+        records(spark, [(payload, offset)]).coalesce(1).write.mode("append").parquet(f"{tmp_dir}/in")
+
+    def run(name, files_per_batch):
+        checkpoint = f"{tmp_dir}/{name}"
+        start_mirror(stream_records(spark, f"{tmp_dir}/in", files_per_batch), [ORDER, MEMBER], tmp_dir, checkpoint=checkpoint,
+                     after_write=order_report_updates(spark, tmp_dir, ORDER, MEMBER, checkpoint)).awaitTermination()
+        return [(r.id, r.status, r.member_name) for r in order_report(spark, tmp_dir, ORDER).collect()]
+
+    add(msg("INSERT", "order_head", {"id": 1, "member_id": 5, "status": "new"}), 1)
+    add(msg("INSERT", "member", member(5, "Ann")), 2)
+    assert run("first", 1) == [(1, "new", "Ann")]
+    add(msg("UPDATE", "order_head", {"id": 1, "member_id": 5, "status": "paid"}), 3)
+    # A replay reads everything in its batch 0, which is newer than batch 1 of the first run.
+    assert run("replay", None) == [(1, "paid", "Ann")]
+
+
 def test_filters_on_either_column_skip_most_files(spark, tmp_dir):
     # A third of all rows has the same x.
     df = spark.range(60_000).select(F.when(F.col("id") % 3 == 0, 500).otherwise(F.pmod(F.xxhash64("id"), F.lit(1000))).alias("x"),
