@@ -790,3 +790,50 @@ ORACLES.update({
     "launch_sql_mirror": LAUNCH_SQL_MIRROR,
     "publish_streamed_tables": PUBLISH_STREAMED_TABLES,
 })
+
+# Lines and records are read alike; an element's amounts are quoted, as above.
+PROPOSE_TABLE_SPECS = (_ALL.replace("""  FROM change_records
+),""", """  FROM change_records
+  UNION ALL
+  SELECT file_name, -1, line_no, NULL, NULL, NULL, "value" FROM payload_archive
+),""", 1) + rf""",
+vals AS (
+  SELECT "database", "table", field, json_type(v) AS t, json_extract_string(v, '$') AS s
+  FROM (SELECT *, json_extract(e, '$."' || field || '"') AS v FROM (SELECT *, unnest(json_keys(e)) AS field FROM img))
+),
+fits AS (
+  SELECT *, trim(s, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS w,
+         t IN ('BIGINT', 'UBIGINT') OR (t = 'VARCHAR' AND regexp_full_match(s, '{_WS}*[+-]?[0-9]+{_WS}*')) AS whole,
+         t = 'VARCHAR' AND regexp_full_match(s, '{_WS}*[+-]?[0-9]+(\.[0-9]{{0,9}})?{_WS}*') AS fraction
+  FROM vals
+),
+counted AS (
+  SELECT "database", "table", field, count(*) AS present, count(*) FILTER (t <> 'NULL') AS filled,
+         count(*) FILTER (whole AND TRY_CAST(w AS INTEGER) IS NOT NULL) AS ints,
+         count(*) FILTER (whole AND TRY_CAST(w AS BIGINT) IS NOT NULL) AS bigints,
+         count(*) FILTER ((whole OR fraction) AND TRY_CAST(w AS DECIMAL(38,9)) IS NOT NULL) AS decimals
+  FROM fits GROUP BY ALL
+),
+named AS (
+  SELECT DISTINCT "database", "table", unnest(json_extract_string(payload, '$.pkNames[*]')) AS field
+  FROM envelope WHERE reject_reason IS NULL AND json_type(payload, '$.pkNames') = 'ARRAY'
+)
+SELECT "database", "table", field,
+       CASE WHEN filled = 0 THEN 'STRING' WHEN ints >= 0.95 * filled THEN 'INT' WHEN bigints >= 0.95 * filled THEN 'BIGINT'
+            WHEN decimals >= 0.95 * filled THEN 'DECIMAL(38,9)' ELSE 'STRING' END AS column_type,
+       ("database", "table", field) IN (SELECT ("database", "table", field) FROM named) AS is_key, present, filled
+FROM counted""")
+
+# Every day's table is folded anew from all records until its end.
+ACCOUNT_DAY_CLOSINGS = _ALL + """,
+good AS (SELECT *, CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS made FROM ledger_t WHERE reject_reason IS NULL),
+tables AS (
+  SELECT d.day, g.* FROM (SELECT DISTINCT made AS day FROM good) d JOIN good g ON g.made <= d.day
+  QUALIFY row_number() OVER (PARTITION BY d.day, ledger_id, line_no
+                             ORDER BY "offset" DESC, pos DESC, "partition" DESC, topic DESC) = 1
+)
+SELECT day, account, currency, count(*) AS "lines", CAST(sum(amount) AS DECIMAL(38,9)) AS balance, min(amount) AS smallest,
+       max(amount) AS largest
+FROM tables WHERE change_type <> 'DELETE' GROUP BY day, account, currency"""
+
+ORACLES.update({"propose_table_specs": PROPOSE_TABLE_SPECS, "account_day_closings": ACCOUNT_DAY_CLOSINGS})
