@@ -51,6 +51,12 @@ def _is_one_object(msg: Column) -> Column:
     return F.coalesce(F.try_variant_get(msg, "$[1]", "string") == END, F.lit(False))
 
 
+def parse_object(payload: Column) -> Column:
+    """The payload as a VARIANT if it is exactly one JSON object, else null."""
+    msg = _parse(payload)
+    return F.when(_is_one_object(msg), F.try_variant_get(msg, "$[0]", "variant"))
+
+
 def parse_messages(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Validate each non-blank payload as a change envelope.
 
