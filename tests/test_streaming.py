@@ -14,7 +14,7 @@ from tidemirror.plans import common as c
 from tidemirror.sources.records import stream_records
 from tidemirror.streaming import mirror as m
 from tidemirror.streaming.jobs import PositionalAppend, WindowCounter
-from tidemirror.streaming.sinks import JdbcMergeSink, ROW_CHANGE_SCHEMA, RowChangeWriter, member_change_rows
+from tidemirror.streaming.sinks import JdbcMergeSink, ROW_CHANGE_SCHEMA, RowChangeWriter, SqlTablesSink, member_change_rows
 
 
 def _log(n=90, seed=11):
@@ -99,7 +99,7 @@ def test_replaying_all_batches_changes_nothing(spark, tmp_dir):
     assert sorted(map(tuple, m.published(spark, out, MEMBER).collect())) == _expected(spark, items)
 
 
-def test_jdbc_merge_never_moves_a_row_backwards(spark, tmp_dir):
+def test_jdbc_merge_never_moves_a_row_backwards(spark, tmp_dir, monkeypatch):
     items = _log(seed=4)
     url = f"jdbc:derby:{tmp_dir}/db;create=true"
     sink = JdbcMergeSink(MEMBER, url, "MEMBER_T")
@@ -110,6 +110,19 @@ def test_jdbc_merge_never_moves_a_row_backwards(spark, tmp_dir):
     sink(older, 1)
     sink(newer, 2)
     assert sorted(map(tuple, sink.read(spark).collect())) == _expected(spark, items)
+    monkeypatch.setattr("tidemirror.streaming.sinks.ROWS_PER_TASK", 2)
+    ranges = sink.read(spark)
+    assert ranges.rdd.getNumPartitions() > 1
+    assert sorted(map(tuple, ranges.collect())) == _expected(spark, items)
+
+
+def test_sql_mirror_keeps_its_rejects(spark, tmp_dir):
+    log = records(spark, [("{", 1), (msg("INSERT", "member", {"id": "x"}, {"id": 1}), 2), (msg("INSERT", "other", {"id": 1}), 3)])
+    sink = SqlTablesSink([MEMBER], "jdbc:derby:unused", quarantine=f"{tmp_dir}/rejects")
+    sink.sinks = []   # no database: only the rejects are of interest
+    sink(log.union(log), 4)
+    kept = spark.read.parquet(f"{tmp_dir}/rejects/batch_id=4").orderBy("offset").collect()
+    assert [(r.offset, r.pos, r.target_name, r.reject_reason) for r in kept] == [(1, None, None, "malformed"), (2, 0, "ods.member", "bad_key")]
 
 
 def test_row_writer_hooks_and_fold(spark, tmp_dir):

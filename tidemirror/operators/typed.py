@@ -123,6 +123,18 @@ def routed_rows(rows: DataFrame, specs: list[TableSpec], keep: list[str] | None
                            for n in [*(shared or {}), *image_cols]])
 
 
+def rejects(messages: DataFrame, routed: DataFrame) -> DataFrame:
+    """Rejected messages and rejected row images with their payload, one row per log position.
+
+    ``messages`` comes from ``parse_messages`` and ``routed`` from
+    :func:`routed_rows`, which has kept the payload.
+    """
+    columns = ["topic", "partition", "offset", "pos", "target_name", "reject_reason", "payload"]
+    whole = messages.withColumns({"pos": F.lit(None).cast("int"), "target_name": F.lit(None).cast("string")})
+    return (whole.select(*columns).unionByName(routed.select(*columns)).filter(F.col("reject_reason").isNotNull())
+            .dropDuplicates(["topic", "partition", "offset", "pos"]))
+
+
 def accepted(typed: DataFrame) -> DataFrame:
     """Rows that converted, with the tombstone flag ``is_deleted``."""
     return (typed.filter(F.col("reject_reason").isNull()).drop("reject_reason")

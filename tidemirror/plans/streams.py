@@ -192,11 +192,12 @@ def run_sql_mirror(spark: SparkSession, specs, url: str, checkpoint: str, proper
 
     ``url`` and ``properties`` are those of a JDBC connection; the other
     arguments are those of :func:`run_mirror`.  Missing tables are created.
+    Rejected messages and rows are kept in the folder ``<checkpoint>-rejects``.
     """
     args = validate_mirror_args(**args)
     chosen = [s for s in specs if s.topic in parse_topics(args["topics"])]
     m.check_specs(spark, chosen)
-    sink = SqlTablesSink(chosen, url, properties)
+    sink = SqlTablesSink(chosen, url, properties, quarantine=f"{checkpoint.rstrip('/')}-rejects")
     sink.create_tables(spark)
     source = open_source(spark, checkpoint, options=options, max_records=max_records, **args)
     writer = source.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)

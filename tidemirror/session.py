@@ -10,13 +10,15 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "tidemirror",
-                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
+                  shuffle_partitions: int | None = None, lasting_names: bool = False, **conf: str) -> SparkSession:
     """Create or reuse a session with the settings the mirror relies on.
 
     Times are UTC throughout, adaptive execution re-plans joins and shuffle
     sizes at run time, and skewed joins are split.  Pass more settings as
-    keyword arguments with dots replaced by double underscores.  Without
-    ``master`` the cluster manager given at submit time is used (local mode
+    keyword arguments with dots replaced by double underscores.  With
+    ``lasting_names`` the names of published tables are kept in the cluster's
+    Hive metastore, where later applications find them; otherwise they end
+    with the application.  Without ``master`` the cluster manager given at submit time is used (local mode
     when there is none).
     """
     builder = SparkSession.builder
@@ -30,6 +32,8 @@ def build_session(master: str | None = None, app_name: str = "tidemirror",
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if lasting_names:
+        builder = builder.enableHiveSupport()
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
     return builder.getOrCreate()
