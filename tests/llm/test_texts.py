@@ -133,6 +133,19 @@ def test_fingerprints_tell_order_in_short_texts(spark):
     assert 0.2 < like < 0.5
 
 
+def test_fingerprints_of_scripts_without_spaces(spark):
+    pick = random.Random(8)
+    rows = []
+    for first, last in ((0x4E00, 0x9FFF), (0x0E01, 0x0E2E), (0x20000, 0x2A000)):
+        text = "".join(chr(pick.randint(first, last)) for _ in range(400))
+        rows.append((text, text[:200] + chr(first) + text[200:], text[200:] + text[:200], text[::-1]))
+    docs = spark.createDataFrame(rows, "text string, edited string, moved string, reversed string")
+    one = fingerprint.component_hashes(F.col("text"))
+    for edited, moved, backwards in docs.select(*[fingerprint.likeness(one, fingerprint.component_hashes(F.col(n)))
+                                                  for n in docs.columns[1:]]).collect():
+        assert edited > 0.9 and edited > moved > backwards
+
+
 def test_common_licence_notices(spark):
     free = "This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} General Public\n"
     free += "License as published by the Free Software Foundation; either version {2} of the License, or any later version."

@@ -1,7 +1,8 @@
 """Order MinHash fingerprints, which reflect edit distance.
 
 A text is a sequence of words, and every word starts a k-mer: the word and
-the ones after it, fewer at the end of the text.  Repeated k-mers are numbered
+the ones after it, fewer at the end of the text.  In scripts that are written
+without spaces, such as Chinese or Thai, every character is a word.  Repeated k-mers are numbered
 by occurrence, so they stay apart.  Their hashes lie on a circle, on which each
 component of the fingerprint has a point.  The component takes the few k-mers
 that follow its point, puts them back in the order of the text and hashes the
@@ -20,6 +21,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
+# Thai to Tibetan, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = r"[\u0E00-\x{3FFFF}&&[\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]]"
+BETWEEN_WORDS = rf"\s+|(?={UNSPACED})|(?<={UNSPACED})"
 COMPONENTS = 64
 KMER_WORDS = 2
 KMERS_PER_COMPONENT = 2
@@ -62,7 +66,7 @@ def _pack(hashed: Column, place: Column) -> Column:
 
 def component_hashes(text: Column) -> Column:
     """The fingerprint as an array with one hash per component, all null for a text without words."""
-    words = F.filter(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda w: w != "")
+    words = F.filter(F.split(F.coalesce(text, F.lit("")), BETWEEN_WORDS), lambda w: w != "")
     packed = _let(words, lambda w: F.sort_array(F.transform(w, lambda x, i: _pack(
         F.xxhash64(x, *[F.get(w, i + k) for k in range(1, KMER_WORDS)]), i))))
     # The top bits of the new hashes say which component's point comes before a k-mer.
