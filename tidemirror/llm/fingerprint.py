@@ -66,7 +66,9 @@ def _pack(hashed: Column, place: Column) -> Column:
 
 def component_hashes(text: Column) -> Column:
     """The fingerprint as an array with one hash per component, all null for a text without words."""
-    words = F.filter(F.split(F.coalesce(text, F.lit("")), BETWEEN_WORDS), lambda w: w != "")
+    text = F.coalesce(text, F.lit(""))
+    # Looking around every character takes time, and most texts don't need it.
+    words = F.filter(F.when(text.rlike(UNSPACED), F.split(text, BETWEEN_WORDS)).otherwise(F.split(text, r"\s+")), lambda w: w != "")
     packed = _let(words, lambda w: F.sort_array(F.transform(w, lambda x, i: _pack(
         F.xxhash64(x, *[F.get(w, i + k) for k in range(1, KMER_WORDS)]), i))))
     # The top bits of the new hashes say which component's point comes before a k-mer.
