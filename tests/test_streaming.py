@@ -218,3 +218,27 @@ def test_batches_with_nothing_valid_only_quarantine(spark, tmp_dir):
     assert sorted(r["reject_reason"] for r in m.quarantine(spark, out).collect()) == ["bad_key", "malformed"]
     w(records(spark, [(msg("INSERT", "member", member(1, "a")), 4)]), 2)
     assert [r["name"] for r in m.published(spark, out, MEMBER).collect()] == ["a"]
+
+
+@pytest.fixture
+def released(spark, monkeypatch):
+    """Bytes that all caches held, each time one was released."""
+    sizes, frame = [], type(spark.range(0))
+    unpersist = frame.unpersist
+
+    def spy(self, *args, **kwargs):
+        sizes.append(sum(r.memSize() + r.diskSize() for r in spark.sparkContext._jsc.sc().getRDDStorageInfo()))
+        return unpersist(self, *args, **kwargs)
+    monkeypatch.setattr(frame, "unpersist", spy)
+    return sizes
+
+
+# Made up for the tests: messages of ten rows.
+TEN_ROWS = [(msg("UPDATE", "member", *[member(i * 10 + j, f"name {i}") for j in range(10)]), i) for i in range(3000)]
+TEN_ROWS_BYTES = sum(len(text) for text, _ in TEN_ROWS)
+
+
+def test_a_mirrored_batch_is_cached_smaller_than_its_messages(spark, tmp_dir, released):
+    m.MirrorBatchWriter([MEMBER], tmp_dir)(records(spark, TEN_ROWS), 0)
+    assert m.published(spark, tmp_dir, MEMBER).count() == 30_000
+    assert 0 < released[0] < TEN_ROWS_BYTES / 2
