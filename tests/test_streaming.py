@@ -242,3 +242,10 @@ def test_a_mirrored_batch_is_cached_smaller_than_its_messages(spark, tmp_dir, re
     m.MirrorBatchWriter([MEMBER], tmp_dir)(records(spark, TEN_ROWS), 0)
     assert m.published(spark, tmp_dir, MEMBER).count() == 30_000
     assert 0 < released[0] < TEN_ROWS_BYTES / 2
+
+
+def test_a_counted_batch_is_cached_smaller_than_its_messages(spark, tmp_dir, released):
+    counter = WindowCounter([MEMBER], tmp_dir)
+    counter(records(spark, TEN_ROWS), 0)
+    assert counter.read(spark).groupBy().sum("records", "accepted_rows").first() == (3000, 30_000)
+    assert 0 < released[0] < TEN_ROWS_BYTES / 2
