@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tests.builders import LEDGER, T0, msg, records
+from tests.builders import LEDGER, T0, member, msg, records
 from tidemirror.operators.day_ranges import END, blocks_between, blocks_with
 from tidemirror.plans.proposals import element_fields, field_types, specs_of_fields
 from tidemirror.plans import common as c
@@ -111,3 +111,10 @@ def test_proposed_specs_are_valid_or_say_what_is_missing(spark):
     assert by_name["ods.shop_keyed"].column_mapping == "b:B,a:A,c:C"
     assert {r.target_name: r.problem for r in validate_specs(specs).collect()} == {
         "ods.shop_keyed": None, "ods.billing_keyed": None, "ods.keyless": "key_not_in_schema"}
+
+
+def test_fields_of_elements_are_counted_without_sorting_them(spark):
+    elements = element_fields(c.messages(records(spark, [(msg("INSERT", "member", member(1, "a")), 0)])))
+    plan = field_types(elements, 0.95)._jdf.queryExecution().executedPlan().toString()
+    counts = [line for line in plan.splitlines() if "partial_count" in line]
+    assert counts and all("HashAggregate" in line for line in counts)

@@ -53,10 +53,15 @@ def field_types(elements: DataFrame, min_share: float) -> DataFrame:
                                                     F.lit(None).cast("int").alias("place")))
     keys = F.transform("key_names", lambda n, i: F.struct(n.alias("field"), F.lit(False).alias("seen"),
                                                           F.lit(None).cast("int").alias("type"), i.alias("place")))
-    counted = (elements.select("database", "table", "topic", F.inline(F.concat(seen, keys)))
-               .groupBy("database", "table", "field")
-               .agg(F.count_if("seen").alias("present"), F.count("type").alias("filled"), F.min("place").alias("key_place"),
-                    F.min("topic").alias("topic"), *[F.count_if(F.col("type") <= i).alias(f"_fit{i}") for i in range(len(TYPES))])
+    fit = [f"_fit{i}" for i in range(len(TYPES))]
+    # Counted per topic first, as the least of many texts would have Spark sort every field of every element.
+    per_topic = (elements.select("database", "table", "topic", F.inline(F.concat(seen, keys)))
+                 .groupBy("database", "table", "field", "topic")
+                 .agg(F.count_if("seen").alias("present"), F.count("type").alias("filled"), F.min("place").alias("key_place"),
+                      *[F.count_if(F.col("type") <= i).alias(n) for i, n in enumerate(fit)]))
+    counted = (per_topic.groupBy("database", "table", "field")
+               .agg(*[F.sum(n).alias(n) for n in ("present", "filled", *fit)], F.min("key_place").alias("key_place"),
+                    F.min("topic").alias("topic"))
                .filter("present > 0"))
     fitting = [F.when((F.col("filled") > 0) & (F.col(f"_fit{i}") >= F.col("filled") * F.lit(min_share).cast("decimal(9,6)")), F.lit(t))
                for i, t in enumerate(TYPES)]
