@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import MEMBER, ORDER, member, msg, records
 from tidemirror.operators.layout import write_interleaved
+from tidemirror.plans import orders
 from tidemirror.plans.orders import order_facts_with_member, order_report, order_report_updates
 from tidemirror.sources.records import stream_records
 from tidemirror.spec import specs_dataframe
@@ -55,6 +56,18 @@ def test_facts_show_members_as_they_stood(spark, tmp_dir):
                      (5, 0): (True, "late clock"), (7, 0): (False, None), (8, 0): (False, None)}
 
 
+def test_facts_take_one_pass_over_the_log(spark, tmp_dir, monkeypatch):
+    log = records(spark, [(msg("INSERT", "member", member(1, "a")), 1),
+                          (msg("INSERT", "order_head", {"id": 10, "member_id": 1, "status": "new", "amount": "1.5"}), 2)])
+    specs_dataframe(spark, [MEMBER, ORDER]).write.parquet(f"{tmp_dir}/table_specs.parquet")
+    spark.createDataFrame([], "ID long, NAME string, CREATE_DATE string, MODIFY_DATE string").write.parquet(
+        f"{tmp_dir}/member_base.parquet")
+    passes = []
+    monkeypatch.setattr(orders, "read_records", lambda *_: passes.append(1) or log)
+    assert [(r.id, r.member_name) for r in order_facts_with_member(spark, tmp_dir).collect()] == [(10, "a")]
+    assert len(passes) == 1
+
+
 def test_order_report_follows_replays(spark, tmp_dir):
     def add(payload, offset):
         records(spark, [(payload, offset)]).coalesce(1).write.mode("append").parquet(f"{tmp_dir}/in")
