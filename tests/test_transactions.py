@@ -67,6 +67,24 @@ def test_transactions_arrive_whole_and_once(spark, tmp_dir):
     assert [r.offset for r in held_back(spark, f"{tmp_dir}/out").collect()] == [2]
 
 
+def test_a_repeated_batch_is_not_parsed_again(spark, tmp_dir, monkeypatch):
+    from tidemirror.plans import transactions as t
+    parsed, find = [], t.transactions
+    monkeypatch.setattr(t, "transactions", lambda *args: parsed.append(1) or find(*args))
+    records(spark, [(msg("INSERT", "member", member(1, "a")), 1)]).write.parquet(f"{tmp_dir}/in")
+
+    def run(specs, **options):
+        deliver_transactions(stream_records(spark, f"{tmp_dir}/in"), specs, f"{tmp_dir}/out", **options)
+
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException):
+            run([MEMBER], files=broken_files())
+    assert len(parsed) == 1
+    run([MEMBER, LEDGER])
+    assert len(parsed) == 2
+    assert [r["keys"] for r in delivered(spark, f"{tmp_dir}/out").collect()] == [["1"]]
+
+
 def test_rows_leave_their_former_key(spark):
     def update(offset, *rows, old=None):
         return msg("UPDATE", "ledger_line", *rows, database="billing", old=old), offset, "ods.billing"

@@ -78,6 +78,12 @@ def is_committed(folder: str, batch: str) -> bool:
     return files.get_file_info(f"{base}/commits/{batch}.json").type == fs.FileType.File
 
 
+def is_written(folder: str) -> bool:
+    """True if Spark has written the whole folder, which it marks at the end."""
+    files, base = _filesystem(folder)
+    return files.get_file_info(f"{base}/_SUCCESS").type == fs.FileType.File
+
+
 def committed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """All rows of committed batches.  The driver reads the lists, a short name for each file."""
     files, base = _filesystem(folder)
